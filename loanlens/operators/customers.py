@@ -44,9 +44,14 @@ def customer_summary(fact: DataFrame) -> DataFrame:
 
 
 def customer_latest_application(fact: DataFrame) -> DataFrame:
-    """Each customer's last fact row in history order, all 18 columns."""
+    """Each customer's last fact row in history order, all 18 columns.
+
+    ``fact`` must carry ``history_position`` (see
+    :func:`loanlens.operators.history.customer_credit_profile`) so that of
+    two exact repeats the later one, with the later history values, wins.
+    """
     latest = fact.groupBy(CUSTOMER).agg(
-        F.max_by(F.struct(*[F.col(c) for c in FACT_COLUMNS]), history_key()).alias("__row")
+        F.max_by(F.struct(*[F.col(c) for c in FACT_COLUMNS]), F.col("history_position")).alias("__row")
     )
     return latest.select(*[F.col("__row").getField(c).alias(c) for c in FACT_COLUMNS])
 

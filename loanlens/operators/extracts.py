@@ -47,7 +47,7 @@ def classify_extract_lines(lines: DataFrame) -> DataFrame:
     bound = {}
     for name in RAW_COLUMNS:
         pos = F.array_position(F.col("__header"), F.lit(name))
-        raw_value = F.when(pos > 0, F.element_at(fields, pos.cast("int")))
+        raw_value = F.when(pos > 0, F.try_element_at(fields, pos.cast("int")))
         bound[name] = F.when(raw_value == "", F.lit(None).cast("string")).otherwise(raw_value)
     with_fields = joined.withColumns({f"__f_{n}": v for n, v in bound.items()})
     count_ok = F.coalesce(F.size(fields) == F.size(F.col("__header")), F.lit(False))

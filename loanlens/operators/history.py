@@ -49,7 +49,7 @@ def amount_to_income_ratio(amount: Column, income: Column) -> Column:
     return F.when(inc > 0, round_half_away(nan_to_null(amount) / inc, 4)).otherwise(F.lit(0.0))
 
 
-def customer_credit_profile(staged: DataFrame) -> DataFrame:
+def customer_credit_profile(staged: DataFrame, with_position: bool = False) -> DataFrame:
     """Staging rows plus five history columns, one row per staged row.
 
     historical_application_count: rows with a non-NULL id up to and including this one.
@@ -57,6 +57,10 @@ def customer_credit_profile(staged: DataFrame) -> DataFrame:
     previous_application_status: status of the row just before ('first_time' if none).
     days_since_last_application: whole 24-hour periods since the row before (-1 if none or a time is NULL).
     income_to_gift_ratio: see :func:`amount_to_income_ratio`.
+
+    With ``with_position`` a trailing ``history_position`` (1-based place of
+    the row in its history) is added; it tells apart exact repeats, which
+    otherwise tie on every order column.
     """
     ts = F.col("application_created_at")
     scanned = ordered_scan(
@@ -67,6 +71,7 @@ def customer_credit_profile(staged: DataFrame) -> DataFrame:
         sums={
             "__ids_before": F.col("credit_application_id").isNotNull().cast("long"),
             "__amount_before": nan_to_null(F.col("requested_credit_amount")),
+            **({"__rows_before": F.lit(1).cast("long")} if with_position else {}),
         },
         lags={"__prev_status": F.col("application_status"), "__prev_ts": ts},
     )
@@ -89,4 +94,9 @@ def customer_credit_profile(staged: DataFrame) -> DataFrame:
             F.col("requested_credit_amount"), F.col("declared_monthly_income")
         ).alias("income_to_gift_ratio"),
         *[F.col(c) for c in staged.columns if c not in PROFILE_COLUMNS],
+        *(
+            [(F.coalesce(F.col("__rows_before"), F.lit(0).cast("long")) + 1).alias("history_position")]
+            if with_position
+            else []
+        ),
     )

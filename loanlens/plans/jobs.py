@@ -214,7 +214,8 @@ def customer_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_latest_application(spark: SparkSession, base_dir: str) -> DataFrame:
-    return customers.customer_latest_application(fact_rows(spark, base_dir))
+    fact = build_fact(build_profile(staged_rows(spark, base_dir), with_position=True))
+    return customers.customer_latest_application(fact)
 
 
 def high_risk_reapply_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
