@@ -151,3 +151,31 @@ def orphan_store_codes(raw: DataFrame, branches: DataFrame) -> DataFrame:
     )
     known = branches.select("cod_store").distinct()
     return per_code.join(known, on="cod_store", how="left_anti")
+
+
+def violation_rows_without_uniqueness(staged: DataFrame) -> DataFrame:
+    """One row per (staged row, failed row check); ``staged`` carries ``ingested_at``."""
+    amount = F.col(AMOUNT)
+    checks = [
+        ("not_null_credit_application_id", F.col(ID).isNull()),
+        ("not_null_customer_id", F.col("customer_id").isNull()),
+        ("not_null_requested_credit_amount", amount.isNull()),
+        ("accepted_values_application_status", ~F.col(STATUS).isin(ACCEPTED_STATUSES)),
+        ("positive_requested_credit_amount", F.coalesce(amount <= 0, F.lit(False))),
+    ]
+    failed = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda c: c.isNotNull())
+    return staged.select(F.explode(failed).alias("check"), ID, "customer_id", "ingested_at")
+
+
+def violation_rows(staged: DataFrame) -> DataFrame:
+    """One row per (staged row, failed check): check, id, customer and ingested_at.
+
+    ``staged`` carries ``ingested_at``.  The uniqueness check reports every
+    row whose non-NULL id occurs on more than one row of the table.
+    """
+    rows = violation_rows_without_uniqueness(staged)
+    dup_ids = check_unique(staged).select(F.col(ID).alias("__dup"))
+    dups = staged.join(dup_ids, staged[ID] == dup_ids["__dup"]).select(
+        F.lit("unique_credit_application_id").alias("check"), ID, "customer_id", "ingested_at"
+    )
+    return rows.unionByName(dups)
