@@ -369,3 +369,8 @@ def kmeans_customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_volume_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     staged = staged_rows(spark, base_dir).withColumn("application_date", F.to_date("application_created_at"))
     return models.daily_volume_forecast(staged)
+
+
+def quality_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every (record, failed check) pair with id, customer and landing time."""
+    return quality.violation_rows(staged_rows(spark, base_dir, keep=["ingested_at"]))
