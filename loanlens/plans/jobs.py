@@ -61,13 +61,18 @@ def credit_risk_fact(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fact_for_day(spark: SparkSession, base_dir: str, day: str = "2026-03-15") -> DataFrame:
-    """One day of the stored fact; the date filter prunes to that partition.
+    """One day of the stored fact; the date filter prunes the scan to that partition.
 
-    Builds the fact first when the lake does not hold one yet.
+    The layers are rebuilt from ``base_dir`` first, so the stored fact is
+    the one of these landed records.
     """
     lake = Lake(spark)
-    if not lake.exists(*layers.FACT_TABLE):
-        layers.build_layers(spark, read_credit_app_raw(spark, base_dir), lake)
+    layers.build_layers(spark, read_credit_app_raw(spark, base_dir), lake)
+    return read_fact_day(lake, day)
+
+
+def read_fact_day(lake: Lake, day: str) -> DataFrame:
+    """One day of the stored fact, reading only that day's partition."""
     return layers.read_fact(lake).where(F.col("application_date") == F.lit(day).cast("date"))
 
 
