@@ -329,8 +329,9 @@ def feed_decision_latency(spark: SparkSession, base_dir: str) -> DataFrame:
 def load_raw_from_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate extract lines; store valid rows as the raw table and the rest as quarantine."""
     lake = Lake(spark)
-    classified = lake.write(
-        extracts.classify_extract_lines(read_crm_extract_lines(spark, base_dir)), "raw", "_crm_extract_classified"
+    classified = lake.write_scratch(
+        extracts.classify_extract_lines(read_crm_extract_lines(spark, base_dir)),
+        "crm_extract_classified",
     )
     lake.write(extracts.quarantined_lines(classified), "raw", "crm_extract_quarantine")
     return lake.write(extracts.valid_extract_rows(classified), "raw", "credit_app_raw_extracts")

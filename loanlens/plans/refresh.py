@@ -51,7 +51,7 @@ def refresh_layers(spark: SparkSession, raw: DataFrame, lake: Lake | None = None
 # ---------------------------------------------------------------- incremental fact
 
 INCREMENTAL_FACT = ("analytics", "fct_credit_risk_incremental")
-INCREMENTAL_STAGE = ("analytics", "_fct_credit_risk_incremental_replacement")
+INCREMENTAL_STAGE = ("analytics", "fct_credit_risk_incremental_replacement")
 CUSTOMER_BUCKETS = 4
 
 
@@ -101,7 +101,7 @@ def refresh_fact_incrementally(
     )
     carried = in_parts.join(touched, in_parts[key].eqNullSafe(touched[key]), "left_anti")
     replacement = carried.select(*recomputed.columns).unionByName(recomputed)
-    staged_copy = lake.write(replacement, *INCREMENTAL_STAGE)
+    staged_copy = lake.write_scratch(replacement, INCREMENTAL_STAGE[1])
     lake.overwrite_partitions(
         staged_copy, *INCREMENTAL_FACT, partition_by=("application_date", "customer_bucket"), sort_by=layers.FACT_SORT
     )

@@ -14,6 +14,7 @@ it, because the rerun replaces the table as a whole.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,6 +118,18 @@ class Lake:
         """The session's checkpoint folder, set under the lake only when unset."""
         return ensure_checkpoint_dir(self.spark, f"{self.root}/_checkpoints")
 
+    def write_scratch(self, df: DataFrame, name: str) -> DataFrame:
+        """Store ``df`` in the shared checkpoint folder and read it back.
+
+        Used where a job must cut lineage, for example before overwriting
+        partitions that the rows were computed from.  ``name`` is unique per
+        use, so a rerun replaces its own earlier scratch table.
+        """
+        lake_id = hashlib.sha1(self.root.encode()).hexdigest()[:12]
+        path = f"{self.checkpoint_dir().rstrip('/')}/loanlens/{lake_id}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Return ``spark.checkpoint.dir``; set it to ``fallback`` only when unset."""

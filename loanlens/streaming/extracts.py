@@ -52,7 +52,7 @@ def run_extract_load(spark: SparkSession, landing_dir: str, lake: Lake) -> tuple
         )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        classified = lake.write(classify_extract_lines(batch), "streams", f"_extract_batch_{batch_id}")
+        classified = lake.write_scratch(classify_extract_lines(batch), f"extract_batch_{batch_id}")
         store(valid_extract_rows(classified), LOADED_TABLE)
         store(quarantined_lines(classified), QUARANTINE_TABLE)
 

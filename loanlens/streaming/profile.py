@@ -47,7 +47,7 @@ def run_customer_profile(spark: SparkSession, landing_dir: str, lake: Lake, buck
                 touched, existing["customer_id"].eqNullSafe(touched["__cust"]), "left_anti"
             )
             profile = carried.select(*profile.columns).unionByName(profile)
-        staged_copy = lake.write(profile, "streams", f"_profile_batch_{batch_id}")
+        staged_copy = lake.write_scratch(profile, f"profile_batch_{batch_id}")
         (
             staged_copy.repartition("customer_bucket")
             .write.mode("overwrite")
