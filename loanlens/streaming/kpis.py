@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, DoubleType, LongType, StructField, StructType
 
 from loanlens.operators.kpis import kpi_aggregates, portfolio_kpis
 from loanlens.operators.staging import stage_applications
@@ -14,21 +14,15 @@ from loanlens.streaming.common import read_landing, read_or_empty, run_available
 
 PORTFOLIO_TABLE = ("streams", "portfolio_kpis")
 DAILY_TABLE = ("streams", "kpis_by_day")
-DAILY_SCHEMA = StructType.fromJson(
-    {
-        "type": "struct",
-        "fields": [
-            {"name": n, "type": t, "nullable": True, "metadata": {}}
-            for n, t in [
-                ("total_apps", "long"),
-                ("approved_amt", "double"),
-                ("rejected_amt", "double"),
-                ("avg_income", "double"),
-                ("avg_dti", "double"),
-                ("application_date", "date"),
-            ]
-        ],
-    }
+DAILY_SCHEMA = StructType(
+    [
+        StructField("total_apps", LongType()),
+        StructField("approved_amt", DoubleType()),
+        StructField("rejected_amt", DoubleType()),
+        StructField("avg_income", DoubleType()),
+        StructField("avg_dti", DoubleType()),
+        StructField("application_date", DateType()),
+    ]
 )
 
 
