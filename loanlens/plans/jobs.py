@@ -2,8 +2,9 @@
 
 Each job takes ``(spark, base_dir)``, reads the tables it needs from that
 folder, stores what its layer stores under the session's lake root, and
-returns its result as a DataFrame.  Reports read the layers lazily, so
-Catalyst prunes every column (and the whole history scan) they do not use.
+returns its result as a DataFrame.  Reports read the layers lazily; those
+that need no history column start from the staging rows, so they never
+run the history scan and read only the columns they use.
 """
 
 from __future__ import annotations

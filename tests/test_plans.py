@@ -2,7 +2,6 @@
 
 import pytest
 
-from loanlens.operators import kpis
 from loanlens.plans import jobs
 from tests.conftest import data_dir
 
@@ -19,9 +18,9 @@ def test_no_python_evaluation(spark, job):
     assert "PythonEval" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
 
 
-def test_kpis_over_fact_drop_the_history_scan(spark):
-    fact = jobs.fact_rows(spark, data_dir("sf0.001"))
-    plan = _plan(kpis.portfolio_kpis(fact))
+@pytest.mark.parametrize("job", [jobs.portfolio_kpis, jobs.kpis_by_store, jobs.report_extract])
+def test_reports_without_history_columns_skip_the_history_scan(spark, job):
+    plan = _plan(job(spark, data_dir("sf0.001")))
     assert "Window" not in plan
     assert "dt_created" not in plan and "cod_cli" not in plan
 
