@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm.chat import rotate_perspectives
+from loanlens.llm.jaccard import similarity_components
 from loanlens.llm.pieces import encode_pieces
 from loanlens.llm.pseudonyms import pseudonymize
 from loanlens.llm.quality import passes, quality_ledger
@@ -76,3 +77,8 @@ def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes every document to token files, reads them back and returns where each lies and its checksum."""
     return read_token_checksums(write_token_files(read_table(spark, base_dir, "documents"), BYTE_TOKENIZER, END_ID))
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return similarity_components(read_table(spark, base_dir, "documents"))

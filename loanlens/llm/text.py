@@ -73,13 +73,17 @@ class SliceHashes:
     the bytes of slices with equal hashes.
     """
 
+    powers = inverses = np.ones(1, dtype=np.uint64)
+
     def __init__(self, data: np.ndarray):
-        powers = np.full(len(data) + 1, BASE, dtype=np.uint64)
-        powers[0] = 1
-        self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(BYTE_VALUES[data] * np.cumprod(powers)[:-1], out=self.sums[1:])
-        powers[1:] = INVERSE
-        self.inverses = np.cumprod(powers)
+        size = len(data) + 1
+        if size > len(SliceHashes.powers):  # kept for the next block
+            SliceHashes.powers, SliceHashes.inverses = (np.full(size, b, dtype=np.uint64) for b in (BASE, INVERSE))
+            for powers in (SliceHashes.powers, SliceHashes.inverses):
+                powers[0] = 1
+                np.cumprod(powers, out=powers)
+        self.sums = np.zeros(size, dtype=np.uint64)
+        np.cumsum(BYTE_VALUES[data] * self.powers[: size - 1], out=self.sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return (self.sums[ends] - self.sums[starts]) * self.inverses[starts]
