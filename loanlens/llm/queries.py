@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm.chat import rotate_perspectives
+from loanlens.llm.decontaminate import find_contamination
 from loanlens.llm.jaccard import similarity_components
 from loanlens.llm.pieces import encode_pieces
 from loanlens.llm.pseudonyms import pseudonymize
@@ -82,3 +83,8 @@ def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return similarity_components(read_table(spark, base_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that contain a passage of the benchmark, and where."""
+    return find_contamination(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
