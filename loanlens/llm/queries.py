@@ -13,6 +13,7 @@ from loanlens.llm.pseudonyms import pseudonymize
 from loanlens.llm.quality import passes, quality_ledger
 from loanlens.llm.secrets import scan_secrets
 from loanlens.llm.shards import assign_shards
+from loanlens.llm.substrings import remove_repeated_substrings
 from loanlens.llm.token_files import read_token_checksums, write_token_files
 
 #: Names the key for pseudonyms; a deployment sets its own secret in the session.
@@ -88,3 +89,8 @@ def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that contain a passage of the benchmark, and where."""
     return find_contamination(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def repeated_substrings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What remains of each document without the 100-byte strings that occur earlier in the corpus."""
+    return remove_repeated_substrings(read_table(spark, base_dir, "documents"))
