@@ -10,7 +10,7 @@ Three things keep the pairs few without losing any link:
 * Shingles that are frequent in the whole corpus come last in the order, so common lines hardly enter prefixes.
 * Only connectivity is asked for. Each group is first compared with the least group that shares a shingle with it;
   later pairs are made only between components that are still apart.
-* Pairs are dropped early by exact bounds on size, position and shingle histograms.
+* Pairs are dropped early by exact bounds on size, position and bitmaps of the sets.
 """
 
 from __future__ import annotations
@@ -30,7 +30,10 @@ from loanlens.llm.text import mix, shingle_sets, text_blocks
 FREQUENT, FREQUENT_SHARE = 64, 4000
 #: Shingles counted at once in a task, and the count from which a task reports one.
 COUNTED, REPORTED = 1 << 23, 3
-HISTOGRAM = 64
+#: Longs of a set's bitmap; each of its bits tells whether an odd number of shingles falls on it.
+BITMAP = 64
+#: Bits of the filter that keeps a task from sending sets nobody asked for; a power of two.
+FILTER_BITS = 1 << 26
 
 
 def frequent_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,22 +73,23 @@ def frequent_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndar
 
 
 def _summaries(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: set size, a key of the whole set, the ordered prefix and a histogram of the set."""
+    """Per document: set size, a key of the whole set, the ordered prefix and a bitmap of the set."""
     values, levels = frequent_shingles(texts, words)
     known = texts.sparkSession.sparkContext.broadcast((values, levels))
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    names = ["doc_id", "n", "set_key", "prefix", "histogram"]
+    names = ["doc_id", "n", "set_key", "prefix", "bitmap"]
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, level = known.value
         for batch in batches:
-            sizes, keys, prefixes, histograms = [], [], [], []
+            sizes, keys, prefixes, bitmaps = [], [], [], []
             for _, data, bounds in text_blocks(batch.column("text")):
                 for shingles in shingle_sets(data, bounds, words):
                     n = len(shingles)
                     sizes.append(n)
                     keys.append(int(mix(shingles).sum(dtype=np.uint64).view(np.int64)) if n else 0)
-                    histograms.append(np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=HISTOGRAM))
+                    counts = np.bincount((shingles >> np.uint64(52)).astype(np.int64), minlength=64 * BITMAP)
+                    bitmaps.append(np.packbits((counts & 1).astype(np.uint8)).view(np.int64))
                     ordered = mix(shingles) >> np.uint64(6)  # rare ones first, then by count
                     if len(frequent) and n:
                         at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
@@ -95,29 +99,42 @@ def _summaries(texts: DataFrame, words: int, percent: int) -> DataFrame:
                     prefixes.append(ordered)
             ends = np.concatenate(([0], np.cumsum([len(p) for p in prefixes])))
             flat = np.concatenate(prefixes) if prefixes else np.zeros(0, np.uint64)
-            table = np.concatenate(histograms) if histograms else np.zeros(0, np.int64)
+            table = np.concatenate(bitmaps) if bitmaps else np.zeros(0, np.int64)
             columns = [
                 batch.column("doc_id"),
                 pa.array(sizes, pa.int64()),
                 pa.array(keys, pa.int64()),
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat.view(np.int64))),
                 pa.ListArray.from_arrays(
-                    pa.array(np.arange(len(sizes) + 1) * HISTOGRAM, pa.int32()), pa.array(table.astype(np.int32))
+                    pa.array(np.arange(len(sizes) + 1) * BITMAP, pa.int32()), pa.array(table)
                 ),
             ]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return texts.mapInArrow(
-        summarize, f"doc_id {id_type}, n long, set_key long, prefix array<long>, histogram array<int>"
+        summarize, f"doc_id {id_type}, n long, set_key long, prefix array<long>, bitmap array<long>"
     )
 
 
-def _sets(texts: DataFrame, words: int) -> DataFrame:
-    """Per document its whole set."""
+def _sets(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """The whole sets of the wanted documents, and of few others, without shuffling any text.
+
+    The wanted ids set bits in a filter of fixed size that every task gets.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("bit")
+    masks = wanted.select(bit).groupBy(F.expr("bit div 64").alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("mask")
+    )
+    rows = masks.toArrow()  # at most FILTER_BITS / 64
+    bits = np.zeros(FILTER_BITS // 64, dtype=np.uint64)
+    bits[rows["word"].to_numpy()] = rows["mask"].to_numpy().view(np.uint64)
+    known = texts.sparkSession.sparkContext.broadcast(bits)
     id_type = texts.schema["doc_id"].dataType.simpleString()
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            at = batch.column("bit").to_numpy()
+            batch = batch.filter(pa.array((known.value[at >> 6] >> (at & 63).astype(np.uint64)) & np.uint64(1) == 1))
             for row, data, bounds in text_blocks(batch.column("text")):
                 sets = [shingles.view(np.int64) for shingles in shingle_sets(data, bounds, words)]
                 ends = np.concatenate(([0], np.cumsum([len(s) for s in sets])))
@@ -127,7 +144,7 @@ def _sets(texts: DataFrame, words: int) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "shingles"])
 
-    return texts.mapInArrow(collect, f"doc_id {id_type}, shingles array<long>")
+    return texts.select("doc_id", "text", bit).mapInArrow(collect, f"doc_id {id_type}, shingles array<long>")
 
 
 def _near_in_size(percent: int) -> Column:
@@ -135,18 +152,19 @@ def _near_in_size(percent: int) -> Column:
 
 
 def verified_links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of classes whose sets are similar enough, by histograms first and then by whole sets."""
-    sketches = classes.select("doc_id", "n", "histogram")
-    a, b = (sketches.toDF(side, f"n_{side}", f"histogram_{side}") for side in "ab")
+    """The pairs (a, b) of classes whose sets are similar enough, by bitmaps first and then by whole sets."""
+    sketches = classes.select("doc_id", "n", "bitmap")
+    a, b = (sketches.toDF(side, f"n_{side}", f"bitmap_{side}") for side in "ab")
     apart = F.aggregate(
-        F.zip_with("histogram_a", "histogram_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda total, x: total + x
+        F.zip_with("bitmap_a", "bitmap_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x
     )
-    # With d elements in only one of the sets, the similarity is (n_a + n_b - d) / (n_a + n_b + d).
+    # With d shingles in only one of the sets, the similarity is (n_a + n_b - d) / (n_a + n_b + d); d is no less than
+    # the number of differing bits.
     hopeful = (100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
     near = pairs.distinct().join(a, "a").join(b, "b").where(_near_in_size(percent) & hopeful)
     near = stored(near.select("a", "b", "n_a", "n_b"), "near-pairs")
     wanted = near.select("a").union(near.select("b")).distinct().toDF("doc_id")
-    sets = stored(_sets(texts.join(wanted, "doc_id", "left_semi"), words), "shingle-sets")
+    sets = stored(_sets(texts, wanted, words), "shingle-sets")
     common = F.size(F.array_intersect("set_a", "set_b"))
     return (
         near.join(sets.toDF("a", "set_a"), "a")
@@ -165,26 +183,21 @@ def similarity_components(docs: DataFrame, words: int = 4, percent: int = 85) ->
     """
     texts = docs.select("doc_id", docs["text"].cast("string").alias("text"))
     members = stored(_summaries(texts, words, percent), "shingle-summaries")
-    shape = F.struct("doc_id", "prefix", "histogram")
-    least = members.where("n > 0 AND doc_id IS NOT NULL").groupBy("n", "set_key").agg(F.min(shape).alias("least"))
-    classes = stored(least.select("n", "set_key", "least.*"), "shingle-classes")
+    least = members.where("n > 0").groupBy("n", "set_key").agg(F.min("doc_id").alias("doc_id"))
+    shapes = members.select("doc_id", F.xxhash64("prefix").alias("prefix_key"), "bitmap").dropDuplicates(["doc_id"])
+    classes = stored(least.join(shapes, "doc_id"), "shingle-classes")
 
     # Groups: classes with the same prefix and size. Their prefixes are joined once, for all members.
-    groups = classes.groupBy("n", F.xxhash64("prefix").alias("prefix_key")).agg(
-        F.min(F.struct("doc_id", "prefix")).alias("least")
-    )
-    postings = groups.select(
-        F.col("least.doc_id").alias("group"), "n", F.posexplode("least.prefix").alias("place", "shingle")
-    )
-    shared = postings.groupBy("shingle").agg(F.min("group").alias("hub"), F.max("group").alias("last"))
-    shared = shared.where("hub != last").select("shingle", "hub")
+    groups = classes.groupBy("n", "prefix_key").agg(F.min("doc_id").alias("group"))
+    prefixes = members.select(F.col("doc_id").alias("group"), "n", "prefix").join(groups.select("group"), "group")
+    postings = prefixes.select("group", F.col("n").cast("int"), F.posexplode("prefix").alias("place", "shingle"))
+    shared = postings.groupBy("shingle").agg(F.min(F.struct("group", "n")).alias("hub"), F.max("group").alias("last"))
+    shared = shared.where("hub.group != last").select("shingle", "hub")
     postings = stored(postings.join(shared, "shingle"), "shared-prefixes")
 
-    to_group = classes.select("doc_id", "n", F.xxhash64("prefix").alias("prefix_key")).join(
-        groups.select("n", "prefix_key", F.col("least.doc_id").alias("group")), ["n", "prefix_key"]
-    )
-    to_group = stored(to_group.select("doc_id", "group"), "shingle-groups")
-    first = postings.where(F.col("group") != F.col("hub")).select(F.col("group").alias("a"), F.col("hub").alias("b"))
+    to_group = stored(classes.join(groups, ["n", "prefix_key"]).select("doc_id", "group"), "shingle-groups")
+    first = postings.select(F.col("group").alias("a"), F.col("hub.group").alias("b"), F.col("n").alias("n_a"), "hub.n")
+    first = first.withColumnRenamed("n", "n_b").where((F.col("a") != F.col("b")) & _near_in_size(percent)).select("a", "b")
     inside = to_group.where(F.col("doc_id") != F.col("group")).toDF("a", "b")
     links = stored(verified_links(first.union(inside), classes, texts, words, percent), "links")
     reached = stored(connected_components(links), "components")

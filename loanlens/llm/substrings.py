@@ -35,7 +35,7 @@ GRAM = 32
 #: Runs that a task settles among themselves at once.
 RUNS_AT_ONCE = 1 << 20
 #: Different runs with one piece from which on they are dealt out string by string.
-CROWD = 4096
+CROWD = 256
 
 RUN_NAMES = ["piece", "run", "doc_id", "place"]
 RUN_SCHEMA = "piece long, run long, doc_id long, place long"

@@ -1,7 +1,7 @@
 """Token files: Arrow streams of equal-length sequences and masks that are read in place.
 
 A corpus is tokenized in ascending document order. Each task writes one file, in which documents follow each other
-without gaps: record batches of fixed-size lists, all of SEQUENCE ids and SEQUENCE mask values, so the place of any
+without gaps: record batches of fixed-size lists, all of SEQUENCE ids and SEQUENCE mask bits, so the place of any
 token follows from its number. Only a file's last sequence is padded; the mask is 0 there.
 
 Every attempt of a task writes a file of its own name, and only files named in the stored index count. A repeated or
@@ -15,6 +15,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,15 @@ from loanlens.llm.units import UnitEncoder
 
 SEQUENCE = 2048
 BATCH_ROWS = 128
-SCHEMA = pa.schema([("ids", pa.list_(pa.uint32(), SEQUENCE)), ("mask", pa.list_(pa.uint8(), SEQUENCE))])
+#: Marks after a word that are always a token of their own there.
+MARKS = ".,;:!?"
+
+
+def byte_letters() -> dict[int, str]:
+    """How byte-level vocabularies write each byte: printable ones as themselves, the others from U+0100 on."""
+    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in plain]
+    return {b: chr(b) for b in plain} | {b: chr(0x100 + k) for k, b in enumerate(others)}
 
 
 @lru_cache(1)
@@ -43,28 +52,51 @@ def library_encoder(path: str) -> UnitEncoder:
     tokenizer = Tokenizer.from_file(os.path.expandvars(path))
     tokenizer.encode_special_tokens = True  # in a document, their names are ordinary text
 
+    letters, model = byte_letters(), tokenizer.model
+    marks = {mark: tokenizer.encode(mark, add_special_tokens=False).ids for mark in MARKS}
+
+    def word(text: str) -> list[int]:
+        """A word of letters is one piece for the model, so the splitting rules need not run on it."""
+        return [token.id for token in model.tokenize(text.encode().decode("latin-1").translate(letters))]
+
     def encode(units: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [done.ids for done in tokenizer.encode_batch_fast(units, add_special_tokens=False)]
+        ids: list[list[int]] = [[]] * len(units)
+        rest = []
+        for k, unit in enumerate(units):
+            body = unit[1:] if unit[:1] == " " else unit
+            if body.isalpha():
+                ids[k] = word(unit)
+            elif body[-1:] in marks and body[:-1].isalpha():
+                ids[k] = word(unit[:-1]) + marks[body[-1]]
+            else:
+                rest.append(k)
+        done = tokenizer.encode_batch_fast([units[k] for k in rest], add_special_tokens=False)
+        for k, encoding in zip(rest, done):
+            ids[k] = encoding.ids
         lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
-        flat = np.fromiter((i for unit in ids for i in unit), dtype=np.uint32, count=int(lengths.sum()))
-        return flat, lengths
+        return np.fromiter(chain.from_iterable(ids), dtype=np.uint32, count=int(lengths.sum())), lengths
 
-    return UnitEncoder(encode)
+    encoder = UnitEncoder(encode)
+    encoder.vocabulary = tokenizer.get_vocab_size()
+    return encoder
 
 
 class TokenWriter:
-    """Appends ids to a new token file."""
+    """Appends ids to a new token file; ids take two bytes each if the vocabulary allows it."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, vocabulary: int):
+        self.kind = np.uint16 if vocabulary <= 1 << 16 else np.uint32
+        lists = [pa.list_(kind, SEQUENCE) for kind in (pa.from_numpy_dtype(self.kind), pa.bool_())]
+        self.schema = pa.schema([("ids", lists[0]), ("mask", lists[1])])
         system, local = pyarrow.fs.FileSystem.from_uri(path)
         system.create_dir(os.path.dirname(local), recursive=True)
         self.sink = system.open_output_stream(local)
-        self.stream = pa.ipc.new_stream(self.sink, SCHEMA)
+        self.stream = pa.ipc.new_stream(self.sink, self.schema)
         self.waiting: list[np.ndarray] = []
         self.held = self.written = 0
 
     def append(self, ids: np.ndarray) -> None:
-        self.waiting.append(ids)
+        self.waiting.append(ids.astype(self.kind))
         self.held += len(ids)
         full = SEQUENCE * BATCH_ROWS
         if self.held >= full:
@@ -75,10 +107,9 @@ class TokenWriter:
             self.waiting, self.held = [data[whole:]], len(data) - whole
 
     def _write(self, ids: np.ndarray, used: int) -> None:
-        mask = np.zeros(len(ids), dtype=np.uint8)
-        mask[:used] = 1
+        mask = np.arange(len(ids)) < used
         lists = [pa.FixedSizeListArray.from_arrays(pa.array(values), SEQUENCE) for values in (ids, mask)]
-        self.stream.write_batch(pa.RecordBatch.from_arrays(lists, schema=SCHEMA))
+        self.stream.write_batch(pa.RecordBatch.from_arrays(lists, schema=self.schema))
         self.written += used
 
     def close(self) -> None:
@@ -101,9 +132,8 @@ class TokenReader:
 
     def sequence(self, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and the mask of sequence k."""
-        batch, row = self.batches[k // BATCH_ROWS], k % BATCH_ROWS
-        ids, mask = (column.flatten().to_numpy()[row * SEQUENCE : (row + 1) * SEQUENCE] for column in batch.columns)
-        return ids, mask
+        ids, mask = (column[k % BATCH_ROWS].values for column in self.batches[k // BATCH_ROWS].columns)
+        return ids.to_numpy(), mask.to_numpy(zero_copy_only=False)
 
     def tokens(self, start: int, count: int) -> np.ndarray:
         """``count`` ids from position ``start`` on."""
@@ -113,7 +143,7 @@ class TokenReader:
             part = ids[start % size : start % size + count]
             parts.append(part)
             start, count = start + len(part), count - len(part)
-        return parts[0] if len(parts) == 1 else np.concatenate(parts or [np.zeros(0, np.uint32)])
+        return parts[0] if len(parts) == 1 else np.concatenate(parts or [np.zeros(0, np.uint16)])
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str | None = None) -> DataFrame:
@@ -133,7 +163,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
         encoder, writer, position = library_encoder(tokenizer_path), None, 0
         for batch in batches:
             for row, texts in string_blocks(batch.column("text")):
-                writer = writer or TokenWriter(path)
+                writer = writer or TokenWriter(path, max(encoder.vocabulary, end_id + 1))
                 ids, counts = encoder.encode(texts)
                 ends = np.cumsum(counts)
                 ids = np.insert(ids, ends, np.uint32(end_id))

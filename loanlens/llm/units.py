@@ -37,6 +37,8 @@ def cut_units(text: str) -> list[str]:
 class UnitEncoder:
     """Encodes texts with ``encode``, which takes units and returns all their token ids and how many each has."""
 
+    vocabulary = 1 << 32  # ids are below this
+
     def __init__(self, encode: Encode, most_units: int = MOST_UNITS):
         self.encode_units = encode
         self.most_units = most_units
