@@ -32,6 +32,8 @@ FREQUENT, FREQUENT_SHARE = 64, 4000
 COUNTED, REPORTED = 1 << 23, 3
 #: Longs of a set's bitmap; each of its bits tells whether an odd number of shingles falls on it.
 BITMAP = 64
+#: Members of a shingle that meet one another before all pairs are made.
+CELL = 8
 #: Bits of the filter that keeps a task from sending sets nobody asked for; a power of two.
 FILTER_BITS = 1 << 26
 
@@ -174,6 +176,18 @@ def verified_links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words
     )
 
 
+def _still_apart(postings: DataFrame, to_group: DataFrame, reached: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Prefix entries of shingles that different components share, and all classes with group and component."""
+    placed = to_group.join(reached, to_group["doc_id"] == reached["node"], "left").select(
+        "doc_id", "group", F.coalesce("component", "doc_id").alias("component")
+    )
+    spread = postings.select("group", "n", "place", "shingle").join(placed, "group")
+    shared = spread.groupBy("shingle").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("members")
+    )
+    return stored(spread.join(shared.where("low != high").drop("low", "high"), "shingle"), "open-prefixes"), placed
+
+
 def similarity_components(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
     """Per document: doc_id, n_shingles and component_id, the least doc_id reachable by links.
 
@@ -202,14 +216,19 @@ def similarity_components(docs: DataFrame, words: int = 4, percent: int = 85) ->
     links = stored(verified_links(first.union(inside), classes, texts, words, percent), "links")
     reached = stored(connected_components(links), "components")
 
-    # Expand the groups to members and pair what shares a shingle but is still apart.
-    placed = to_group.join(reached, to_group["doc_id"] == reached["node"], "left").select(
-        "doc_id", "group", F.coalesce("component", "doc_id").alias("component")
+    # Expand the groups to members. Those still apart meet a few others of each shared shingle first, which joins most
+    # of a large group of near copies with few pairs; then every pair that is left is made.
+    spread, _ = _still_apart(postings, to_group, reached)
+    cell = F.pmod(F.xxhash64("doc_id", "shingle"), F.ceil(F.col("members") / CELL)).alias("cell")
+    cells = spread.select("shingle", "doc_id", "n", cell)
+    hosts = cells.groupBy("shingle", "cell").agg(F.min(F.struct("doc_id", "n")).alias("host"))
+    met = cells.join(hosts, ["shingle", "cell"]).select(
+        F.col("doc_id").alias("a"), F.col("host.doc_id").alias("b"), F.col("n").alias("n_a"), F.col("host.n").alias("n_b")
     )
-    spread = postings.select("group", "n", "place", "shingle").join(placed, "group")
-    open_shingles = spread.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    spread = spread.join(open_shingles.where("low != high").select("shingle"), "shingle")
-    spread = stored(spread.select("shingle", "doc_id", "component", "n", "place"), "open-prefixes")
+    met = met.where((F.col("a") != F.col("b")) & _near_in_size(percent)).select("a", "b")
+    links = stored(links.union(verified_links(met, classes, texts, words, percent)), "links")
+    spread, placed = _still_apart(postings, to_group, stored(connected_components(links), "components"))
+    spread = spread.select("shingle", "doc_id", "component", "n", "place")
     a, b = (spread.toDF("shingle", side, f"of_{side}", f"n_{side}", f"at_{side}") for side in "ab")
     most = F.least("at_a", "at_b") + 1 + F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b")) - 1
     reachable = (100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b"))
