@@ -162,7 +162,7 @@ def reapply_episodes(staged: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS)
     numbered = ordered_scan(
         starts,
         keys=[CUSTOMER],
-        order=history_order(),
+        order=[*history_order(), -F.col("__start")],  # of equal rows, the one that starts an episode comes first
         chunk=history_chunk(),
         sums={"__starts_before": F.col("__start")},
     ).withColumn(

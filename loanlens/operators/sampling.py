@@ -9,14 +9,11 @@ so copies are kept independently too.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Copy groups larger than this draw their kept count from a normal
-# approximation of the binomial instead of one hash per copy.
-_EXACT_COPY_LIMIT = 10_000
+# Copies that one row of work draws for; larger groups are dealt out in blocks of this size.
+_BLOCK = 10_000
 
 
 def hash_uniform(*cols: Column) -> Column:
@@ -26,25 +23,19 @@ def hash_uniform(*cols: Column) -> Column:
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each row independently with probability ``fraction``."""
+    """Keep each row independently with probability ``fraction``.
+
+    The copies of a row are numbered and split into blocks, which spread
+    over tasks; each copy has a draw of its own, however many there are.
+    """
     cols = df.columns
     copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
+    blocks = copies.withColumn("__first", F.explode(F.sequence(F.lit(1).cast("long"), "__copies", F.lit(_BLOCK).cast("long"))))
+    blocks = blocks.repartition("__first", *cols)
     row = F.struct(*[F.col(c) for c in cols])
-    seed_col = F.lit(int(seed)).cast("long")
-    p = F.lit(float(fraction))
-    exact = F.aggregate(
-        F.sequence(F.lit(1).cast("long"), F.col("__copies")),
-        F.lit(0).cast("long"),
-        lambda acc, i: acc + (hash_uniform(seed_col, row, i) < p).cast("long"),
-    )
-    mean = F.col("__copies") * p
-    sd = F.sqrt(F.col("__copies") * p * (1 - p))
-    u1 = F.greatest(hash_uniform(seed_col, row, F.lit(-1)), F.lit(1e-300))
-    u2 = hash_uniform(seed_col, row, F.lit(-2))
-    z = F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
-    approx = F.least(F.greatest(F.round(mean + sd * z), F.lit(0)), F.col("__copies")).cast("long")
-    kept = F.when(F.col("__copies") <= _EXACT_COPY_LIMIT, exact).otherwise(approx)
-    with_kept = copies.withColumn("__kept", kept).where(F.col("__kept") > 0)
-    return with_kept.select(F.explode(F.array_repeat(row, F.col("__kept").cast("int"))).alias("__r")).select(
-        "__r.*"
+    last = F.least(F.col("__first") + _BLOCK - 1, F.col("__copies"))
+    drawn = F.filter(
+        F.sequence("__first", last),
+        lambda copy: hash_uniform(F.lit(int(seed)).cast("long"), row, copy) < F.lit(float(fraction)),
     )
+    return blocks.select(row.alias("__r"), F.explode(drawn)).select("__r.*")

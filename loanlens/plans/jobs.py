@@ -335,11 +335,16 @@ def load_raw_from_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
         "crm_extract_classified",
     )
     lake.write(extracts.quarantined_lines(classified), "raw", "crm_extract_quarantine")
-    return lake.write(extracts.valid_extract_rows(classified), "raw", "credit_app_raw_extracts")
+    return lake.write(extracts.valid_extract_rows(classified), "raw", "credit_app_raw")
 
 
 def extract_quarantine_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return extracts.extract_quarantine_report(read_crm_extract_lines(spark, base_dir))
+    """Rejected lines by reason; the lines themselves are stored next to the raw table."""
+    lines = read_crm_extract_lines(spark, base_dir)
+    Lake(spark).write(
+        extracts.quarantined_lines(extracts.classify_extract_lines(lines)), "raw", "crm_extract_quarantine"
+    )
+    return extracts.extract_quarantine_report(lines)
 
 
 # ---------------------------------------------------------------- models

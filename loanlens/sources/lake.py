@@ -5,22 +5,25 @@ Tables live under one root folder, one sub-folder per layer (``raw``,
 setting ``spark.loanlens.lake.dir`` when present, else the session's
 ``spark.sql.warehouse.dir``, so on a cluster it is the shared warehouse.
 
-Writes replace the whole table (static partition overwrite, so no stale
-partition survives a rebuild) and the table is read back from storage,
-which cuts the lineage of the plan that built it.  A write never targets a
-folder its own input reads; a job stopped midway is repaired by rerunning
-it, because the rerun replaces the table as a whole.
+Every write of a table goes to a new build folder inside the table's folder,
+and readers take the latest finished build.  So readers see the old table or
+the new one, two builds at once do not disturb each other, rows returned
+earlier stay readable, and a job stopped midway leaves the table as it was.
+Old builds are kept; whoever runs the lake removes them when nobody reads them.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 LAKE_DIR_SETTING = "spark.loanlens.lake.dir"
+_BUILD = "build-"
 
 
 class Lake:
@@ -35,6 +38,14 @@ class Lake:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def current(self, layer: str, name: str) -> str:
+        """The folder of a table's latest finished build, or the table's own folder if it has no builds."""
+        jvm = self.spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path(layer, name)}/{_BUILD}*/_SUCCESS")
+        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        done = sorted(status.getPath().getParent().toString() for status in fs.globStatus(pattern) or [])
+        return done[-1] if done else self.path(layer, name)
+
     def write(
         self,
         df: DataFrame,
@@ -50,16 +61,16 @@ class Lake:
         tasks and each task writes few folders, and are sorted within each
         file so Parquet min/max statistics can skip row groups.
         """
-        target = self.path(layer, name)
+        target = f"{self.path(layer, name)}/{_BUILD}{time.time_ns():020d}-{uuid.uuid4().hex}"
         ordered = list(partition_by) + list(sort_by)
         out = df
         if ordered:
             out = out.repartitionByRange(*ordered).sortWithinPartitions(*ordered)
-        writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = out.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
-        return self.read(layer, name, schema=df.schema, columns=df.columns)
+        return self.spark.read.schema(df.schema).parquet(target).select(*df.columns)
 
     def overwrite_partitions(
         self,
@@ -81,7 +92,7 @@ class Lake:
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
-            .parquet(self.path(layer, name))
+            .parquet(self.current(layer, name))
         )
 
     def append(self, df: DataFrame, layer: str, name: str) -> None:
@@ -98,7 +109,7 @@ class Lake:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        df = reader.parquet(self.path(layer, name))
+        df = reader.parquet(self.current(layer, name))
         if columns is not None:
             df = df.select(*columns)
         return df
@@ -137,4 +148,4 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(current or fallback)
-    return current or fallback
+    return current or sc.getCheckpointDir()

@@ -16,7 +16,7 @@ from tests.conftest import data_dir
 
 def test_fact_is_partitioned_by_day_and_sorted(spark):
     fact = jobs.credit_risk_fact(spark, data_dir("sf0.001"))
-    root = Lake(spark).path(*layers.FACT_TABLE).replace("file:", "")
+    root = Lake(spark).current(*layers.FACT_TABLE).replace("file:", "")
     days = [d for d in os.listdir(root) if d.startswith("application_date=")]
     assert len(days) == fact.select("application_date").distinct().count()
     files = fact.withColumn("f", F.input_file_name()).select("f").distinct().collect()
