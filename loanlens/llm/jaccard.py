@@ -29,7 +29,7 @@ from loanlens.llm.text import mix, shingle_sets, text_blocks
 #: A shingle is frequent when at least this many documents have it, or one document in every FREQUENT_SHARE.
 FREQUENT, FREQUENT_SHARE = 64, 4000
 #: Shingles counted at once in a task, and the count from which a task reports one.
-COUNTED, REPORTED = 1 << 23, 3
+COUNTED, REPORTED = 1 << 22, 3
 #: Longs of a set's bitmap; each of its bits tells whether an odd number of shingles falls on it.
 BITMAP = 64
 #: Members of a shingle that meet one another before all pairs are made.

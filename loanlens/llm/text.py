@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are worked on in blocks of about this many bytes; a longer text is a block of its own.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 
 #: White space as the word pattern [^\x20\x09-\x0D]+ has it.
 IS_SPACE = np.zeros(256, dtype=bool)
@@ -114,7 +114,7 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray, words: int) -> Iterator[n
             yield np.zeros(0, dtype=np.uint64)
 
 
-def string_blocks(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
+def string_blocks(texts: pa.Array, block_bytes: int = 4 * BLOCK_BYTES) -> Iterator[tuple[int, list[str]]]:
     """Like text_blocks, with the texts as strings."""
-    for row, _, bounds in text_blocks(texts):
+    for row, _, bounds in text_blocks(texts, block_bytes):
         yield row, [text or "" for text in texts.slice(row, len(bounds) - 1).to_pylist()]
