@@ -314,3 +314,40 @@ def _single_window(order: list[Column]):
 
     # Ranks at most ``n`` rows already cut by the top-k above.
     return Window.partitionBy(F.lit(0)).orderBy(*order)
+
+
+def reapply_after_rejection_rate(staged: DataFrame) -> DataFrame:
+    """Per month of rejection: rejected customers, and how many of them applied again within 30, 60 and 90 days.
+
+    Only the next later time of application matters for each rejection, so
+    one pass over the distinct times of each customer is enough.  Rows
+    without a customer or a time are left out.
+    """
+    at = F.col("application_created_at")
+    times = (
+        staged.where(F.col("customer_id").isNotNull() & at.isNotNull())
+        .groupBy("customer_id", "application_created_at")
+        .agg(F.bool_or(F.col("application_status") == "rejected").alias("rejected"))
+    )
+    scanned = ordered_scan(
+        times, ["customer_id"], [at], hour_bucket(at), lags={"__since": F.when(F.col("rejected"), at)}
+    )
+    since = F.col("__since")
+    again = scanned.where(since.isNotNull()).select(
+        "customer_id", since.alias("rejected_at"), seconds_between(at, since).alias("wait")
+    )
+    rejections = times.where("rejected").select(
+        "customer_id", at.alias("rejected_at"), F.lit(None).cast("decimal(20,6)").alias("wait")
+    )
+    per_customer = (
+        rejections.unionByName(again)
+        .groupBy("customer_id", F.trunc(F.to_date("rejected_at"), "month").alias("month"))
+        .agg(F.min("wait").alias("wait"))
+    )
+    spans = (30, 60, 90)
+    counts = per_customer.groupBy("month").agg(
+        F.count(F.lit(1)).alias("rejected_customers"),
+        *[F.count_if(F.col("wait") <= days * 86400).alias(f"reapplied_{days}d") for days in spans],
+    )
+    rates = [(F.col(f"reapplied_{days}d") / F.col("rejected_customers")).alias(f"rate_{days}d") for days in spans]
+    return counts.select("*", *rates)

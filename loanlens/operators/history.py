@@ -53,7 +53,8 @@ def customer_credit_profile(staged: DataFrame, with_position: bool = False) -> D
     """Staging rows plus five history columns, one row per staged row.
 
     historical_application_count: rows with a non-NULL id up to and including this one.
-    total_past_requested_amount: sum of non-NULL, non-NaN amounts of strictly earlier rows (0.0 if none).
+    total_past_requested_amount: sum of non-NULL, non-NaN amounts of strictly earlier rows (0.0 if none),
+        summed as decimals of 6 places, so that it does not depend on how rows are spread; infinite ones are skipped.
     previous_application_status: status of the row just before ('first_time' if none).
     days_since_last_application: whole 24-hour periods since the row before (-1 if none or a time is NULL).
     income_to_gift_ratio: see :func:`amount_to_income_ratio`.
@@ -70,7 +71,7 @@ def customer_credit_profile(staged: DataFrame, with_position: bool = False) -> D
         chunk=history_chunk(),
         sums={
             "__ids_before": F.col("credit_application_id").isNotNull().cast("long"),
-            "__amount_before": nan_to_null(F.col("requested_credit_amount")),
+            "__amount_before": nan_to_null(F.col("requested_credit_amount")).try_cast("decimal(28,6)"),
             **({"__rows_before": F.lit(1).cast("long")} if with_position else {}),
         },
         lags={"__prev_status": F.col("application_status"), "__prev_ts": ts},
@@ -82,7 +83,7 @@ def customer_credit_profile(staged: DataFrame, with_position: bool = False) -> D
             F.coalesce(F.col("__ids_before"), F.lit(0).cast("long"))
             + F.col("credit_application_id").isNotNull().cast("long")
         ).alias("historical_application_count"),
-        F.coalesce(F.col("__amount_before"), F.lit(0.0)).alias("total_past_requested_amount"),
+        F.coalesce(F.col("__amount_before").cast("double"), F.lit(0.0)).alias("total_past_requested_amount"),
         F.coalesce(F.col("__prev_status"), F.lit(FIRST_TIME)).alias("previous_application_status"),
         F.when(
             F.col("__has_previous") & prev_ts.isNotNull() & ts.isNotNull(),

@@ -9,9 +9,10 @@ status never lands whole in one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.schema import ACCEPTED_STATUSES, STAGED_COLUMNS
@@ -52,18 +53,22 @@ def check_positive(df: DataFrame, column: str = AMOUNT, id_column: str = ID) ->
     return df.where(F.col(column) <= 0).select(id_column, column)
 
 
-def quality_summary(staged: DataFrame) -> DataFrame:
-    """Six rows (check, failures, passed), one per data check.
+def quality_summary(staged: DataFrame, declared: Mapping[str, Column | DataFrame] | None = None) -> DataFrame:
+    """One row (check, failures, passed) per data check: the six built-in ones, then those declared by the caller.
 
     Row checks count rows (repeats each time); the uniqueness check counts
     distinct duplicated ids and the accepted-values check distinct bad
-    statuses.
+    statuses.  A declared check is a condition that is true on violating
+    rows, or a query whose rows are the violations.
     """
+    declared = dict(declared or {})
+    conditions = {name: check for name, check in declared.items() if isinstance(check, Column)}
     row_counts = staged.agg(
         F.count_if(F.col(ID).isNull()).alias("not_null_credit_application_id"),
         F.count_if(F.col("customer_id").isNull()).alias("not_null_customer_id"),
         F.count_if(F.col(AMOUNT).isNull()).alias("not_null_requested_credit_amount"),
         F.count_if(F.col(AMOUNT) <= 0).alias("positive_requested_credit_amount"),
+        *[F.count_if(condition).alias(name) for name, condition in conditions.items()],
     )
     unique = check_unique(staged).agg(F.count(F.lit(1)).alias("unique_credit_application_id"))
     accepted = check_accepted_values(staged).agg(
@@ -76,13 +81,19 @@ def quality_summary(staged: DataFrame) -> DataFrame:
         "accepted_values_application_status",
         "not_null_requested_credit_amount",
         "positive_requested_credit_amount",
+        *declared,
     ]
+    if len(set(order)) < len(order):
+        raise ValueError("a declared check has the name of a built-in one")
     parts = [
         row_counts.unpivot([], [c for c in row_counts.columns], "check", "failures"),
         unique.unpivot([], unique.columns, "check", "failures"),
         accepted.unpivot([], accepted.columns, "check", "failures"),
     ]
-    summary = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    for name, check in declared.items():
+        if name not in conditions:
+            parts.append(check.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(name).alias("check"), "failures"))
+    summary = reduce(DataFrame.unionByName, parts)
     position = F.array_position(F.array(*[F.lit(c) for c in order]), F.col("check"))
     return summary.select(
         "check",
@@ -111,6 +122,31 @@ def quality_by_store(staged: DataFrame) -> DataFrame:
     )
 
 
+def store_quality_trend(staged: DataFrame) -> DataFrame:
+    """Per store, month of application and data check: rows, failing rows and their share.
+
+    NULL stores and NULL months are groups too.  Every row whose id occurs
+    again anywhere in the table fails uniqueness.
+    """
+    dup_ids = check_unique(staged).select(F.col(ID).alias("__dup_id"))
+    failures = {
+        "unique_credit_application_id": F.col("__dup_id").isNotNull(),
+        "not_null_credit_application_id": F.col(ID).isNull(),
+        "not_null_customer_id": F.col("customer_id").isNull(),
+        "accepted_values_application_status": ~F.col(STATUS).isin(ACCEPTED_STATUSES),
+        "not_null_requested_credit_amount": F.col(AMOUNT).isNull(),
+        "positive_requested_credit_amount": F.col(AMOUNT) <= 0,
+    }
+    counts = (
+        staged.join(dup_ids, staged[ID] == dup_ids["__dup_id"], "left")
+        .groupBy("store_id", F.trunc(F.to_date("application_created_at"), "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("records"), *[F.count_if(failed).alias(name) for name, failed in failures.items()])
+    )
+    return counts.unpivot(["store_id", "month", "records"], list(failures), "check", "failures").select(
+        "store_id", "month", "check", "records", "failures", (F.col("failures") / F.col("records")).alias("share")
+    )
+
+
 def conflicting_duplicate_ids(raw: DataFrame) -> DataFrame:
     """Ids landed with differing contents (corrections), not plain re-deliveries.
 

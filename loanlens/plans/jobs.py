@@ -17,8 +17,9 @@ from loanlens.operators.features import credit_risk_fact as build_fact
 from loanlens.operators.history import customer_credit_profile as build_profile
 from loanlens.operators.staging import stage_applications as build_staging
 from loanlens.plans import layers
-from loanlens.schema import PROFILE_COLUMNS, RAW_SCHEMA
+from loanlens.schema import FACT_COLUMNS, FACT_SCHEMA, PROFILE_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 from loanlens.sources.inputs import (
+    landed_version,
     read_app_status_feed,
     read_credit_app_raw,
     read_crm_extract_lines,
@@ -56,25 +57,20 @@ def customer_credit_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def credit_risk_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild staging, profile and the date-partitioned fact; return the fact."""
-    lake = Lake(spark)
-    layers.build_layers(spark, read_credit_app_raw(spark, base_dir), lake)
-    return layers.read_fact(lake)
+    raw = read_credit_app_raw(spark, base_dir)
+    return layers.build_layers(spark, raw, source=landed_version(spark, base_dir))
 
 
 def fact_for_day(spark: SparkSession, base_dir: str, day: str = "2026-03-15") -> DataFrame:
     """One day of the stored fact; the date filter prunes the scan to that partition.
 
-    The layers are rebuilt from ``base_dir`` first, so the stored fact is
-    the one of these landed records.
+    The layers are built first only if no stored fact comes from the landed
+    records as they are now.
     """
-    lake = Lake(spark)
-    layers.build_layers(spark, read_credit_app_raw(spark, base_dir), lake)
-    return read_fact_day(lake, day)
-
-
-def read_fact_day(lake: Lake, day: str) -> DataFrame:
-    """One day of the stored fact, reading only that day's partition."""
-    return layers.read_fact(lake).where(F.col("application_date") == F.lit(day).cast("date"))
+    source = landed_version(spark, base_dir)
+    stored = Lake(spark).builds(*layers.FACT_TABLE, source=source)
+    fact = spark.read.schema(FACT_SCHEMA).parquet(stored[-1]) if stored else credit_risk_fact(spark, base_dir)
+    return fact.select(*FACT_COLUMNS).where(F.col("application_date") == F.lit(day).cast("date"))
 
 
 def profile_as_of(spark: SparkSession, base_dir: str, as_of: str = "2026-01-01 00:00:00") -> DataFrame:
@@ -116,6 +112,23 @@ def quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.quality_summary(staged_rows(spark, base_dir))
 
 
+def declared_checks_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The six data checks and three declared on top: dated rows, ratios within 0 to 1, branches that exist."""
+    staged = staged_rows(spark, base_dir)
+    ratio = F.col("monthly_debt_ratio")
+    branches = read_store_branch(spark, base_dir).select(F.col("cod_store").alias("store_id"))
+    declared = {
+        "not_null_application_created_at": F.col("application_created_at").isNull(),
+        "debt_ratio_in_range": staged.where(~F.isnan(ratio) & ~ratio.between(0, 1)),
+        "known_store": staged.where(F.col("store_id").isNotNull()).join(branches, "store_id", "left_anti"),
+    }
+    return quality.quality_summary(staged, declared)
+
+
+def store_quality_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.store_quality_trend(staged_rows(spark, base_dir))
+
+
 def quality_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.quality_by_store(staged_rows(spark, base_dir))
 
@@ -248,6 +261,10 @@ def credit_expansion_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return customers.credit_expansion_alerts(fact_rows(spark, base_dir))
 
 
+def reapply_after_rejection_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customers.reapply_after_rejection_rate(staged_rows(spark, base_dir))
+
+
 def first_application_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
     staged = staged_rows(spark, base_dir).withColumn("application_date", F.to_date("application_created_at"))
     return customers.first_application_cohorts(staged)
@@ -327,6 +344,14 @@ def feed_decision_latency(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed.feed_decision_latency(read_app_status_feed(spark, base_dir))
 
 
+def customer_status_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed.status_stays(read_app_status_feed(spark, base_dir))
+
+
+def feed_orphan_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed.orphan_changes(read_credit_app_raw(spark, base_dir), read_app_status_feed(spark, base_dir))
+
+
 def load_raw_from_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate extract lines; store valid rows as the raw table and the rest as quarantine."""
     lake = Lake(spark)

@@ -27,10 +27,12 @@ def publish_profile(lake: Lake, staged: DataFrame) -> DataFrame:
     return lake.write(build_profile(staged), *PROFILE_TABLE)
 
 
-def publish_fact(lake: Lake, profile: DataFrame, table: tuple[str, str] = FACT_TABLE) -> DataFrame:
+def publish_fact(
+    lake: Lake, profile: DataFrame, table: tuple[str, str] = FACT_TABLE, source: str | None = None
+) -> DataFrame:
     """Rebuild the fact: one partition per application_date, sorted by store and status."""
     fact = build_fact(profile)
-    return lake.write(fact, *table, partition_by=FACT_PARTITION, sort_by=FACT_SORT)
+    return lake.write(fact, *table, partition_by=FACT_PARTITION, sort_by=FACT_SORT, source=source)
 
 
 def read_fact(lake: Lake, table: tuple[str, str] = FACT_TABLE) -> DataFrame:
@@ -38,9 +40,14 @@ def read_fact(lake: Lake, table: tuple[str, str] = FACT_TABLE) -> DataFrame:
     return lake.read(*table, schema=FACT_SCHEMA, columns=FACT_COLUMNS)
 
 
-def build_layers(spark: SparkSession, raw: DataFrame, lake: Lake | None = None) -> DataFrame:
-    """Staging, profile and fact in order; each layer reads the one before it back."""
+def build_layers(
+    spark: SparkSession, raw: DataFrame, lake: Lake | None = None, source: str | None = None
+) -> DataFrame:
+    """Staging, profile and fact in order; each layer reads the one before it back.
+
+    ``source`` names what ``raw`` is, so that the fact can be found by it.
+    """
     lake = lake or Lake(spark)
     staged = publish_staging(lake, raw)
     profile = publish_profile(lake, staged)
-    return publish_fact(lake, profile)
+    return publish_fact(lake, profile, source=source)

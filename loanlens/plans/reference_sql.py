@@ -42,7 +42,8 @@ WITH staged AS ({staged}),
 w AS (
   SELECT *,
     count(credit_application_id) OVER (h ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS c,
-    sum({_nan_null('requested_credit_amount')}) OVER (h ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS past,
+    CAST(sum(TRY_CAST({_nan_null('requested_credit_amount')} AS DECIMAL(28, 6)))
+      OVER (h ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS DOUBLE) AS past,
     lag(application_status) OVER h AS prev_status,
     lag(application_created_at) OVER h AS prev_ts,
     row_number() OVER h AS pos
@@ -454,3 +455,96 @@ SELECT date_trunc('month', changed_at)::DATE AS month, decision, CAST(count(*) A
   max((epoch(changed_at) - epoch(created)) / 3600) AS max_wait_hours
 FROM d WHERE decision IN ('approved', 'rejected') AND created IS NOT NULL GROUP BY 1, 2
 """
+
+DECLARED_CHECKS_SUMMARY_SQL = f"""
+WITH s AS ({STAGED_SQL}),
+more AS (
+  SELECT 'not_null_application_created_at' AS "check",
+    (SELECT count(*) FROM s WHERE application_created_at IS NULL) AS failures
+  UNION ALL SELECT 'debt_ratio_in_range', (SELECT count(*) FROM s
+    WHERE NOT isnan(monthly_debt_ratio) AND (monthly_debt_ratio < 0 OR monthly_debt_ratio > 1))
+  UNION ALL SELECT 'known_store', (SELECT count(*) FROM s
+    WHERE store_id IS NOT NULL AND store_id NOT IN (SELECT cod_store FROM store_branch))
+)
+SELECT * FROM ({QUALITY_SUMMARY_SQL}) q
+UNION ALL SELECT "check", CAST(failures AS BIGINT), failures = 0 FROM more
+"""
+
+STORE_QUALITY_TREND_SQL = f"""
+WITH s AS (
+  SELECT *, CAST(date_trunc('month', application_created_at) AS DATE) AS month,
+    credit_application_id IS NOT NULL AND count(*) OVER (PARTITION BY credit_application_id) > 1 AS repeated
+  FROM ({STAGED_SQL}) r
+),
+failed AS (
+  SELECT store_id, month, unnest([
+    {{'name': 'unique_credit_application_id', 'bad': repeated}},
+    {{'name': 'not_null_credit_application_id', 'bad': credit_application_id IS NULL}},
+    {{'name': 'not_null_customer_id', 'bad': customer_id IS NULL}},
+    {{'name': 'accepted_values_application_status', 'bad': application_status NOT IN {_ACCEPTED}}},
+    {{'name': 'not_null_requested_credit_amount', 'bad': requested_credit_amount IS NULL}},
+    {{'name': 'positive_requested_credit_amount', 'bad': requested_credit_amount <= 0}}
+  ]) AS c FROM s
+)
+SELECT store_id, month, c.name AS "check", CAST(count(*) AS BIGINT) AS records,
+  CAST(count(*) FILTER (c.bad) AS BIGINT) AS failures, count(*) FILTER (c.bad) / count(*) AS share
+FROM failed GROUP BY ALL
+"""
+
+REAPPLY_AFTER_REJECTION_RATE_SQL = f"""
+WITH s AS (
+  SELECT customer_id, application_created_at AS t, application_status FROM ({STAGED_SQL}) r
+  WHERE customer_id IS NOT NULL AND application_created_at IS NOT NULL
+),
+rejections AS (SELECT DISTINCT customer_id, t FROM s WHERE application_status = 'rejected'),
+waits AS (
+  SELECT r.customer_id, CAST(date_trunc('month', r.t) AS DATE) AS month,
+    (SELECT min(n.t) FROM s n WHERE n.customer_id = r.customer_id AND n.t > r.t) - r.t AS wait
+  FROM rejections r
+),
+people AS (SELECT month, customer_id, min(wait) AS wait FROM waits GROUP BY ALL)
+SELECT month, CAST(count(*) AS BIGINT) AS rejected_customers,
+  CAST(count(*) FILTER (wait <= INTERVAL 30 DAY) AS BIGINT) AS reapplied_30d,
+  CAST(count(*) FILTER (wait <= INTERVAL 60 DAY) AS BIGINT) AS reapplied_60d,
+  CAST(count(*) FILTER (wait <= INTERVAL 90 DAY) AS BIGINT) AS reapplied_90d,
+  count(*) FILTER (wait <= INTERVAL 30 DAY) / count(*) AS rate_30d,
+  count(*) FILTER (wait <= INTERVAL 60 DAY) / count(*) AS rate_60d,
+  count(*) FILTER (wait <= INTERVAL 90 DAY) / count(*) AS rate_90d
+FROM people GROUP BY month
+"""
+
+FEED_ORPHAN_CHANGES_SQL = """
+WITH f AS (SELECT DISTINCT feed_seq, id_app, op, changed_at FROM app_status_feed),
+p AS (
+  SELECT *, last_value(CASE WHEN op IN ('I', 'D') THEN op END IGNORE NULLS) OVER (
+    PARTITION BY id_app ORDER BY changed_at, feed_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM f
+),
+o AS (
+  SELECT feed_seq, id_app, op, changed_at,
+    CASE WHEN before = 'D' THEN 'already_deleted'
+         WHEN before IS NULL AND NOT EXISTS (SELECT 1 FROM credit_app_raw r WHERE r.id_app = p.id_app) THEN 'never_landed'
+    END AS reason, CAST(date_trunc('month', changed_at) AS DATE) AS month
+  FROM p WHERE op IN ('U', 'D')
+)
+SELECT *, CAST(count(*) OVER (PARTITION BY month, reason) AS BIGINT) AS month_records FROM o WHERE reason IS NOT NULL
+"""
+
+CUSTOMER_STATUS_HISTORY_SQL = f"""
+WITH f AS (
+  SELECT DISTINCT feed_seq, id_app, changed_at,
+    CASE WHEN op = 'D' THEN 'deleted' ELSE coalesce(lower(trim(status_op, {_WS})), 'unknown') END AS status
+  FROM app_status_feed
+),
+m AS (SELECT *, lag(status) OVER (PARTITION BY id_app ORDER BY changed_at, feed_seq) AS before FROM f),
+n AS (
+  SELECT *, sum(CASE WHEN status IS DISTINCT FROM before THEN 1 ELSE 0 END)
+    OVER (PARTITION BY id_app ORDER BY changed_at, feed_seq) AS stay_no FROM m
+),
+g AS (
+  SELECT id_app, CAST(stay_no AS BIGINT) AS stay_no, any_value(status) AS status, CAST(count(*) AS BIGINT) AS changes,
+    min(changed_at) AS entered_at FROM n GROUP BY ALL
+),
+e AS (SELECT *, lead(entered_at) OVER (PARTITION BY id_app ORDER BY stay_no) AS left_at FROM g)
+SELECT *, (epoch_us(left_at) - epoch_us(entered_at)) / 3.6e9 AS hours FROM e
+"""

@@ -51,7 +51,7 @@ def refresh_layers(spark: SparkSession, raw: DataFrame, lake: Lake | None = None
 # ---------------------------------------------------------------- incremental fact
 
 INCREMENTAL_FACT = ("analytics", "fct_credit_risk_incremental")
-INCREMENTAL_STAGE = ("analytics", "fct_credit_risk_incremental_replacement")
+INCREMENTAL_PARTITION = ("application_date", "customer_bucket")
 CUSTOMER_BUCKETS = 4
 
 
@@ -68,7 +68,7 @@ def build_incremental_fact(lake: Lake, raw: DataFrame, buckets: int = CUSTOMER_B
     """Full build of a fact partitioned by application day and customer bucket."""
     fact = _with_bucket(build_fact(build_profile(build_staging(raw))), buckets)
     return lake.write(
-        fact, *INCREMENTAL_FACT, partition_by=("application_date", "customer_bucket"), sort_by=layers.FACT_SORT
+        fact, *INCREMENTAL_FACT, partition_by=INCREMENTAL_PARTITION, sort_by=layers.FACT_SORT
     )
 
 
@@ -79,38 +79,46 @@ def refresh_fact_incrementally(
 
     ``all_raw`` is every landed record, new ones included.  A new record
     can change the history of every later application of its customer, so
-    the full history of each customer with new records is recomputed.
-    Only the (day, customer bucket) partitions holding such rows are
-    rewritten: rows of other customers in those partitions are carried over
-    unchanged, and all other partitions are not touched.  The replacement
-    rows are staged to their own table first, so no partition is read while
-    it is overwritten, and a rerun after a stop recomputes the same rows.
+    those histories are recomputed.  Rows before a customer's earliest new
+    record cannot change; only the (day, customer bucket) partitions that
+    hold rows from there on are rewritten, with the other rows in them
+    carried over.  A rerun after a stop first completes what was begun and
+    then arrives at the same rows.
     """
-    key = "customer_id"
-    staged_all = build_staging(all_raw)
-    touched = build_staging(new_raw).select(key).distinct()
-    touched_rows = staged_all.join(touched, staged_all[key].eqNullSafe(touched[key]), "left_semi")
-    recomputed = _with_bucket(build_fact(build_profile(touched_rows)), buckets)
-    parts = recomputed.select("application_date", "customer_bucket").distinct()
-    existing = lake.read(*INCREMENTAL_FACT)
-    in_parts = existing.join(
-        parts,
-        existing["application_date"].eqNullSafe(parts["application_date"])
-        & (existing["customer_bucket"] == parts["customer_bucket"]),
-        "left_semi",
+    lake.finish_replacement(*INCREMENTAL_FACT, INCREMENTAL_PARTITION, layers.FACT_SORT)
+    created = F.col("application_created_at")
+    since = (
+        build_staging(new_raw)
+        .groupBy(F.col("customer_id").alias("__customer"))
+        .agg(F.min(created).alias("__since"), F.bool_or(created.isNull()).alias("__undated"))
     )
-    carried = in_parts.join(touched, in_parts[key].eqNullSafe(touched[key]), "left_anti")
-    replacement = carried.select(*recomputed.columns).unionByName(recomputed)
-    staged_copy = lake.write_scratch(replacement, INCREMENTAL_STAGE[1])
-    lake.overwrite_partitions(
-        staged_copy, *INCREMENTAL_FACT, partition_by=("application_date", "customer_bucket"), sort_by=layers.FACT_SORT
+    same_customer = F.col("customer_id").eqNullSafe(F.col("__customer"))
+    affected = F.col("__undated") | F.coalesce(created >= F.col("__since"), F.lit(False))  # undated rows come first
+    histories = build_staging(all_raw).join(since, same_customer).drop("__customer")
+    recomputed = build_fact(build_profile(histories)).where(affected).drop("__since", "__undated")
+    recomputed = lake.write_scratch(_with_bucket(recomputed, buckets), "recomputed_fact_rows")
+    parts = recomputed.select(*INCREMENTAL_PARTITION).distinct().toDF("__day", "__bucket")
+    same_part = F.col("application_date").eqNullSafe(F.col("__day")) & (F.col("customer_bucket") == F.col("__bucket"))
+    carried = (
+        lake.read(*INCREMENTAL_FACT, schema=_incremental_schema())
+        .join(parts, same_part, "left_semi")
+        .join(since, same_customer & affected, "left_anti")
+    )
+    lake.replace_partitions(
+        carried.select(*recomputed.columns).unionByName(recomputed),
+        *INCREMENTAL_FACT,
+        partition_by=INCREMENTAL_PARTITION,
+        sort_by=layers.FACT_SORT,
     )
     return read_incremental_fact(lake)
 
 
+def _incremental_schema() -> StructType:
+    return StructType(FACT_SCHEMA.fields + [StructField("customer_bucket", IntegerType())])
+
+
 def read_incremental_fact(lake: Lake) -> DataFrame:
-    schema = StructType(FACT_SCHEMA.fields + [StructField("customer_bucket", IntegerType())])
-    return lake.read(*INCREMENTAL_FACT, schema=schema, columns=FACT_COLUMNS)
+    return lake.read(*INCREMENTAL_FACT, schema=_incremental_schema(), columns=FACT_COLUMNS)
 
 
 def incremental_fact_refresh(

@@ -30,6 +30,14 @@ def scan_applications(spark: SparkSession, source: str) -> DataFrame:
     return df
 
 
+def landed_version(spark: SparkSession, base_dir: str, name: str = "credit_app_raw") -> str:
+    """Names a landed table as it is now: its path, size and time of last change."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_path(base_dir, name))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(path)
+    return f"{status.getPath()} {fs.getContentSummary(path).getLength()} {status.getModificationTime()}"
+
+
 def read_credit_app_raw(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed application records (nine columns plus ingested_at)."""
     return scan_applications(spark, _path(base_dir, "credit_app_raw"))

@@ -24,6 +24,21 @@ from pyspark.sql.types import StructType
 
 LAKE_DIR_SETTING = "spark.loanlens.lake.dir"
 _BUILD = "build-"
+_CHANGES = "_changes"
+
+
+def _label(source: str) -> str:
+    return hashlib.sha1(source.encode()).hexdigest()[:16]
+
+
+def _arranged(df: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str]) -> DataFrame:
+    """Rows dealt out by partition, large ones over several tasks, and sorted within each task."""
+    ordered = [*partition_by, *sort_by]
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    elif sort_by:
+        df = df.repartitionByRange(*sort_by)
+    return df.sortWithinPartitions(*ordered) if ordered else df
 
 
 class Lake:
@@ -38,12 +53,20 @@ class Lake:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def _fs(self, path: str):
+        """Hadoop's file system and path object for a path."""
+        target = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), target
+
+    def builds(self, layer: str, name: str, source: str | None = None) -> list[str]:
+        """Folders of a table's finished builds, oldest first; of one source only, if given."""
+        ending = "" if source is None else f"-{_label(source)}"
+        fs, pattern = self._fs(f"{self.path(layer, name)}/{_BUILD}*{ending}/_SUCCESS")
+        return sorted(status.getPath().getParent().toString() for status in fs.globStatus(pattern) or [])
+
     def current(self, layer: str, name: str) -> str:
         """The folder of a table's latest finished build, or the table's own folder if it has no builds."""
-        jvm = self.spark.sparkContext._jvm
-        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path(layer, name)}/{_BUILD}*/_SUCCESS")
-        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        done = sorted(status.getPath().getParent().toString() for status in fs.globStatus(pattern) or [])
+        done = self.builds(layer, name)
         return done[-1] if done else self.path(layer, name)
 
     def write(
@@ -53,26 +76,24 @@ class Lake:
         name: str,
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        source: str | None = None,
     ) -> DataFrame:
         """Replace a table with ``df`` and return the stored rows.
 
-        With ``partition_by`` the rows are range-partitioned on the
-        partition and sort columns, so a large day is split over several
-        tasks and each task writes few folders, and are sorted within each
-        file so Parquet min/max statistics can skip row groups.
+        With ``partition_by`` each task writes few folders, a large partition
+        is split over several tasks, and rows are sorted within each file so
+        Parquet min/max statistics can skip row groups.  ``source`` names what
+        the rows were built from, so that :meth:`builds` can find them by it.
         """
-        target = f"{self.path(layer, name)}/{_BUILD}{time.time_ns():020d}-{uuid.uuid4().hex}"
-        ordered = list(partition_by) + list(sort_by)
-        out = df
-        if ordered:
-            out = out.repartitionByRange(*ordered).sortWithinPartitions(*ordered)
-        writer = out.write
+        ending = "" if source is None else f"-{_label(source)}"
+        target = f"{self.path(layer, name)}/{_BUILD}{time.time_ns():020d}-{uuid.uuid4().hex}{ending}"
+        writer = _arranged(df, partition_by, sort_by).write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
         return self.spark.read.schema(df.schema).parquet(target).select(*df.columns)
 
-    def overwrite_partitions(
+    def replace_partitions(
         self,
         df: DataFrame,
         layer: str,
@@ -82,18 +103,36 @@ class Lake:
     ) -> None:
         """Replace only the partitions present in ``df``; others stay as they were.
 
-        ``df`` must not read the partitions it replaces: stage it to its own
-        table first (see :meth:`write`).
+        Swapping partitions is not one step, so a job may stop with some of
+        them removed.  The new rows are therefore stored whole beside the
+        partitions first, and :meth:`finish_replacement` repeats the swap from
+        there.  Call it before reading a table in order to change it.
         """
-        ordered = list(partition_by) + list(sort_by)
-        (
-            df.repartitionByRange(*ordered)
-            .sortWithinPartitions(*ordered)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(self.current(layer, name))
-        )
+        self.finish_replacement(layer, name, partition_by, sort_by)
+        change = f"{self.current(layer, name)}/{_CHANGES}/{time.time_ns():020d}-{uuid.uuid4().hex}"
+        df.write.parquet(change)
+        self.finish_replacement(layer, name, partition_by, sort_by)
+        fs, path = self._fs(change)
+        fs.delete(path, True)
+
+    def finish_replacement(
+        self, layer: str, name: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()
+    ) -> None:
+        """Complete replacements of partitions that were stored whole but maybe not swapped in."""
+        table = self.current(layer, name)
+        fs, pattern = self._fs(f"{table}/{_CHANGES}/*/_SUCCESS")
+        for change in sorted(status.getPath().getParent().toString() for status in fs.globStatus(pattern) or []):
+            _, applied = self._fs(f"{change}/_APPLIED")
+            if fs.exists(applied):
+                continue
+            (
+                _arranged(self.spark.read.parquet(change), partition_by, sort_by)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(*partition_by)
+                .parquet(table)
+            )
+            fs.create(applied).close()
 
     def append(self, df: DataFrame, layer: str, name: str) -> None:
         """Append rows to a table (used by streaming sinks, one call per batch)."""
@@ -115,10 +154,8 @@ class Lake:
         return df
 
     def exists(self, layer: str, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(jpath))
+        fs, path = self._fs(self.path(layer, name))
+        return bool(fs.exists(path))
 
     def publish_view(self, df: DataFrame, name: str) -> DataFrame:
         """Expose ``df`` under a name without storing it (the staging layer)."""
@@ -133,12 +170,12 @@ class Lake:
         """Store ``df`` in the shared checkpoint folder and read it back.
 
         Used where a job must cut lineage, for example before overwriting
-        partitions that the rows were computed from.  ``name`` is unique per
-        use, so a rerun replaces its own earlier scratch table.
+        partitions that the rows were computed from.  Every call has a folder
+        of its own, so jobs running at once do not meet.
         """
         lake_id = hashlib.sha1(self.root.encode()).hexdigest()[:12]
-        path = f"{self.checkpoint_dir().rstrip('/')}/loanlens/{lake_id}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        path = f"{self.checkpoint_dir().rstrip('/')}/loanlens/{lake_id}/{name}-{uuid.uuid4().hex}"
+        df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from loanlens.sources.lake import Lake
 
 
-def read_landing(spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+def read_landing(spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int = 64) -> DataFrame:
     """Parquet files of ``landing_dir`` as a stream, oldest first, a few files per batch."""
     return (
         spark.readStream.schema(schema)

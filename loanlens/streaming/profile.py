@@ -40,23 +40,19 @@ def run_customer_profile(spark: SparkSession, landing_dir: str, lake: Lake, buck
         profile = customer_credit_profile(stage_applications(rows)).withColumn(
             "customer_bucket", customer_bucket(F.col("customer_id"), buckets)
         )
-        if lake.exists(*PROFILE_TABLE):
+        if lake.builds(*PROFILE_TABLE):
+            lake.finish_replacement(*PROFILE_TABLE, ("customer_bucket",))
             existing = lake.read(*PROFILE_TABLE)
             parts = profile.select("customer_bucket").distinct()
             carried = existing.join(parts, "customer_bucket", "left_semi").join(
                 touched, existing["customer_id"].eqNullSafe(touched["__cust"]), "left_anti"
             )
             profile = carried.select(*profile.columns).unionByName(profile)
-        staged_copy = lake.write_scratch(profile, f"profile_batch_{batch_id}")
-        (
-            staged_copy.repartition("customer_bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("customer_bucket")
-            .parquet(lake.path(*PROFILE_TABLE))
-        )
+            lake.replace_partitions(profile, *PROFILE_TABLE, partition_by=("customer_bucket",))
+        else:
+            lake.write(profile, *PROFILE_TABLE, partition_by=("customer_bucket",))
 
     run_available(stream, lake.path("_streams", "customer_credit_profile"), sink)
-    if not lake.exists(*PROFILE_TABLE):
+    if not lake.builds(*PROFILE_TABLE):
         return customer_credit_profile(stage_applications(lake.spark.createDataFrame([], RAW_SCHEMA)))
     return lake.read(*PROFILE_TABLE).select(*PROFILE_COLUMNS)

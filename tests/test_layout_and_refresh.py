@@ -2,11 +2,13 @@
 
 import datetime as dt
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from loanlens.operators import extracts
+from loanlens.operators.staging import stage_applications as build_staging
 from loanlens.plans import jobs, layers, refresh
 from loanlens.schema import RAW_SCHEMA
 from loanlens.sources.lake import Lake
@@ -67,6 +69,77 @@ def test_incremental_refresh_equals_full_build(spark):
     assert_same_rows(inc, full.columns, full.collect())
 
 
+def test_refresh_after_a_stopped_swap_gets_every_row_back(spark, monkeypatch):
+    lake = Lake(spark, Lake(spark).path("test", "stopped_refresh"))
+    raw = jobs.read_credit_app_raw(spark, data_dir("sf0.001"))
+    new = raw.where(F.col("ingested_at") >= F.lit("2026-06-01").cast("timestamp_ntz"))
+    refresh.build_incremental_fact(lake, raw.exceptAll(new))
+    table = lake.current(*refresh.INCREMENTAL_FACT)
+
+    finish = Lake.finish_replacement
+    calls = []
+
+    def stopped(self, *args, **kwargs):
+        calls.append(args)
+        if len(calls) == 3:  # the new rows are stored; their partitions are about to be swapped
+            raise KeyboardInterrupt
+        finish(self, *args, **kwargs)
+
+    monkeypatch.setattr(Lake, "finish_replacement", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        refresh.refresh_fact_incrementally(lake, raw, new)
+    monkeypatch.undo()
+    (change,) = (p for p in os.listdir(f"{table}/_changes".replace("file:", "")) if not p.startswith("."))
+    part = spark.read.parquet(f"{table}/_changes/{change}").where("application_date is not null").first()
+    folder = f"{table}/application_date={part.application_date}/customer_bucket={part.customer_bucket}"
+    shutil.rmtree(folder.replace("file:", ""), ignore_errors=True)
+
+    full = jobs.fact_rows(spark, data_dir("sf0.001"))
+    assert full.exceptAll(refresh.refresh_fact_incrementally(lake, raw, new)).count() == 0
+    assert refresh.read_incremental_fact(lake).count() == full.count()
+
+
+def test_refresh_leaves_other_partitions_and_equals_the_full_build_exactly(spark):
+    lake = Lake(spark, Lake(spark).path("test", "narrow_refresh"))
+    raw = jobs.read_credit_app_raw(spark, data_dir("sf0.001"))
+    late = F.col("ingested_at") >= F.lit("2026-06-25").cast("timestamp_ntz")
+    new = raw.where(late & (F.col("cod_cli") != "CLI-00000000"))
+    refresh.build_incremental_fact(lake, raw.exceptAll(new))
+    table = lake.current(*refresh.INCREMENTAL_FACT)
+    before = set(spark.read.parquet(table).inputFiles())
+    refreshed = refresh.refresh_fact_incrementally(lake, raw, new)
+    after = set(spark.read.parquet(table).inputFiles())
+
+    first = {}
+    for row in build_staging(new).collect():
+        day = row.application_created_at
+        first[row.customer_id] = min(first.get(row.customer_id) or day, day) if day else None
+    full = jobs.fact_rows(spark, data_dir("sf0.001"))
+    rows = full.withColumn("bucket", refresh.customer_bucket(F.col("customer_id"))).collect()
+    changed = {
+        (str(r.application_date), r.bucket)
+        for r in rows
+        if r.customer_id in first
+        and (first[r.customer_id] is None or (r.application_created_at and r.application_created_at >= first[r.customer_id]))
+    }
+    rewritten = {tuple(p.split("=")[1] for p in f.split("/")[-3:-1]) for f in before - after}
+    assert rewritten <= {(day, str(bucket)) for day, bucket in changed}
+    assert before & after
+    assert full.exceptAll(refreshed).count() == 0 and refreshed.count() == full.count()
+
+
+def test_one_day_is_read_from_the_stored_fact_of_the_same_records(spark):
+    base = data_dir("sf0.001")
+    jobs.credit_risk_fact(spark, base)
+    lake = Lake(spark)
+    builds = lake.builds(*layers.FACT_TABLE)
+    want = jobs.fact_rows(spark, base).where("application_date = date'2026-03-15'")
+    layers.build_layers(spark, jobs.read_credit_app_raw(spark, base).limit(0), lake)
+    got = jobs.fact_for_day(spark, base)
+    assert len(lake.builds(*layers.FACT_TABLE)) == len(builds) + 1
+    assert_same_rows(got, want.columns, want.collect())
+
+
 def test_extract_binding_by_header_name_and_reasons(spark):
     # Made-up extract lines: two column orders, an extra column, a CR
     # ending, a repeated header, a blank line and one line per reason.

@@ -56,6 +56,11 @@ CASES = [
     ("profile_as_of", jobs.profile_as_of, ref.PROFILE_AS_OF_SQL),
     ("fact_for_day", jobs.fact_for_day, ref.FACT_FOR_DAY_SQL),
     ("merge_status_feed", jobs.merge_status_feed, ref.MERGE_STATUS_FEED_SQL),
+    ("declared_checks_summary", jobs.declared_checks_summary, ref.DECLARED_CHECKS_SUMMARY_SQL),
+    ("store_quality_trend", jobs.store_quality_trend, ref.STORE_QUALITY_TREND_SQL),
+    ("reapply_after_rejection_rate", jobs.reapply_after_rejection_rate, ref.REAPPLY_AFTER_REJECTION_RATE_SQL),
+    ("customer_status_history", jobs.customer_status_history, ref.CUSTOMER_STATUS_HISTORY_SQL),
+    ("feed_orphan_changes", jobs.feed_orphan_changes, ref.FEED_ORPHAN_CHANGES_SQL),
     ("feed_decision_latency", jobs.feed_decision_latency, ref.FEED_DECISION_LATENCY_SQL),
 ]
 
