@@ -16,6 +16,7 @@ Three things keep the pairs few without losing any link:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ FREQUENT, FREQUENT_SHARE = 64, 4000
 COUNTED, REPORTED = 1 << 22, 3
 #: Longs of a set's bitmap; each of its bits tells whether an odd number of shingles falls on it.
 BITMAP = 64
+#: Longs of the bitmap folded, small enough to travel with every prefix entry.
+SKETCH = 8
 #: Members of a shingle that meet one another before all pairs are made.
 CELL = 8
 #: Bits of the filter that keeps a task from sending sets nobody asked for; a power of two.
@@ -153,6 +156,27 @@ def _near_in_size(percent: int) -> Column:
     return 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
 
 
+def _sketch() -> Column:
+    """The bitmap folded to SKETCH longs; a bit still tells whether an odd number of shingles falls on it."""
+    folds = [[F.col("bitmap")[at] for at in range(part, BITMAP, SKETCH)] for part in range(SKETCH)]
+    return F.struct(*[reduce(Column.bitwiseXOR, fold).alias(f"s{part}") for part, fold in enumerate(folds)])
+
+
+def _hopeful(apart: Column, percent: int) -> Column:
+    """Whether sets that differ in at least ``apart`` shingles can be similar enough.
+
+    With d shingles in only one of the sets, the similarity is (n_a + n_b - d) / (n_a + n_b + d); d is no less than the
+    number of differing bits.
+    """
+    return (100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+
+
+def _alike(percent: int) -> Column:
+    """:func:`_hopeful` by the folded bitmaps, as a join condition, so that hopeless pairs never become rows."""
+    bits = [F.bit_count(F.col(f"sketch_a.s{part}").bitwiseXOR(F.col(f"sketch_b.s{part}"))) for part in range(SKETCH)]
+    return _hopeful(reduce(Column.__add__, bits), percent)
+
+
 def verified_links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of classes whose sets are similar enough, by bitmaps first and then by whole sets."""
     sketches = classes.select("doc_id", "n", "bitmap")
@@ -160,10 +184,7 @@ def verified_links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words
     apart = F.aggregate(
         F.zip_with("bitmap_a", "bitmap_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x
     )
-    # With d shingles in only one of the sets, the similarity is (n_a + n_b - d) / (n_a + n_b + d); d is no less than
-    # the number of differing bits.
-    hopeful = (100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
-    near = pairs.distinct().join(a, "a").join(b, "b").where(_near_in_size(percent) & hopeful)
+    near = pairs.distinct().join(a, "a").join(b, "b").where(_near_in_size(percent) & _hopeful(apart, percent))
     near = stored(near.select("a", "b", "n_a", "n_b"), "near-pairs")
     wanted = near.select("a").union(near.select("b")).distinct().toDF("doc_id")
     sets = stored(_sets(texts, wanted, words), "shingle-sets")
@@ -179,9 +200,9 @@ def verified_links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words
 def _still_apart(postings: DataFrame, to_group: DataFrame, reached: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Prefix entries of shingles that different components share, and all classes with group and component."""
     placed = to_group.join(reached, to_group["doc_id"] == reached["node"], "left").select(
-        "doc_id", "group", F.coalesce("component", "doc_id").alias("component")
+        "doc_id", "group", F.coalesce("component", "doc_id").alias("component"), "n", "sketch"
     )
-    spread = postings.select("group", "n", "place", "shingle").join(placed, "group")
+    spread = postings.select("group", "place", "shingle").join(placed, "group")
     shared = spread.groupBy("shingle").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("members")
     )
@@ -209,10 +230,10 @@ def similarity_components(docs: DataFrame, words: int = 4, percent: int = 85) ->
     shared = shared.where("hub.group != last").select("shingle", "hub")
     postings = stored(postings.join(shared, "shingle"), "shared-prefixes")
 
-    to_group = stored(classes.join(groups, ["n", "prefix_key"]).select("doc_id", "group"), "shingle-groups")
+    to_group = stored(classes.join(groups, ["n", "prefix_key"]).select("doc_id", "group", "n", _sketch().alias("sketch")), "shingle-groups")
     first = postings.select(F.col("group").alias("a"), F.col("hub.group").alias("b"), F.col("n").alias("n_a"), "hub.n")
     first = first.withColumnRenamed("n", "n_b").where((F.col("a") != F.col("b")) & _near_in_size(percent)).select("a", "b")
-    inside = to_group.where(F.col("doc_id") != F.col("group")).toDF("a", "b")
+    inside = to_group.where(F.col("doc_id") != F.col("group")).select(F.col("doc_id").alias("a"), F.col("group").alias("b"))
     links = stored(verified_links(first.union(inside), classes, texts, words, percent), "links")
     reached = stored(connected_components(links), "components")
 
@@ -228,13 +249,16 @@ def similarity_components(docs: DataFrame, words: int = 4, percent: int = 85) ->
     met = met.where((F.col("a") != F.col("b")) & _near_in_size(percent)).select("a", "b")
     links = stored(links.union(verified_links(met, classes, texts, words, percent)), "links")
     spread, placed = _still_apart(postings, to_group, stored(connected_components(links), "components"))
-    spread = spread.select("shingle", "doc_id", "component", "n", "place")
-    a, b = (spread.toDF("shingle", side, f"of_{side}", f"n_{side}", f"at_{side}") for side in "ab")
+    spread = spread.select("shingle", "doc_id", "component", "n", "sketch", "place")
+    a, b = (spread.toDF("shingle", side, f"of_{side}", f"n_{side}", f"sketch_{side}", f"at_{side}") for side in "ab")
     most = F.least("at_a", "at_b") + 1 + F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b")) - 1
     reachable = (100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b"))
-    rest = a.join(b, "shingle").where((F.col("of_a") < F.col("of_b")) & _near_in_size(percent) & reachable)
+    rest = a.join(b, "shingle").where(
+        (F.col("of_a") < F.col("of_b")) & _near_in_size(percent) & reachable & _alike(percent)
+    )
     # Members of one group that their first member did not link.
-    mates = placed.toDF("a", "group", "of_a").join(placed.toDF("b", "group", "of_b"), "group").where("of_a < of_b")
+    a, b = (placed.toDF(side, "group", f"of_{side}", f"n_{side}", f"sketch_{side}") for side in "ab")
+    mates = a.join(b, "group").where((F.col("of_a") < F.col("of_b")) & _alike(percent))
     more = verified_links(rest.select("a", "b").union(mates.select("a", "b")), classes, texts, words, percent)
     reached = stored(connected_components(links.union(more)), "components")
 
