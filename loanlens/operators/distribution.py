@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions import nan_to_null
 from loanlens.operators.history_scan import ordered_scan
+from loanlens.sources.lake import stored_statistics
 
 # Buckets per doubling of magnitude used to split a group's value range.
 _BUCKETS_PER_OCTAVE = 1024
@@ -69,12 +70,14 @@ def amount_anomaly_scores(staged: DataFrame, limit: float = 5.0) -> DataFrame:
     med = lower_median(valid.select(cat, amt), cat, amt).select(
         F.col(cat).alias("__cat"), F.col("__kth").alias("__m")
     )
+    med = stored_statistics(med, "category_medians")
     with_med = valid.join(med, valid[cat].eqNullSafe(med["__cat"])).withColumn(
         "__dev", F.abs(F.col(amt) - F.col("__m"))
     )
     mad = lower_median(with_med.select(cat, "__dev"), cat, "__dev").select(
         F.col(cat).alias("__cat2"), F.col("__kth").alias("__d")
     )
+    mad = stored_statistics(mad, "category_deviations")
     scored = with_med.join(mad, with_med[cat].eqNullSafe(mad["__cat2"])).where(F.col("__d") > 0)
     score = F.col("__dev") / F.col("__d")
     return scored.select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loanlens.functions import coerce_amount, hours_between, nan_to_null, status_label
 from loanlens.operators.customers import rank_top
 from loanlens.operators.kpis import approval_rate, kpi_aggregates, kpis_by
+from loanlens.sources.lake import stored_statistics
 
 
 def kpis_by_month_store(fact: DataFrame) -> DataFrame:
@@ -151,14 +152,15 @@ def store_income_outliers(staged: DataFrame, z_limit: float = 3.0) -> DataFrame:
     """Applications whose income lies over ``z_limit`` population std devs from the store mean.
 
     Store statistics are one partial aggregate; they are joined back on the
-    store (NULL store one group) and Spark picks the join strategy from
-    their measured size.
+    store (NULL store one group).  They are stored first, so that Spark
+    picks the join strategy from their real size.
     """
     income = nan_to_null(F.col("declared_monthly_income"))
     valid = staged.where(income.isNotNull())
     stats = valid.groupBy("store_id").agg(
         F.avg(income).alias("__mean"), F.stddev_pop(income).alias("__std")
     ).withColumnRenamed("store_id", "__store")
+    stats = stored_statistics(stats, "store_incomes")
     joined = valid.join(stats, valid["store_id"].eqNullSafe(stats["__store"]))
     dev = F.col("declared_monthly_income") - F.col("__mean")
     return joined.where((F.col("__std") > 0) & (F.abs(dev) > F.lit(z_limit) * F.col("__std"))).select(

@@ -17,7 +17,7 @@ from loanlens.operators.features import credit_risk_fact as build_fact
 from loanlens.operators.history import customer_credit_profile as build_profile
 from loanlens.operators.staging import stage_applications as build_staging
 from loanlens.plans import layers
-from loanlens.schema import FACT_COLUMNS, FACT_SCHEMA, PROFILE_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
+from loanlens.schema import FACT_COLUMNS, FACT_SCHEMA, PROFILE_COLUMNS, RAW_SCHEMA
 from loanlens.sources.inputs import (
     landed_version,
     read_app_status_feed,
@@ -67,10 +67,15 @@ def fact_for_day(spark: SparkSession, base_dir: str, day: str = "2026-03-15") ->
     The layers are built first only if no stored fact comes from the landed
     records as they are now.
     """
-    source = landed_version(spark, base_dir)
-    stored = Lake(spark).builds(*layers.FACT_TABLE, source=source)
-    fact = spark.read.schema(FACT_SCHEMA).parquet(stored[-1]) if stored else credit_risk_fact(spark, base_dir)
-    return fact.select(*FACT_COLUMNS).where(F.col("application_date") == F.lit(day).cast("date"))
+    return stored_fact(spark, base_dir).where(F.col("application_date") == F.lit(day).cast("date"))
+
+
+def stored_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored fact of the landed records as they are now, built first if there is none."""
+    stored = Lake(spark).builds(*layers.FACT_TABLE, source=landed_version(spark, base_dir))
+    if not stored:
+        return credit_risk_fact(spark, base_dir)
+    return spark.read.schema(FACT_SCHEMA).parquet(stored[-1]).select(*FACT_COLUMNS)
 
 
 def profile_as_of(spark: SparkSession, base_dir: str, as_of: str = "2026-01-01 00:00:00") -> DataFrame:
@@ -377,14 +382,14 @@ def extract_quarantine_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approval_model_train(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit the approval classifier, store it, and return its coefficients."""
-    model = models.train_approval_model(fact_rows(spark, base_dir))
+    model = models.train_approval_model(stored_fact(spark, base_dir))
     model.write().overwrite().save(Lake(spark).path("models", "approval_model"))
     return models.model_coefficients(spark, model)
 
 
 def approval_model_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scores of decided applications from the cutoff on, model trained before it."""
-    fact = fact_rows(spark, base_dir)
+    fact = stored_fact(spark, base_dir)
     model = models.train_approval_model(fact)
     model.write().overwrite().save(Lake(spark).path("models", "approval_model"))
     recent = models.labelled(fact).where(
@@ -394,13 +399,13 @@ def approval_model_score(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rejection_risk_by_customer(spark: SparkSession, base_dir: str) -> DataFrame:
-    fact = fact_rows(spark, base_dir)
+    fact = stored_fact(spark, base_dir)
     model = models.train_approval_model(fact)
     return models.rejection_risk_by_customer(fact, model)
 
 
 def kmeans_customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return models.kmeans_customer_segments(fact_rows(spark, base_dir))
+    return models.kmeans_customer_segments(staged_rows(spark, base_dir))
 
 
 def daily_volume_forecast(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -179,6 +179,11 @@ class Lake:
         return self.spark.read.schema(df.schema).parquet(path)
 
 
+def stored_statistics(stats: DataFrame, name: str) -> DataFrame:
+    """Store a table of statistics per group, so that Spark knows its size before it joins it to all rows."""
+    return Lake(stats.sparkSession).write_scratch(stats, name)
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Return ``spark.checkpoint.dir``; set it to ``fallback`` only when unset."""
     current = spark.conf.get("spark.checkpoint.dir", None)
