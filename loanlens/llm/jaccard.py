@@ -50,23 +50,28 @@ def frequent_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndar
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size = np.empty(COUNTED, dtype=np.uint64), 0
 
         def report() -> pa.RecordBatch:
-            values, counts = np.unique(np.concatenate(held), return_counts=True)
-            often = counts >= REPORTED
-            columns = [pa.array(values[often].view(np.int64)), pa.array(counts[often].astype(np.int64))]
+            values = held[:size]
+            values.sort()  # in place, as a task has little memory
+            early = values[: 1 - REPORTED]
+            often = np.unique(early[early == values[REPORTED - 1 :]])
+            counts = np.searchsorted(values, often, side="right") - np.searchsorted(values, often)
+            columns = [pa.array(often.view(np.int64)), pa.array(counts.astype(np.int64))]
             return pa.RecordBatch.from_arrays(columns, names=["shingle", "docs"])
 
         for batch in batches:
             for _, data, bounds in text_blocks(batch.column("text")):
                 for shingles in shingle_sets(data, bounds, words):
-                    held.append(shingles)
-                    size += len(shingles)
-                if size > COUNTED:
-                    yield report()
-                    held, size = [], 0
-        if held:
+                    while len(shingles):
+                        part, shingles = shingles[: COUNTED - size], shingles[COUNTED - size :]
+                        held[size : size + len(part)] = part
+                        size += len(part)
+                        if size == COUNTED:
+                            yield report()
+                            size = 0
+        if size:
             yield report()
 
     least = max(FREQUENT, texts.count() // FREQUENT_SHARE)
@@ -87,8 +92,8 @@ def _summaries(texts: DataFrame, words: int, percent: int) -> DataFrame:
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, level = known.value
         for batch in batches:
-            sizes, keys, prefixes, bitmaps = [], [], [], []
-            for _, data, bounds in text_blocks(batch.column("text")):
+            for row, data, bounds in text_blocks(batch.column("text")):
+                sizes, keys, prefixes, bitmaps = [], [], [], []
                 for shingles in shingle_sets(data, bounds, words):
                     n = len(shingles)
                     sizes.append(n)
@@ -102,19 +107,19 @@ def _summaries(texts: DataFrame, words: int, percent: int) -> DataFrame:
                     length = n - (percent * n + 99) // 100 + 1 if n else 0
                     ordered = np.sort(np.partition(ordered, length - 1)[:length]) if n else ordered
                     prefixes.append(ordered)
-            ends = np.concatenate(([0], np.cumsum([len(p) for p in prefixes])))
-            flat = np.concatenate(prefixes) if prefixes else np.zeros(0, np.uint64)
-            table = np.concatenate(bitmaps) if bitmaps else np.zeros(0, np.int64)
-            columns = [
-                batch.column("doc_id"),
-                pa.array(sizes, pa.int64()),
-                pa.array(keys, pa.int64()),
-                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat.view(np.int64))),
-                pa.ListArray.from_arrays(
-                    pa.array(np.arange(len(sizes) + 1) * BITMAP, pa.int32()), pa.array(table)
-                ),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+                ends = np.concatenate(([0], np.cumsum([len(p) for p in prefixes])))
+                flat = np.concatenate(prefixes)
+                table = np.concatenate(bitmaps)
+                columns = [
+                    batch.column("doc_id").slice(row, len(sizes)),
+                    pa.array(sizes, pa.int64()),
+                    pa.array(keys, pa.int64()),
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat.view(np.int64))),
+                    pa.ListArray.from_arrays(
+                        pa.array(np.arange(len(sizes) + 1) * BITMAP, pa.int32()), pa.array(table)
+                    ),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return texts.mapInArrow(
         summarize, f"doc_id {id_type}, n long, set_key long, prefix array<long>, bitmap array<long>"

@@ -146,7 +146,7 @@ class PieceModel:
 
 @lru_cache(1)
 def piece_encoders(path: str, dropout: float, seed: int, variants: int) -> tuple[PieceModel, list[UnitEncoder]]:
-    """The model and an encoder for each variant; a Python worker keeps them, and their caches, from task to task."""
+    """The model and an encoder for each variant; a Python worker keeps them from task to task."""
     model = PieceModel(path)
     seeds = [seed * variants + k for k in range(variants)]
     return model, [
@@ -168,35 +168,39 @@ def encode_pieces(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, encoders = piece_encoders(model_path, dropout, seed, variants)
-        for batch in batches:
-            for row, texts in string_blocks(batch.column("text")):
-                keys = batch.column("doc_id").slice(row, len(texts))
-                variant = np.array([crc32(f"{seed}:{key}".encode()) % variants for key in keys.to_pylist()])
-                counts, parts, order = np.zeros(len(texts), dtype=np.int64), [], []
-                for k, encoder in enumerate(encoders):
-                    own = np.flatnonzero(variant == k)
-                    if len(own):
-                        part, counts[own] = encoder.encode([texts[i] for i in own.tolist()])
-                        parts.append(part)
-                        order.append(own)
-                order = np.concatenate(order)
-                starts = np.zeros(len(texts), dtype=np.int64)
-                starts[order] = np.cumsum(counts[order]) - counts[order]
-                ids = np.concatenate(parts)[gather(starts, counts)]
-                bounds = np.concatenate(([0], np.cumsum(counts)))
-                sizes = np.concatenate(([0], np.cumsum(model.piece_lengths[ids])))[bounds]
-                decoded = model.decode(ids)
-                restored = [
-                    decoded[sizes[i] : sizes[i + 1]] == text.encode("utf-8", "surrogatepass")
-                    for i, text in enumerate(texts)
-                ]
-                columns = [
-                    keys,
-                    pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.astype(np.int32))),
-                    pa.array(counts, pa.int64()),
-                    pa.array(restored, pa.bool_()),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, names=names)
+        try:
+            for batch in batches:
+                for row, texts in string_blocks(batch.column("text")):
+                    keys = batch.column("doc_id").slice(row, len(texts))
+                    variant = np.array([crc32(f"{seed}:{key}".encode()) % variants for key in keys.to_pylist()])
+                    counts, parts, order = np.zeros(len(texts), dtype=np.int64), [], []
+                    for k, encoder in enumerate(encoders):
+                        own = np.flatnonzero(variant == k)
+                        if len(own):
+                            part, counts[own] = encoder.encode([texts[i] for i in own.tolist()])
+                            parts.append(part)
+                            order.append(own)
+                    order = np.concatenate(order)
+                    starts = np.zeros(len(texts), dtype=np.int64)
+                    starts[order] = np.cumsum(counts[order]) - counts[order]
+                    ids = np.concatenate(parts)[gather(starts, counts)]
+                    bounds = np.concatenate(([0], np.cumsum(counts)))
+                    sizes = np.concatenate(([0], np.cumsum(model.piece_lengths[ids])))[bounds]
+                    decoded = model.decode(ids)
+                    restored = [
+                        decoded[sizes[i] : sizes[i + 1]] == text.encode("utf-8", "surrogatepass")
+                        for i, text in enumerate(texts)
+                    ]
+                    columns = [
+                        keys,
+                        pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.astype(np.int32))),
+                        pa.array(counts, pa.int64()),
+                        pa.array(restored, pa.bool_()),
+                    ]
+                    yield pa.RecordBatch.from_arrays(columns, names=names)
+        finally:  # the worker's next task may need the memory for something else
+            for encoder in encoders:
+                encoder.forget()
 
     return docs.select("doc_id", docs["text"].cast("string").alias("text")).mapInArrow(
         encode, f"doc_id {id_type}, ids array<int>, n_pieces long, restored boolean"
