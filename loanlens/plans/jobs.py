@@ -12,7 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.operators import customers, distribution, extracts, feed, kpis, models, quality, reports, sampling, stress
+from loanlens.operators import (
+    customers,
+    distribution,
+    extracts,
+    feed,
+    kpis,
+    models,
+    quality,
+    reports,
+    restatement,
+    sampling,
+    stress,
+)
 from loanlens.operators.features import credit_risk_fact as build_fact
 from loanlens.operators.history import customer_credit_profile as build_profile
 from loanlens.operators.staging import stage_applications as build_staging
@@ -357,6 +369,13 @@ def feed_orphan_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed.orphan_changes(read_credit_app_raw(spark, base_dir), read_app_status_feed(spark, base_dir))
 
 
+def monthly_report_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month and KPI: the value when the month closed and the value by now."""
+    return restatement.monthly_restatement(
+        read_credit_app_raw(spark, base_dir), read_app_status_feed(spark, base_dir)
+    )
+
+
 def load_raw_from_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate extract lines; store valid rows as the raw table and the rest as quarantine."""
     lake = Lake(spark)

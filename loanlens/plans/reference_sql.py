@@ -548,3 +548,52 @@ g AS (
 e AS (SELECT *, lead(entered_at) OVER (PARTITION BY id_app ORDER BY stay_no) AS left_at FROM g)
 SELECT *, (epoch_us(left_at) - epoch_us(entered_at)) / 3.6e9 AS hours FROM e
 """
+
+
+def _merged_sql(raw: str, feed: str, key: str) -> str:
+    """The raw columns of the current applications, for each value of ``key``."""
+    columns = ["cod_cli", "amt_req", "val_income", "pct_debt_ratio", "cod_store", "txt_prod_cat", "dt_created", "status_op"]
+    ties = ", ".join(f"{c} DESC NULLS LAST" for c in columns)
+    chosen = ", ".join(f"CASE WHEN lf.op IS NOT NULL THEN lf.{c} ELSE lr.{c} END AS {c}" for c in columns)
+    return f"""
+SELECT coalesce(lf.{key}, lr.{key}) AS {key}, coalesce(lf.id_app, lr.id_app) AS id_app, {chosen}
+FROM (SELECT DISTINCT ON ({key}, id_app) * FROM ({raw}) r WHERE id_app IS NOT NULL
+      ORDER BY {key}, id_app, ingested_at DESC NULLS LAST, {ties}) lr
+FULL OUTER JOIN (SELECT DISTINCT ON ({key}, id_app) * FROM ({feed}) f
+      ORDER BY {key}, id_app, changed_at DESC, feed_seq DESC) lf ON lr.{key} = lf.{key} AND lr.id_app = lf.id_app
+WHERE lf.op IS NULL OR lf.op <> 'D'
+"""
+
+
+_MONTHS = f"""
+SELECT DISTINCT date_trunc('month', try_strptime(trim(dt_created, {_WS}), '%Y-%m-%d %H:%M:%S'))::DATE AS state
+FROM (SELECT dt_created FROM credit_app_raw UNION ALL SELECT dt_created FROM app_status_feed)
+"""
+
+
+def _state_sql(until: str) -> str:
+    """Merged applications in one state for each month, made only of what was known by then."""
+    return _merged_sql(
+        f"SELECT r.*, m.state FROM credit_app_raw r JOIN ({_MONTHS}) m ON {until.format('r.ingested_at')}",
+        f"SELECT f.*, m.state FROM app_status_feed f JOIN ({_MONTHS}) m ON {until.format('f.changed_at')}",
+        "state",
+    )
+
+
+def _month_kpis_sql(merged: str) -> str:
+    staged = STAGED_SQL.replace("SELECT", "SELECT state,", 1).replace("FROM credit_app_raw", f"FROM ({merged}) a")
+    return f"""SELECT state AS month, {kpi_select(False)} FROM ({staged}) s
+WHERE date_trunc('month', application_created_at)::DATE = state GROUP BY 1"""
+
+
+MONTHLY_RESTATEMENT_SQL = f"""
+WITH c AS ({_month_kpis_sql(_state_sql("{} < m.state + INTERVAL 1 MONTH"))}),
+n AS ({_month_kpis_sql(_state_sql("m.state IS NOT NULL"))}),
+b AS (SELECT month, c, n FROM c FULL OUTER JOIN n USING (month))
+SELECT month, 'total_apps' AS metric, coalesce(c.total_apps, 0)::DOUBLE AS at_close,
+  coalesce(n.total_apps, 0)::DOUBLE AS final_value FROM b
+UNION ALL SELECT month, 'approved_amt', coalesce(c.approved_amt, 0), coalesce(n.approved_amt, 0) FROM b
+UNION ALL SELECT month, 'rejected_amt', coalesce(c.rejected_amt, 0), coalesce(n.rejected_amt, 0) FROM b
+UNION ALL SELECT month, 'avg_income', c.avg_income, n.avg_income FROM b
+UNION ALL SELECT month, 'avg_dti', c.avg_dti, n.avg_dti FROM b
+"""

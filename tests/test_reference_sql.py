@@ -61,6 +61,7 @@ CASES = [
     ("reapply_after_rejection_rate", jobs.reapply_after_rejection_rate, ref.REAPPLY_AFTER_REJECTION_RATE_SQL),
     ("customer_status_history", jobs.customer_status_history, ref.CUSTOMER_STATUS_HISTORY_SQL),
     ("feed_orphan_changes", jobs.feed_orphan_changes, ref.FEED_ORPHAN_CHANGES_SQL),
+    ("monthly_report_restatement", jobs.monthly_report_restatement, ref.MONTHLY_RESTATEMENT_SQL),
     ("feed_decision_latency", jobs.feed_decision_latency, ref.FEED_DECISION_LATENCY_SQL),
 ]
 
