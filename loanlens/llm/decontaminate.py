@@ -2,7 +2,8 @@
 
 The q-gram lemma: one edit destroys at most q of a passage's q-grams, so a passage with few edits still shares many of
 them with its source, all near one diagonal (place in the document minus place in the benchmark). Shared q-grams are
-counted in overlapping bands of diagonals; what reaches the bound is verified by an alignment within a band.
+counted in overlapping bands of diagonals; what reaches the bound is verified by an alignment within a band. Where the
+whole has too many edits, the longest stretch in it that has few enough counts.
 
 Letter case (A-Z) and the kind and amount of white space make no difference.
 """
@@ -60,6 +61,43 @@ def banded_distance(a: np.ndarray, b: np.ndarray, most: int) -> int:
     return int(min(row[len(b) - len(a) + most], most + 1))
 
 
+def longest_stretch(a: np.ndarray, b: np.ndarray, need: int, width: int) -> tuple[int, int, int] | None:
+    """The part of ``b`` that holds the longest stretch of ``a`` within the allowed edits, as (start, end, edits).
+
+    The stretch has at least ``need`` bytes and starts and ends on equal ones; None if there is none. All starts are
+    aligned at once, on diagonals within ``width``, and given up when what is left of ``a`` cannot make up for their
+    edits; the time grows with the square of the length of ``a``.
+    """
+    shifts = np.arange(-width, width + 1)
+    edit = len(shifts)  # a cell is its edits times this, plus the diagonal that it started on
+    never = edit * (len(a) + len(b) + 2)
+    padded = np.concatenate((np.full(width, -1), b, np.full(len(a) + width, -1)))
+    starts = np.arange(len(a) - need + 1)
+    cells = np.tile(np.arange(edit), (len(starts), 1))
+    best = None
+    for size in range(1, len(a) + 1):
+        inside = starts + size <= len(a)
+        starts, cells = starts[inside], cells[inside]
+        if not len(starts):
+            break
+        ends = starts + size - 1
+        equal = padded[ends[:, None] + shifts + width] == a[ends][:, None]
+        matched = np.where(equal, cells, never)
+        if size >= need:
+            at = int(matched.argmin())
+            edits, origin = divmod(int(matched.flat[at]), edit)
+            if edits <= size * EDIT_PERCENT // 100:
+                row, shift = divmod(at, edit)
+                best = int(starts[row]) + origin - width, int(ends[row]) + shift - width + 1, edits
+        if size > 1:
+            matched = np.minimum(matched, cells + edit)
+            matched[:, :-1] = np.minimum(matched[:, :-1], cells[:, 1:] + edit)
+        cells = np.minimum.accumulate(matched - shifts * edit, axis=1) + shifts * edit  # insertions
+        alive = cells.min(axis=1) // edit <= (len(a) - starts) * EDIT_PERCENT // 100
+        starts, cells = starts[alive], cells[alive]
+    return best
+
+
 @dataclass
 class GramIndex:
     """The q-grams of a block of benchmark items, all items laid end to end."""
@@ -133,7 +171,12 @@ class GramIndex:
                 continue
             most = (j1 - j0) * EDIT_PERCENT // 100
             edits = banded_distance(self.data[j0:j1], text[i0:i1], most)
-            if edits <= most:
+            if edits > most:
+                part = longest_stretch(self.data[j0:j1], text[i0:i1], int(self.need[pair[1]]), 4 * self.slack)
+                if part is None:
+                    continue
+                i0, i1, edits = i0 + part[0], i0 + part[1], part[2]
+            if pair not in best or best[pair][3] - best[pair][2] < i1 - i0:
                 best[pair] = (*pair, i0, i1, edits)
         return [(d, q, int(at[a]), int(at[b - 1]) + 1, e) for d, q, a, b, e in best.values()]
 

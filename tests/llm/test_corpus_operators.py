@@ -231,6 +231,34 @@ def test_benchmark_passages_are_found_also_when_edited(spark, docs, empty):
     assert decontaminate.find_contamination(empty, benchmark).count() == 0
 
 
+def test_exact_passages_are_found_beside_heavy_edits(spark):
+    item = prose(78, 80).replace("\n", " ")[:199] + "z"
+    edited = item[:100] + "".join("#" if k % 5 == 0 else c for k, c in enumerate(item[100:]))  # 20 characters replaced
+    corpus = spark.createDataFrame([(1, f"é {edited} {prose(4, 20)}"), (2, edited[40:])], "doc_id long, text string")
+    benchmark = spark.createDataFrame([("q", item)], "item_id string, text string")
+    got = by_id(decontaminate.find_contamination(corpus, benchmark))
+    assert set(got) == {1} and got[1]["start"] == 2 and 102 <= got[1]["end"] < 140
+    assert 100 * got[1]["edits"] <= decontaminate.EDIT_PERCENT * (got[1]["end"] - got[1]["start"])
+
+
+def test_longest_stretch_equals_exhaustive_search():
+    draw = random.Random(5)
+    for _ in range(6):
+        a = [draw.choice(b"abcd") for _ in range(45)]
+        b = [draw.choice(b"abcd") if draw.random() < 0.08 else c for c in a if draw.random() > 0.03]
+        a, b = np.array(a, np.uint8), np.array(b, np.uint8)
+        sizes = [
+            j - i
+            for i in range(len(a)) for j in range(i + 20, len(a) + 1)
+            for k in range(max(i - 3, 0), min(i + 4, len(b))) for m in range(max(j - i + k - 3, k), min(j - i + k + 3, len(b)) + 1)
+            if a[i] == b[k] and a[j - 1] == b[m - 1]
+            and decontaminate.banded_distance(a[i:j], b[k:m], 3) <= (j - i) * decontaminate.EDIT_PERCENT // 100
+        ]
+        got = decontaminate.longest_stretch(a, b, 20, 8)
+        assert (got is None) == (not sizes)
+        assert got is None or abs(got[1] - got[0] - max(sizes)) <= got[2]
+
+
 def test_pipeline_stages_keep_columns(spark, docs, tmp_path):
     spark.createDataFrame([(1, prose(14, 40))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     kept = docs
