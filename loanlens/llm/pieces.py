@@ -2,8 +2,8 @@
 
 The pieces and scores of a byte-pair model are used as they are. While the agenda of a unit's candidate merges is
 worked off, best score first, each candidate is skipped when its keyed hash falls below the dropout rate. The same
-seed gives the same segmentation on any machine; another seed gives another one. All units of a block are worked on at
-once, one merge type of each unit at a time.
+seed gives the same segmentation on any machine; another seed gives another one. Every occurrence of a word draws
+anew. All units of a block are worked on at once, one merge type of each unit at a time.
 
 Texts are not normalized, and characters without a piece, the piece's own space mark among them, become byte pieces.
 So decoding gives back every text exactly.
@@ -13,8 +13,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache, partial
-from zlib import crc32
+from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +22,19 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from loanlens.llm.text import mix, string_blocks
-from loanlens.llm.units import MOST_UNITS, UnitEncoder, gather
+from loanlens.llm.units import gather
 
 SPACE = "▁"
 NEVER = np.int64(1) << 40
+#: Characters whose merges are worked off together, few enough for the processor's cache.
+CHARS_AT_ONCE = 1 << 17
+#: White space among all code points.
+WHITE = np.zeros(0x110000, dtype=bool)
+WHITE[[code for code in range(0x3001) if chr(code).isspace()]] = True
+
+
+def code_points(texts: list[str]) -> np.ndarray:
+    return np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
 
 
 class PieceModel:
@@ -70,15 +79,49 @@ class PieceModel:
 
     def encode_units(self, units: list[str], dropout: float = 0.0, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all units, one after the other, and how many each has."""
-        chars = np.frombuffer("".join(units).encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.int64)
         lengths = np.fromiter(map(len, units), dtype=np.int64, count=len(units))
-        owner = np.repeat(np.arange(len(units)), lengths)
-        place = gather(np.zeros(len(units), dtype=np.int64), lengths)
+        seeds = np.full(len(units), seed & (2**64 - 1), dtype=np.uint64)
+        return self._encode(code_points(units), lengths, dropout, seeds)
+
+    def encode_texts(self, texts: list[str], dropout: float, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of all texts, and how many each has. Every word draws by its text's seed and its position.
+
+        A text is cut before single spaces between two characters that are not white space; no piece spans such a place.
+        """
+        chars = code_points(texts)
+        bounds = np.concatenate(([0], np.cumsum(np.fromiter(map(len, texts), dtype=np.int64, count=len(texts)))))
+        first = np.zeros(len(chars) + 1, dtype=bool)
+        first[bounds] = True
+        space = WHITE[chars]
+        after = np.append(space[1:], False) & ~first[1:]
+        before = np.append(False, space[:-1]) & ~first[:-1]
+        starts = np.flatnonzero(first[:-1] | ((chars == 0x20) & ~before & ~after))
+        lengths = np.diff(np.append(starts, len(chars)))
+        heads = np.searchsorted(starts, bounds)
+        position = gather(np.zeros(len(texts), dtype=np.int64), np.diff(heads))
+        seeds = mix(np.repeat(seeds, np.diff(heads)) + position.astype(np.uint64))
+
+        parts, counts, unit = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)], 0
+        while unit < len(starts):
+            end = max(int(np.searchsorted(starts, starts[unit] + CHARS_AT_ONCE)), unit + 1)
+            begin, stop = int(starts[unit]), int(starts[end - 1] + lengths[end - 1])
+            ids, count = self._encode(chars[begin:stop], lengths[unit:end], dropout, seeds[unit:end])
+            parts.append(ids)
+            counts.append(count)
+            unit = end
+        return np.concatenate(parts), np.diff(np.cumsum(np.concatenate(counts))[heads])
+
+    def _encode(
+        self, chars: np.ndarray, lengths: np.ndarray, dropout: float, seeds: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        chars = chars.astype(np.int64)
+        owner = np.repeat(np.arange(len(lengths)), lengths)
+        place = gather(np.zeros(len(lengths), dtype=np.int64), lengths)
         limit = np.uint64(min(int(dropout * 2**64), 2**64 - 1))
         marks = mix(chars.astype(np.uint64) + (place.astype(np.uint64) << np.uint64(32)))
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(marks)))
         ends = np.cumsum(lengths)
-        unit_keys = mix(sums[ends] - sums[ends - lengths] + np.uint64(seed & (2**64 - 1)))
+        unit_keys = mix(sums[ends] - sums[ends - lengths] + seeds)
 
         ids = self.char_ids[chars]
         ids = np.where(ids < 0, -1 - chars, ids)  # a character without a piece merges with nothing
@@ -132,7 +175,7 @@ class PieceModel:
         owner, ids = owner[order], ids[order]
         if (ids < 0).any():
             owner, ids = self._with_bytes(owner, ids)
-        return ids.astype(np.uint32), np.bincount(owner, minlength=len(units))
+        return ids.astype(np.uint32), np.bincount(owner, minlength=len(lengths))
 
     def _with_bytes(self, owner: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         raw = {int(i): chr(-1 - int(i)).encode("utf-8", "surrogatepass") for i in np.unique(ids[ids < 0])}
@@ -145,62 +188,42 @@ class PieceModel:
 
 
 @lru_cache(1)
-def piece_encoders(path: str, dropout: float, seed: int, variants: int) -> tuple[PieceModel, list[UnitEncoder]]:
-    """The model and an encoder for each variant; a Python worker keeps them from task to task."""
-    model = PieceModel(path)
-    seeds = [seed * variants + k for k in range(variants)]
-    return model, [
-        UnitEncoder(partial(model.encode_units, dropout=dropout, seed=s), MOST_UNITS // variants) for s in seeds
-    ]
-
-
-def encode_pieces(
-    docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 0, variants: int = 2
-) -> DataFrame:
+def piece_model(path: str) -> PieceModel:
+    """The model; a Python worker keeps it from task to task."""
+    return PieceModel(path)
+
+
+def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 0) -> DataFrame:
     """Per document: doc_id, piece ids, n_pieces, and whether decoding them gave the text back.
 
-    The seed and the document's id choose one of ``variants`` segmentations of each unit, so a word is cut alike within
-    a document and in up to ``variants`` ways across documents. Null and empty texts have no pieces. Repeated rows
-    each get a row; other columns are not read.
+    The seed, the document's id and a word's position in it choose which merges are skipped, so each occurrence of a
+    word draws its own segmentation. Null and empty texts have no pieces. Repeated rows each get a row; other columns
+    are not read.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     names = ["doc_id", "ids", "n_pieces", "restored"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, encoders = piece_encoders(model_path, dropout, seed, variants)
-        try:
-            for batch in batches:
-                for row, texts in string_blocks(batch.column("text")):
-                    keys = batch.column("doc_id").slice(row, len(texts))
-                    variant = np.array([crc32(f"{seed}:{key}".encode()) % variants for key in keys.to_pylist()])
-                    counts, parts, order = np.zeros(len(texts), dtype=np.int64), [], []
-                    for k, encoder in enumerate(encoders):
-                        own = np.flatnonzero(variant == k)
-                        if len(own):
-                            part, counts[own] = encoder.encode([texts[i] for i in own.tolist()])
-                            parts.append(part)
-                            order.append(own)
-                    order = np.concatenate(order)
-                    starts = np.zeros(len(texts), dtype=np.int64)
-                    starts[order] = np.cumsum(counts[order]) - counts[order]
-                    ids = np.concatenate(parts)[gather(starts, counts)]
-                    bounds = np.concatenate(([0], np.cumsum(counts)))
-                    sizes = np.concatenate(([0], np.cumsum(model.piece_lengths[ids])))[bounds]
-                    decoded = model.decode(ids)
-                    restored = [
-                        decoded[sizes[i] : sizes[i + 1]] == text.encode("utf-8", "surrogatepass")
-                        for i, text in enumerate(texts)
-                    ]
-                    columns = [
-                        keys,
-                        pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.astype(np.int32))),
-                        pa.array(counts, pa.int64()),
-                        pa.array(restored, pa.bool_()),
-                    ]
-                    yield pa.RecordBatch.from_arrays(columns, names=names)
-        finally:  # the worker's next task may need the memory for something else
-            for encoder in encoders:
-                encoder.forget()
+        model = piece_model(model_path)
+        for batch in batches:
+            for row, texts in string_blocks(batch.column("text")):
+                keys = batch.column("doc_id").slice(row, len(texts))
+                seeds = [blake2b(f"{seed}:{key}".encode(), digest_size=8).digest() for key in keys.to_pylist()]
+                ids, counts = model.encode_texts(texts, dropout, np.frombuffer(b"".join(seeds), dtype=np.uint64))
+                bounds = np.concatenate(([0], np.cumsum(counts)))
+                sizes = np.concatenate(([0], np.cumsum(model.piece_lengths[ids])))[bounds]
+                decoded = model.decode(ids)
+                restored = [
+                    decoded[sizes[i] : sizes[i + 1]] == text.encode("utf-8", "surrogatepass")
+                    for i, text in enumerate(texts)
+                ]
+                columns = [
+                    keys,
+                    pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.astype(np.int32))),
+                    pa.array(counts, pa.int64()),
+                    pa.array(restored, pa.bool_()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return docs.select("doc_id", docs["text"].cast("string").alias("text")).mapInArrow(
         encode, f"doc_id {id_type}, ids array<int>, n_pieces long, restored boolean"

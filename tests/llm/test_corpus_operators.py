@@ -138,6 +138,21 @@ def test_pieces_equal_the_library_and_decode_exactly(docs, rows, empty):
     assert one != other and one == model.encode_units([prose(1, 99)], dropout=0.3, seed=1)[0].tolist()
 
 
+def test_each_occurrence_of_a_word_draws_its_own_merges(spark):
+    made = spark.createDataFrame([(k, " international" * 200) for k in range(3)], "doc_id long, text string")
+    path = "$TOKENIZER_DIR/piece_bpe_32k.model"
+    got, again = (by_id(pieces.encode_pieces(made, path, dropout=0.3)) for _ in range(2))
+    assert got == again and len({tuple(r["ids"]) for r in got.values()}) == 3 and all(r["restored"] for r in got.values())
+    model = pieces.PieceModel(path)
+    ways, word = set(), []
+    for i in got[0]["ids"]:
+        if model.decode(np.array([i])).startswith(b" "):
+            ways.add(tuple(word))
+            word = []
+        word.append(i)
+    assert len(ways) > 10
+
+
 def test_token_files_hold_what_the_library_encodes(docs, rows, empty):
     path = "$TOKENIZER_DIR/byte_bpe_50k.json"
     got = by_id(token_files.read_token_checksums(token_files.write_token_files(docs, path, end_id=2)))
