@@ -32,6 +32,19 @@ NUMBER = re.compile(
     r"|(?P<card>(?<!\d)\d(?:[ -]?\d){12,18}(?!\d))"
 )
 IBAN = re.compile(r"[A-Z]{2}\d\d(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+#: A card number beside other digits: groups of four or more digits, the last one of any length, and no row of years.
+CARD_GROUPS = re.compile(r"(?!19|20)\d{4,}(?:[ -]\d{4,})*(?:[ -]\d+)?")
+#: Characters of an IBAN by country.
+IBAN_SIZES = {
+    country: size
+    for size, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 EMAIL = re.compile(r"(?P<name>[\w.%+-]+)@(?:[\w-]+\.)+[^\W\d_]{2,}")
 
 
@@ -181,17 +194,58 @@ class Pseudonymizer:
         self.iban = lru_cache(1 << 12)(lambda text: iban(text, secret))
         self.mailbox = lru_cache(1 << 16)(lambda name: mailbox(name, secret))
 
+    def numbers(self, text: str, start: int, end: int) -> Iterator[tuple[int, int, str]]:
+        """Numbers to replace within a run of digits, as (start, end, pseudonym).
+
+        Digits beside a card number look like a part of it. So where the longest reading fails its check, the shorter
+        ones that start and end with a group of digits are tried.
+        """
+        tried = start  # up to here, the longest reading has failed
+        while match := NUMBER.search(text, start, end):
+            kind, value, begin = match.lastgroup, match[0], match.start()
+            new = None
+            if kind != "card" or begin >= tried or CARD_GROUPS.fullmatch(value):
+                new = self.number(kind, value)
+            start = match.end()
+            if new is None and kind == "card":
+                tried = max(tried, start)
+                gaps = [k for k, c in enumerate(value) if c in " -"]
+                for gap in reversed(gaps):
+                    part = value[:gap]
+                    if len(only_digits(part)) < 13:
+                        break
+                    if CARD_GROUPS.fullmatch(part) and (new := self.number(kind, part)) is not None:
+                        start = begin + gap
+                        break
+                if new is None and gaps:
+                    start = begin + gaps[0] + 1
+            if new is not None:
+                yield begin, start, new
+
+    def ibans(self, text: str) -> Iterator[tuple[int, int, str]]:
+        """IBANs to replace; what follows one in capitals or digits is told apart by the length that its country sets."""
+        start = 0
+        while match := IBAN.search(text, start):
+            value, begin = match[0], match.start()
+            start = begin + 1
+            if text[begin - 1 : begin].isalnum():
+                continue
+            new = self.iban(value)
+            if new is None:
+                ends = [k for k, c in enumerate(value, 1) if c != " "]
+                size = IBAN_SIZES.get(value[:2], len(ends))
+                if size < len(ends) and value[ends[size - 1]] == " ":
+                    new = self.iban(value[: ends[size - 1]])
+            if new is not None:
+                start = begin + len(new)
+                yield begin, start, new
+
     def apply(self, text: str) -> tuple[str, int]:
         """The text with pseudonyms, and how many values it replaced."""
         found: list[tuple[int, int, str]] = []
         for run in DIGIT_RUN.finditer(text):
-            for match in NUMBER.finditer(text, run.start(), run.end()):
-                new = self.number(match.lastgroup, match[0])
-                if new is not None:
-                    found.append((match.start(), match.end(), new))
-        for match in IBAN.finditer(text):
-            if not text[match.start() - 1 : match.start()].isalnum() and (new := self.iban(match[0])) is not None:
-                found.append((match.start(), match.end(), new))
+            found += self.numbers(text, run.start(), run.end())
+        found += self.ibans(text)
         if "@" in text:
             for match in EMAIL.finditer(text):
                 found.append((match.start(), match.end("name"), self.mailbox(match["name"])))

@@ -93,6 +93,18 @@ def test_pseudonyms_keep_format_checks_and_links(spark, docs, empty):
     assert pseudonyms.pseudonymize(empty, "key").count() == 0
 
 
+def test_pseudonyms_replace_numbers_beside_other_digits():
+    made, card, iban = pseudonyms.Pseudonymizer("key"), "4111 1111 1111 1111", "DE89 3704 0044 0532 0130 00"  # invented
+    new_card, new_iban = made.apply(card)[0], made.apply(iban)[0]
+    assert new_card != card and new_iban != iban
+    for around in ("{} 12/27", "{} 123", "12 {}", "99 2024 {} 123 7", "{} 2027-13-01", "{}"):
+        assert made.apply(around.format(card)) == (around.format(new_card), 1)
+    for around in ("{} EUR 500", "{} 4", "AB12 3456 {} BIC", "{}"):
+        assert made.apply(around.format(iban)) == (around.format(new_iban), 1)
+    for kept in ("4111 1111 1111 1112", "2019 2020 2021 2022 2023 2025", "DE88 3704 0044 0532 0130 00 EUR 500"):
+        assert made.apply(kept) == (kept, 0)
+
+
 def test_shards_are_even_whole_and_numbered(docs, rows, empty):
     got = shards.assign_shards(docs, shards=4).collect()
     assert sorted(r["doc_id"] for r in got) == [i for i, _ in rows]
