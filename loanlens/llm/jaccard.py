@@ -8,9 +8,11 @@ and then expanded to their members, which are verified on whole sets.
 Three things keep the pairs few without losing any link:
 
 * Shingles that are frequent in the whole corpus come last in the order, so common lines hardly enter prefixes.
-* Only connectivity is asked for. Each group is first compared with the least group that shares a shingle with it;
+* Components need only connectivity. Each group is first compared with the least group that shares a shingle with it;
   later pairs are made only between components that are still apart.
 * Pairs are dropped early by exact bounds on size, position and bitmaps of the sets.
+
+Where the number of links is asked for, all pairs within a component are then compared.
 """
 
 from __future__ import annotations
@@ -39,6 +41,8 @@ SKETCH = 8
 CELL = 8
 #: Bits of the filter that keeps a task from sending sets nobody asked for; a power of two.
 FILTER_BITS = 1 << 26
+#: Classes and shingles of a tile, and shingles looked at together, when links are counted.
+TILE_CLASSES, TILE_SHINGLES, COLUMNS = 512, 1 << 18, 4096
 
 
 def frequent_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -214,14 +218,8 @@ def _still_apart(postings: DataFrame, to_group: DataFrame, reached: DataFrame) -
     return stored(spread.join(shared.where("low != high").drop("low", "high"), "shingle"), "open-prefixes"), placed
 
 
-def similarity_components(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
-    """Per document: doc_id, n_shingles and component_id, the least doc_id reachable by links.
-
-    Shingles are runs of ``words`` lower-cased words; documents link from ``percent`` percent similarity on. Texts
-    without words, null ones included, have no shingles and are linked with nothing. Rows that repeat a doc_id must
-    repeat its text too. Rows without an id get the component of their text. Other columns are not read.
-    """
-    texts = docs.select("doc_id", docs["text"].cast("string").alias("text"))
+def _linked_classes(texts: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Summaries of all documents, the classes of equal sets, and (node, component) of the classes with a link."""
     members = stored(_summaries(texts, words, percent), "shingle-summaries")
     least = members.where("n > 0").groupBy("n", "set_key").agg(F.min("doc_id").alias("doc_id"))
     shapes = members.select("doc_id", F.xxhash64("prefix").alias("prefix_key"), "bitmap").dropDuplicates(["doc_id"])
@@ -265,11 +263,102 @@ def similarity_components(docs: DataFrame, words: int = 4, percent: int = 85) ->
     a, b = (placed.toDF(side, "group", f"of_{side}", f"n_{side}", f"sketch_{side}") for side in "ab")
     mates = a.join(b, "group").where((F.col("of_a") < F.col("of_b")) & _alike(percent))
     more = verified_links(rest.select("a", "b").union(mates.select("a", "b")), classes, texts, words, percent)
-    reached = stored(connected_components(links.union(more)), "components")
+    return members, classes, stored(connected_components(links.union(more)), "components")
+
+
+def linked_documents(placed: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Per class: doc_id and n_linked, the number of documents in the classes that it links with.
+
+    ``placed`` has doc_id, n, component and docs, the number of documents, of every class with a link. A link never
+    leaves its component, so all pairs within one are compared on whole sets, each once. Large components are dealt into
+    tiles that meet two by two, small ones share a tile.
+    """
+    parts = placed.groupBy("component").agg(F.sum("n").alias("shingles"), F.count(F.lit(1)).alias("classes"))
+    tiles = F.ceil(F.greatest(F.col("shingles") / TILE_SHINGLES, F.col("classes") / TILE_CLASSES))
+    parts = parts.withColumn("tiles", tiles)
+    homes = parts.agg(F.ceil(F.greatest(F.sum("shingles") / TILE_SHINGLES, F.sum("classes") / TILE_CLASSES))).first()[0]
+    home = F.when(F.col("tiles") == 1, F.pmod(F.xxhash64("component"), F.lit(homes or 1))).otherwise(F.xxhash64("component"))
+    dealt = placed.join(parts, "component").select(
+        "doc_id", "docs", home.alias("home"), "tiles", F.pmod(F.xxhash64("doc_id"), "tiles").alias("tile")
+    )
+    sets = _sets(texts, placed.select("doc_id"), words).join(dealt, "doc_id")
+    sets = sets.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
+    meeting = [F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high")]
+
+    def count(table: pa.Table) -> pa.Table:
+        codes = table.column("doc_id").combine_chunks().dictionary_encode().indices.to_numpy()
+        table = table.take(pa.array(np.unique(codes, return_index=True)[1]))  # repeated rows count once
+        shingles = table.column("shingles").combine_chunks()
+        n = shingles.value_lengths().to_numpy().astype(np.int64)
+        columns = np.unique(shingles.flatten().to_numpy(), return_inverse=True)[1]
+        order = np.argsort(columns, kind="stable")
+        columns, owner = columns[order], np.repeat(np.arange(len(n)), n)[order]
+        again = np.bincount(columns)[columns] > 1  # what one set alone has is in no pair
+        columns, owner = np.unique(columns[again], return_inverse=True)[1], owner[again]
+        common = np.zeros((len(n), len(n)), dtype=np.float32)
+        for start in range(0, int(columns.max(initial=-1)) + 1, COLUMNS):
+            part = slice(*np.searchsorted(columns, (start, start + COLUMNS)))
+            held = np.zeros((len(n), COLUMNS), dtype=np.float32)
+            held[owner[part], columns[part] - start] = 1
+            common += held @ held.T
+        linked = (100 + percent) * common.astype(np.int64) >= percent * (n[:, None] + n)
+        np.fill_diagonal(linked, False)
+        tile = table.column("tile").to_numpy()
+        if (tile != tile[0]).any():  # pairs within a tile are counted where it meets itself
+            linked &= tile[:, None] != tile
+        elif table.column("low")[0] != table.column("high")[0]:
+            linked[:] = False
+        return pa.table([table.column("doc_id"), pa.array(linked @ table.column("docs").to_numpy())], ["doc_id", "n_linked"])
+
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    met = sets.select("doc_id", "docs", "shingles", "home", "tile", *meeting).groupBy("home", "low", "high")
+    counts = met.applyInArrow(count, f"doc_id {id_type}, n_linked long")
+    return counts.groupBy("doc_id").agg(F.sum("n_linked").alias("n_linked"))
+
 
+def similarity_components(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
+    """Per document: doc_id, n_shingles and component_id, the least doc_id reachable by links.
+
+    Shingles are runs of ``words`` lower-cased words; documents link from ``percent`` percent similarity on. Texts
+    without words, null ones included, have no shingles and are linked with nothing. Rows that repeat a doc_id must
+    repeat its text too. Rows without an id get the component of their text. Other columns are not read.
+    """
+    texts = docs.select("doc_id", docs["text"].cast("string").alias("text"))
+    members, classes, reached = _linked_classes(texts, words, percent)
     named = classes.join(reached, classes["doc_id"] == reached["node"], "left").select(
         "n", "set_key", F.coalesce("component", "doc_id").alias("component_id")
     )
     return members.select("doc_id", "n", "set_key").join(named, ["n", "set_key"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
+
+
+def similarity_join(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
+    """:func:`similarity_components` with n_links: how many other documents each document links with directly.
+
+    Equal texts link too. Rows that repeat a doc_id count as one document, rows without an id as none.
+    """
+    texts = docs.select("doc_id", docs["text"].cast("string").alias("text"))
+    members, classes, reached = _linked_classes(texts, words, percent)
+    known = members.where("n > 0 and doc_id is not null").select("n", "set_key", "doc_id").distinct()
+    copies = known.groupBy("n", "set_key").agg(F.count(F.lit(1)).alias("docs"))
+    sized = stored(
+        classes.select("doc_id", "n", "set_key")
+        .join(copies, ["n", "set_key"])
+        .join(reached.toDF("doc_id", "component"), "doc_id", "left"),
+        "class-sizes",
+    )
+    linked = linked_documents(sized.where("component is not null"), texts, words, percent)
+    named = sized.join(linked, "doc_id", "left").select(
+        "n",
+        "set_key",
+        F.coalesce("component", "doc_id").alias("component_id"),
+        (F.col("docs") + F.coalesce("n_linked", F.lit(0))).alias("near"),
+    )
+    itself = (F.col("doc_id").isNotNull() & (F.col("n") > 0)).cast("long")
+    return members.select("doc_id", "n", "set_key").join(named, ["n", "set_key"], "left").select(
+        "doc_id",
+        F.col("n").alias("n_shingles"),
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce(F.col("near") - itself, F.lit(0)).alias("n_links"),
+    )

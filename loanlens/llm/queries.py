@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanlens.llm.chat import rotate_perspectives
 from loanlens.llm.decontaminate import find_contamination
-from loanlens.llm.jaccard import similarity_components
+from loanlens.llm.jaccard import similarity_join
 from loanlens.llm.pieces import encode_pieces
 from loanlens.llm.pseudonyms import pseudonymize
 from loanlens.llm.quality import passes, quality_ledger
@@ -82,8 +82,8 @@ def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The group of near copies that each document belongs to."""
-    return similarity_components(read_table(spark, base_dir, "documents"))
+    """The group of near copies that each document belongs to, and how many documents it is similar to itself."""
+    return similarity_join(read_table(spark, base_dir, "documents"))
 
 
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:

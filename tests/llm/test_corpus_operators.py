@@ -240,6 +240,20 @@ def test_similar_documents_equal_brute_force(docs, rows, empty):
     assert jaccard.similarity_components(empty).count() == 0
 
 
+@pytest.mark.parametrize("tile", [512, 2])
+def test_links_are_counted_between_all_similar_documents(spark, docs, empty, monkeypatch, tile):
+    monkeypatch.setattr(jaccard, "TILE_CLASSES", tile)
+    words = [f"w{k}" for k in range(120)]
+    texts = [" ".join([*words[k : k + 100]]) for k in range(0, 20, 2)] + [" ".join(words[:100]), "alone here", None]
+    sets = [{tuple((t or "").split()[k : k + 4]) for k in range(max(len((t or "").split()) - 3, 1))} for t in texts]
+    made = spark.createDataFrame([*enumerate(texts), (0, texts[0])], "doc_id long, text string")
+    got = by_id(jaccard.similarity_join(made))
+    for i, a in enumerate(sets[:-1]):
+        assert got[i]["n_links"] == sum(100 * len(a & b) >= 85 * len(a | b) for b in sets[:-1]) - 1
+    assert got[len(texts) - 1]["n_links"] == 0 and len({r["component_id"] for r in got.values()}) == 3
+    assert jaccard.similarity_join(empty).count() == 0
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.range(1, 40).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b")).union(spark.sql("select 90L, 80L"))
     got = {r["node"]: r["component"] for r in components.connected_components(edges).collect()}
