@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from loanlens.llm.chat import rotate_perspectives
 from loanlens.llm.decontaminate import find_contamination
+from loanlens.llm.factors import remove_repeated_passages
+from loanlens.llm.filter_audit import audit_filters
 from loanlens.llm.jaccard import similarity_join
+from loanlens.llm.phrases import mine_collocations
 from loanlens.llm.pieces import encode_pieces
 from loanlens.llm.pseudonyms import pseudonymize
 from loanlens.llm.quality import passes, quality_ledger
@@ -94,3 +97,18 @@ def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_substrings(spark: SparkSession, base_dir: str) -> DataFrame:
     """What remains of each document without the 100-byte strings that occur earlier in the corpus."""
     return remove_repeated_substrings(read_table(spark, base_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five document filters remove in each of their orders, per source, and each filter's share over all orders."""
+    return audit_filters(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What remains of each document without the 35-word passages that stand more than once in the corpus."""
+    return remove_repeated_passages(read_table(spark, base_dir, "documents")).drop("spans")
+
+
+def collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return mine_collocations(read_table(spark, base_dir, "documents"))
