@@ -7,7 +7,6 @@ from loanlens.functions.time import (
     hour_bucket,
     hours_between,
     is_valid_created_at,
-    parse_created_at,
     seconds_between,
     try_parse_created_at,
     whole_days_between,
@@ -22,7 +21,6 @@ __all__ = [
     "is_valid_created_at",
     "nan_to_null",
     "normalize_text",
-    "parse_created_at",
     "round_half_away",
     "seconds_between",
     "status_label",

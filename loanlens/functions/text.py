@@ -12,6 +12,9 @@ WHITESPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+#: The same as a SQL literal.
+WHITESPACE_SQL = "'" + "".join(f"\\u{ord(character):04x}" for character in WHITESPACE) + "'"
+
 
 def strip_whitespace(col: Column) -> Column:
     """Remove leading and trailing Unicode whitespace; NULL stays NULL."""

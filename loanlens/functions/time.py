@@ -17,22 +17,8 @@ CREATED_AT_PATTERN = "yyyy-M-d H:m:s"
 _EPOCH = "1970-01-01 00:00:00"
 
 
-def parse_created_at(col: Column) -> Column:
-    """Parse submission text into TIMESTAMP_NTZ; NULL stays NULL.
-
-    Text that is not a real calendar time fails the job rather than
-    silently turning into NULL, whatever the session's ANSI setting.
-    """
-    text = strip_whitespace(col)
-    parsed = F.to_timestamp_ntz(text, F.lit(CREATED_AT_PATTERN))
-    return F.when(
-        text.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit("unparseable submission time: "), text)),
-    ).otherwise(parsed)
-
-
 def try_parse_created_at(col: Column) -> Column:
-    """Like :func:`parse_created_at` but NULL for text that does not parse."""
+    """Submission text as TIMESTAMP_NTZ; NULL for text that is not a real calendar time."""
     text = strip_whitespace(col)
     valid = is_valid_created_at(col)
     return F.when(valid, F.to_timestamp_ntz(text, F.lit(CREATED_AT_PATTERN)))

@@ -8,6 +8,8 @@ which makes the order total: rows that still tie are identical.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +51,9 @@ def amount_to_income_ratio(amount: Column, income: Column) -> Column:
     return F.when(inc > 0, round_half_away(nan_to_null(amount) / inc, 4)).otherwise(F.lit(0.0))
 
 
-def customer_credit_profile(staged: DataFrame, with_position: bool = False) -> DataFrame:
+def customer_credit_profile(
+    staged: DataFrame, with_position: bool = False, previous: Mapping[str, Column] | None = None
+) -> DataFrame:
     """Staging rows plus five history columns, one row per staged row.
 
     historical_application_count: rows with a non-NULL id up to and including this one.
@@ -61,8 +65,10 @@ def customer_credit_profile(staged: DataFrame, with_position: bool = False) -> D
 
     With ``with_position`` a trailing ``history_position`` (1-based place of
     the row in its history) is added; it tells apart exact repeats, which
-    otherwise tie on every order column.
+    otherwise tie on every order column.  ``previous`` adds columns with the
+    value of an expression on the row just before (NULL if none).
     """
+    previous = dict(previous or {})
     ts = F.col("application_created_at")
     scanned = ordered_scan(
         staged,
@@ -74,7 +80,7 @@ def customer_credit_profile(staged: DataFrame, with_position: bool = False) -> D
             "__amount_before": nan_to_null(F.col("requested_credit_amount")).try_cast("decimal(28,6)"),
             **({"__rows_before": F.lit(1).cast("long")} if with_position else {}),
         },
-        lags={"__prev_status": F.col("application_status"), "__prev_ts": ts},
+        lags={"__prev_status": F.col("application_status"), "__prev_ts": ts, **previous},
     )
     prev_ts = F.col("__prev_ts")
     return scanned.select(
@@ -95,6 +101,7 @@ def customer_credit_profile(staged: DataFrame, with_position: bool = False) -> D
             F.col("requested_credit_amount"), F.col("declared_monthly_income")
         ).alias("income_to_gift_ratio"),
         *[F.col(c) for c in staged.columns if c not in PROFILE_COLUMNS],
+        *previous,
         *(
             [(F.coalesce(F.col("__rows_before"), F.lit(0).cast("long")) + 1).alias("history_position")]
             if with_position

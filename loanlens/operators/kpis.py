@@ -107,3 +107,42 @@ def approval_rate(status: Column) -> Column:
     approved = F.count_if(status == "approved")
     decided = F.count_if(status.isin("approved", "rejected"))
     return F.when(decided > 0, approved / decided)
+
+
+CUBE = {"by_day": "application_date", "by_region": "region", "by_category": "product_category"}
+#: The finest level of the cube keeps what all others follow from: sums, counts and a sketch of the customers.
+_CUBE_SUMS = ("total_apps", "approved_amt", "rejected_amt", "income_sum", "income_count", "dti_sum", "dti_count")
+
+
+def cube_cells(staged: DataFrame, branches: DataFrame) -> DataFrame:
+    """Sums, counts and a customer sketch per day, region and product category."""
+    income, dti = nan_to_null(F.col("declared_monthly_income")), nan_to_null(F.col("monthly_debt_ratio"))
+    total, approved, rejected, *_ = kpi_aggregates(percent_dti=False)
+    sums = [F.sum(income).alias("income_sum"), F.count(income).alias("income_count")]
+    sums += [F.sum(dti).alias("dti_sum"), F.count(dti).alias("dti_count")]
+    regions = branches.select(F.col("cod_store").alias("store_id"), "region")
+    return (
+        staged.join(regions, "store_id", "left")
+        .groupBy(F.to_date("application_created_at").alias("application_date"), "region", "product_category")
+        .agg(total, approved, rejected, *sums, F.hll_sketch_agg("customer_id", 12).alias("customer_sketch"))
+    )
+
+
+def kpi_cube(cells: DataFrame) -> DataFrame:
+    """The KPIs and distinct customers at every level of :data:`CUBE`, all from the finest one.
+
+    A flag per level column tells whether a row is about one value of it; otherwise the column is NULL.
+    """
+    levels = [(F.grouping(column) == 0).alias(flag) for flag, column in CUBE.items()]
+    sums = [F.sum(name).alias(name) for name in _CUBE_SUMS]
+    customers = F.hll_sketch_estimate(F.hll_union_agg("customer_sketch")).alias("customers")
+    return cells.cube(*CUBE.values()).agg(*levels, *sums, customers).select(
+        *CUBE,
+        *CUBE.values(),
+        "total_apps",
+        "approved_amt",
+        "rejected_amt",
+        (F.col("income_sum") / F.nullif("income_count", F.lit(0))).alias("avg_income"),
+        (F.col("dti_sum") / F.nullif("dti_count", F.lit(0))).alias("avg_dti"),
+        "customers",
+    )

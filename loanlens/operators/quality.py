@@ -189,8 +189,8 @@ def orphan_store_codes(raw: DataFrame, branches: DataFrame) -> DataFrame:
     return per_code.join(known, on="cod_store", how="left_anti")
 
 
-def violation_rows_without_uniqueness(staged: DataFrame) -> DataFrame:
-    """One row per (staged row, failed row check); ``staged`` carries ``ingested_at``."""
+def failed_row_checks() -> Column:
+    """Names of the row checks that a staged row fails, as an array; NaN amounts pass."""
     amount = F.col(AMOUNT)
     checks = [
         ("not_null_credit_application_id", F.col(ID).isNull()),
@@ -199,8 +199,12 @@ def violation_rows_without_uniqueness(staged: DataFrame) -> DataFrame:
         ("accepted_values_application_status", ~F.col(STATUS).isin(ACCEPTED_STATUSES)),
         ("positive_requested_credit_amount", F.coalesce(amount <= 0, F.lit(False))),
     ]
-    failed = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda c: c.isNotNull())
-    return staged.select(F.explode(failed).alias("check"), ID, "customer_id", "ingested_at")
+    return F.array_compact(F.array(*[F.when(failed, F.lit(name)) for name, failed in checks]))
+
+
+def violation_rows_without_uniqueness(staged: DataFrame) -> DataFrame:
+    """One row per (staged row, failed row check); ``staged`` carries ``ingested_at``."""
+    return staged.select(F.explode(failed_row_checks()).alias("check"), ID, "customer_id", "ingested_at")
 
 
 def violation_rows(staged: DataFrame) -> DataFrame:
@@ -215,3 +219,20 @@ def violation_rows(staged: DataFrame) -> DataFrame:
         F.lit("unique_credit_application_id").alias("check"), ID, "customer_id", "ingested_at"
     )
     return rows.unionByName(dups)
+
+
+def status_repairs(staged: DataFrame, most_edits: int = 2) -> DataFrame:
+    """For each status outside the accepted ones, the accepted status that it most likely misspells.
+
+    That is the one at the least edit distance, if it is at most ``most_edits`` away and no other is as near.  Only
+    distinct statuses are compared.
+    """
+    options = [F.struct(F.levenshtein(STATUS, F.lit(v)).alias("distance"), F.lit(v).alias("to")) for v in ACCEPTED_STATUSES]
+    nearest = F.array_sort(F.array(*options))
+    clear = (nearest[0]["distance"] <= most_edits) & (nearest[0]["distance"] < nearest[1]["distance"])
+    return check_accepted_values(staged).select(
+        STATUS,
+        "n_records",
+        F.when(clear, nearest[0]["to"]).alias("suggestion"),
+        F.when(clear, nearest[0]["distance"]).alias("distance"),
+    )

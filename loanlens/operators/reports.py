@@ -169,3 +169,51 @@ def store_income_outliers(staged: DataFrame, z_limit: float = 3.0) -> DataFrame:
         "declared_monthly_income",
         (dev / F.col("__std")).alias("z"),
     )
+
+
+#: A change point is more than chance above this strength; steady branches exceed it about once in a hundred.
+CHANCE = 1.63
+
+
+def store_approval_shifts(staged: DataFrame) -> DataFrame:
+    """Per branch, the day from which its approval rate differs most from before, and whether that is more than chance.
+
+    The largest distance between the running share of approvals and the running share of decisions marks the change.
+    Decisions are counted per branch and day first, so what is ordered is one row a day.
+    """
+    decided = staged.where(F.col("application_status").isin("approved", "rejected") & F.col("store_id").isNotNull())
+    days = (
+        decided.groupBy("store_id", F.to_date("application_created_at").alias("day"))
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("application_status") == "approved").alias("a"))
+        .where(F.col("day").isNotNull())
+    )
+    whole = Window.partitionBy("store_id")
+    running = whole.orderBy("day")
+    exact = {name: F.col(name).cast("decimal(19,0)") for name in ("decisions", "approved", "m", "am")}
+    distance = F.abs(exact["decisions"] * exact["am"] - exact["approved"] * exact["m"])
+    change = (
+        days.select(
+            "store_id",
+            "day",
+            F.sum("n").over(whole).alias("decisions"),
+            F.sum("a").over(whole).alias("approved"),
+            F.sum("n").over(running).alias("m"),
+            F.sum("a").over(running).alias("am"),
+            F.lead("day").over(running).alias("shift_date"),
+        )
+        .where(F.col("shift_date").isNotNull() & (F.col("approved") > 0) & (F.col("approved") < F.col("decisions")))
+        .withColumn("distance", distance)
+        .groupBy("store_id", "decisions", "approved")
+        .agg(F.max_by(F.struct("m", "am", "shift_date", "distance"), F.struct("distance", -F.datediff("day", F.lit("1970-01-01")))).alias("at"))
+    )
+    n, a = F.col("decisions").cast("double"), F.col("approved").cast("double")
+    strength = F.col("at.distance").cast("double") / F.sqrt(n * a * (n - a))
+    return change.select(
+        "store_id",
+        "decisions",
+        "at.shift_date",
+        (F.col("at.am") / F.col("at.m")).alias("rate_before"),
+        ((F.col("approved") - F.col("at.am")) / (F.col("decisions") - F.col("at.m"))).alias("rate_after"),
+        strength.alias("strength"),
+        (strength > CHANCE).alias("shifted"),
+    )

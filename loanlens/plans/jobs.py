@@ -20,10 +20,12 @@ from loanlens.operators import (
     kpis,
     models,
     quality,
+    repeats,
     reports,
     restatement,
     sampling,
     stress,
+    training,
 )
 from loanlens.operators.features import credit_risk_fact as build_fact
 from loanlens.operators.history import customer_credit_profile as build_profile
@@ -31,6 +33,7 @@ from loanlens.operators.staging import stage_applications as build_staging
 from loanlens.plans import layers
 from loanlens.schema import FACT_COLUMNS, FACT_SCHEMA, PROFILE_COLUMNS, RAW_SCHEMA
 from loanlens.sources.inputs import (
+    landed_path,
     landed_version,
     read_app_status_feed,
     read_credit_app_raw,
@@ -57,20 +60,24 @@ def fact_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stage_applications(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the staging view of every landed record (not stored)."""
-    return layers.publish_staging(Lake(spark), read_credit_app_raw(spark, base_dir))
+    return layers.publish_staging(Lake(spark), landed_path(base_dir))
 
 
 def customer_credit_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild the intermediate profile table and return it."""
     lake = Lake(spark)
-    staged = layers.publish_staging(lake, read_credit_app_raw(spark, base_dir))
+    staged = layers.publish_staging(lake, landed_path(base_dir))
     return layers.publish_profile(lake, staged)
 
 
 def credit_risk_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild staging, profile and the date-partitioned fact; return the fact."""
-    raw = read_credit_app_raw(spark, base_dir)
-    return layers.build_layers(spark, raw, source=landed_version(spark, base_dir))
+    return layers.build_layers(Lake(spark), landed_path(base_dir), fact_version(spark, base_dir))
+
+
+def fact_version(spark: SparkSession, base_dir: str) -> str:
+    """Names the fact that the landed records and the formulas give as they are now."""
+    return f"{landed_version(spark, base_dir)} {layers.FACT_VERSION}"
 
 
 def fact_for_day(spark: SparkSession, base_dir: str, day: str = "2026-03-15") -> DataFrame:
@@ -84,7 +91,7 @@ def fact_for_day(spark: SparkSession, base_dir: str, day: str = "2026-03-15") ->
 
 def stored_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored fact of the landed records as they are now, built first if there is none."""
-    stored = Lake(spark).builds(*layers.FACT_TABLE, source=landed_version(spark, base_dir))
+    stored = Lake(spark).builds(*layers.FACT_TABLE, source=fact_version(spark, base_dir))
     if not stored:
         return credit_risk_fact(spark, base_dir)
     return spark.read.schema(FACT_SCHEMA).parquet(stored[-1]).select(*FACT_COLUMNS)
@@ -354,7 +361,7 @@ def stress_exposure_by_store(spark: SparkSession, base_dir: str, seed: int = DEF
 def merge_status_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current application state after the feed, stored as the lake's application table."""
     merged = feed.merge_status_feed(read_credit_app_raw(spark, base_dir), read_app_status_feed(spark, base_dir))
-    return Lake(spark).write(merged, "raw", "credit_applications_current")
+    return Lake(spark).publish(merged, "raw", "credit_applications_current")
 
 
 def feed_decision_latency(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -435,3 +442,34 @@ def daily_volume_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every (record, failed check) pair with id, customer and landing time."""
     return quality.violation_rows(staged_rows(spark, base_dir, keep=["ingested_at"]))
+
+
+# ---------------------------------------------------------------- portfolio changes and repeats
+
+
+def kpi_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """KPIs at every level of day, region and category; the finest level is stored and gives all others."""
+    cells = kpis.cube_cells(staged_rows(spark, base_dir), read_store_branch(spark, base_dir))
+    return kpis.kpi_cube(Lake(spark).publish(cells, "reports", "kpi_cube_cells"))
+
+
+def store_approval_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.store_approval_shifts(staged_rows(spark, base_dir))
+
+
+def status_repairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.status_repairs(staged_rows(spark, base_dir))
+
+
+def double_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return repeats.double_submissions(staged_rows(spark, base_dir))
+
+
+def time_to_next_application(spark: SparkSession, base_dir: str) -> DataFrame:
+    return repeats.time_to_next_application(staged_rows(spark, base_dir))
+
+
+def approval_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled rows for the approval model, stored where models are trained from."""
+    rows = training.approval_training_set(read_credit_app_raw(spark, base_dir), read_app_status_feed(spark, base_dir))
+    return Lake(spark).publish(rows, "models", "approval_training_set")

@@ -1,4 +1,9 @@
-"""The layered build: staging view, profile table, partitioned fact table."""
+"""The layered build: staging view, profile table, partitioned fact table, each under its name in the catalog.
+
+A build starts from a source that has a name: a catalog table, or a path of
+Parquet files.  Rows that are only a DataFrame are loaded as the raw table
+first (:func:`replace_raw`).
+"""
 
 from __future__ import annotations
 
@@ -6,25 +11,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.operators.features import credit_risk_fact as build_fact
 from loanlens.operators.history import customer_credit_profile as build_profile
-from loanlens.operators.staging import stage_applications as build_staging
+from loanlens.operators.staging import staging_query
 from loanlens.schema import FACT_COLUMNS, FACT_SCHEMA
+from loanlens.sources.inputs import is_path, scan_applications
 from loanlens.sources.lake import Lake
 
-STAGING_VIEW = "stg_credit_applications"
+RAW_TABLE = ("raw", "credit_app_raw")
+STAGING_VIEW = ("staging", "stg_credit_applications")
 PROFILE_TABLE = ("intermediate", "int_customer_credit_profile")
 FACT_TABLE = ("analytics", "fct_credit_risk_analytics")
 FACT_PARTITION = ("application_date",)
 FACT_SORT = ("store_id", "application_status")
+#: Raise it with every change of a formula, so that facts stored before are built anew.
+FACT_VERSION = 1
+
+
+def replace_raw(lake: Lake, raw: DataFrame) -> str:
+    """Load rows as the raw table, in place of all earlier ones; returns its name."""
+    lake.publish(raw, *RAW_TABLE)
+    return lake.catalog_name(*RAW_TABLE)
 
 
-def publish_staging(lake: Lake, raw: DataFrame) -> DataFrame:
-    """Publish the staging view over ``raw`` (not stored) and return it."""
-    return lake.publish_view(build_staging(raw), STAGING_VIEW)
+def publish_staging(lake: Lake, source: str) -> DataFrame:
+    """Publish the staging view over a table or path; nothing is stored.
+
+    A source that lacks one of the nine landed columns is refused with their names.
+    """
+    scan_applications(lake.spark, source)
+    return lake.publish_view(*STAGING_VIEW, staging_query(f"parquet.`{source}`" if is_path(source) else source))
 
 
 def publish_profile(lake: Lake, staged: DataFrame) -> DataFrame:
     """Rebuild the intermediate profile table and return its stored rows."""
-    return lake.write(build_profile(staged), *PROFILE_TABLE)
+    return lake.publish(build_profile(staged), *PROFILE_TABLE)
 
 
 def publish_fact(
@@ -32,7 +51,7 @@ def publish_fact(
 ) -> DataFrame:
     """Rebuild the fact: one partition per application_date, sorted by store and status."""
     fact = build_fact(profile)
-    return lake.write(fact, *table, partition_by=FACT_PARTITION, sort_by=FACT_SORT, source=source)
+    return lake.publish(fact, *table, partition_by=FACT_PARTITION, sort_by=FACT_SORT, source=source)
 
 
 def read_fact(lake: Lake, table: tuple[str, str] = FACT_TABLE) -> DataFrame:
@@ -40,14 +59,11 @@ def read_fact(lake: Lake, table: tuple[str, str] = FACT_TABLE) -> DataFrame:
     return lake.read(*table, schema=FACT_SCHEMA, columns=FACT_COLUMNS)
 
 
-def build_layers(
-    spark: SparkSession, raw: DataFrame, lake: Lake | None = None, source: str | None = None
-) -> DataFrame:
+def build_layers(lake: Lake, source: str, version: str | None = None) -> DataFrame:
     """Staging, profile and fact in order; each layer reads the one before it back.
 
-    ``source`` names what ``raw`` is, so that the fact can be found by it.
+    ``version`` says what the source holds now, so that the fact can be found by it.
     """
-    lake = lake or Lake(spark)
-    staged = publish_staging(lake, raw)
+    staged = publish_staging(lake, source)
     profile = publish_profile(lake, staged)
-    return publish_fact(lake, profile, source=source)
+    return publish_fact(lake, profile, source=version)

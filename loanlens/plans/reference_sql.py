@@ -597,3 +597,119 @@ UNION ALL SELECT month, 'rejected_amt', coalesce(c.rejected_amt, 0), coalesce(n.
 UNION ALL SELECT month, 'avg_income', c.avg_income, n.avg_income FROM b
 UNION ALL SELECT month, 'avg_dti', c.avg_dti, n.avg_dti FROM b
 """
+
+
+KPI_CUBE_SQL = f"""
+SELECT grouping(application_date) = 0 AS by_day, grouping(region) = 0 AS by_region,
+  grouping(product_category) = 0 AS by_category, application_date, region, product_category, {kpi_select(False)},
+  CAST(count(DISTINCT customer_id) AS BIGINT) AS customers
+FROM (SELECT f.*, b.region FROM ({FACT_SQL}) f LEFT JOIN store_branch b ON f.store_id = b.cod_store) r
+GROUP BY CUBE (application_date, region, product_category)
+"""
+
+STATUS_REPAIRS_SQL = f"""
+WITH bad AS ({CHECK_ACCEPTED_STATUS_SQL}),
+near AS (
+  SELECT *, CAST(levenshtein(application_status, v) AS INTEGER) AS d
+  FROM bad, (SELECT unnest(['approved', 'rejected', 'pending', 'under_review', 'unknown']) AS v) a
+),
+best AS (
+  SELECT application_status, n_records, min(d) AS d, arg_min(v, d) AS v,
+    count(*) FILTER (WHERE d = least) AS ties
+  FROM (SELECT *, min(d) OVER (PARTITION BY application_status) AS least FROM near) n GROUP BY 1, 2
+)
+SELECT application_status, n_records, CASE WHEN d <= 2 AND ties = 1 THEN v END AS suggestion,
+  CASE WHEN d <= 2 AND ties = 1 THEN d END AS distance
+FROM best
+"""
+
+DOUBLE_SUBMISSIONS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT credit_application_id AS id, customer_id AS c, application_created_at AS t,
+    requested_credit_amount AS x
+  FROM ({STAGED_SQL}) s
+  WHERE id IS NOT NULL AND c IS NOT NULL AND t IS NOT NULL AND x > 0 AND NOT isnan(x)
+)
+SELECT b.id AS credit_application_id, b.c AS customer_id, b.t AS application_created_at,
+  b.x AS requested_credit_amount, max(row(a.t, a.id))[2] AS earlier_application_id,
+  CAST(epoch(b.t) - epoch(max(a.t)) AS BIGINT) AS gap_seconds
+FROM r a JOIN r b ON a.c = b.c AND a.id <> b.id AND (a.t < b.t OR (a.t = b.t AND a.id < b.id))
+  AND b.t - a.t <= INTERVAL 10 MINUTE AND abs(a.x - b.x) <= 0.01::DOUBLE * greatest(a.x, b.x)
+GROUP BY b.id, b.c, b.t, b.x
+"""
+
+STORE_APPROVAL_SHIFTS_SQL = f"""
+WITH d AS (
+  SELECT store_id AS s, application_date AS day, CAST(count(*) AS HUGEINT) AS n,
+    CAST(count(*) FILTER (WHERE application_status = 'approved') AS HUGEINT) AS a
+  FROM ({FACT_SQL}) f
+  WHERE application_status IN ('approved', 'rejected') AND store_id IS NOT NULL AND application_date IS NOT NULL
+  GROUP BY 1, 2
+),
+r AS (
+  SELECT s, day, sum(n) OVER (PARTITION BY s) AS n, sum(a) OVER (PARTITION BY s) AS a,
+    sum(n) OVER (PARTITION BY s ORDER BY day) AS m, sum(a) OVER (PARTITION BY s ORDER BY day) AS am,
+    lead(day) OVER (PARTITION BY s ORDER BY day) AS next_day
+  FROM d
+),
+top AS (
+  SELECT DISTINCT ON (s) *, abs(n * am - a * m) AS dist FROM r WHERE next_day IS NOT NULL AND a > 0 AND a < n
+  ORDER BY s, abs(n * am - a * m) DESC, day
+)
+SELECT s AS store_id, CAST(n AS BIGINT) AS decisions, next_day AS shift_date,
+  am::DOUBLE / m::DOUBLE AS rate_before, (a - am)::DOUBLE / (n - m)::DOUBLE AS rate_after,
+  dist::DOUBLE / sqrt(n::DOUBLE * a::DOUBLE * (n - a)::DOUBLE) AS strength,
+  dist::DOUBLE / sqrt(n::DOUBLE * a::DOUBLE * (n - a)::DOUBLE) > 1.63 AS shifted
+FROM top
+"""
+
+TIME_TO_NEXT_APPLICATION_SQL = f"""
+WITH s AS (
+  SELECT DISTINCT customer_id AS c, product_category AS p, application_created_at AS t FROM ({STAGED_SQL}) s
+  WHERE c IS NOT NULL AND t IS NOT NULL
+),
+m AS (SELECT c, t, lead(t) OVER (PARTITION BY c ORDER BY t) AS next_t FROM (SELECT DISTINCT c, t FROM s) u),
+w AS (
+  SELECT p, next_t IS NOT NULL AS ended,
+    CAST(floor((epoch(coalesce(next_t, (SELECT max(t) FROM s))) - epoch(t)) / 86400) AS BIGINT) AS days
+  FROM s JOIN m USING (c, t)
+),
+g AS (SELECT p, days, count(*) AS n, count(*) FILTER (WHERE ended) AS applied FROM w GROUP BY 1, 2),
+r AS (SELECT *, sum(n) OVER (PARTITION BY p ORDER BY days DESC) AS at_risk FROM g)
+SELECT p AS product_category, days, CAST(at_risk AS BIGINT) AS at_risk, CAST(applied AS BIGINT) AS applied,
+  (SELECT product(1 - q.applied / q.at_risk) FROM r q WHERE q.p IS NOT DISTINCT FROM r.p AND q.days <= r.days)
+    AS still_waiting
+FROM r WHERE applied > 0
+"""
+
+APPROVAL_TRAINING_SET_SQL = f"""
+WITH merged AS ({MERGE_STATUS_FEED_SQL}),
+staged AS ({STAGED_SQL.replace('FROM credit_app_raw', 'FROM merged')}),
+before AS (
+  SELECT credit_application_id AS id, application_created_at AS t, lag(credit_application_id) OVER h AS p
+  FROM staged WINDOW h AS {_HISTORY_WINDOW}
+),
+by_feed AS (
+  SELECT DISTINCT ON (b.id) b.id, coalesce(lower(trim(f.status_op, {_WS})), 'unknown') AS status
+  FROM before b JOIN app_status_feed f ON f.id_app = b.p AND f.op IN ('I', 'U') AND f.changed_at <= b.t
+  ORDER BY b.id, f.changed_at DESC, f.feed_seq DESC
+),
+by_landing AS (
+  SELECT DISTINCT ON (b.id) b.id, coalesce(lower(trim(r.status_op, {_WS})), 'unknown') AS status
+  FROM before b JOIN credit_app_raw r ON r.id_app = b.p AND r.ingested_at <= b.t
+  ORDER BY b.id, r.ingested_at DESC, r.cod_cli DESC NULLS LAST, r.amt_req DESC NULLS LAST,
+    r.val_income DESC NULLS LAST, r.pct_debt_ratio DESC NULLS LAST, r.cod_store DESC NULLS LAST,
+    r.txt_prod_cat DESC NULLS LAST, r.dt_created DESC NULLS LAST, r.status_op DESC NULLS LAST
+)
+SELECT f.credit_application_id, f.customer_id, f.store_id, f.application_created_at, f.product_category,
+  f.requested_credit_amount, f.declared_monthly_income, f.monthly_debt_ratio, f.historical_application_count,
+  f.total_past_requested_amount,
+  CASE WHEN b.p IS NULL THEN 'first_time' ELSE coalesce(bf.status, bl.status, 'unknown') END
+    AS previous_application_status,
+  f.days_since_last_application, f.income_to_gift_ratio, f.is_high_debt_risk, f.credit_expansion_ratio,
+  CAST(f.application_status = 'approved' AS INTEGER) AS label
+FROM ({fact_sql(profile_sql("SELECT * FROM staged"))}) f
+JOIN before b ON b.id = f.credit_application_id
+LEFT JOIN by_feed bf ON bf.id = b.id LEFT JOIN by_landing bl ON bl.id = b.id
+WHERE f.application_status IN ('approved', 'rejected')
+"""

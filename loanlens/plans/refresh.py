@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from loanlens.operators.features import credit_risk_fact as build_fact
 from loanlens.operators.feed import merge_status_feed
@@ -12,80 +11,94 @@ from loanlens.operators.history import customer_credit_profile as build_profile
 from loanlens.operators.quality import quality_summary
 from loanlens.operators.staging import stage_applications as build_staging
 from loanlens.plans import layers
-from loanlens.schema import FACT_COLUMNS, FACT_SCHEMA, RAW_COLUMNS
-from loanlens.sources.inputs import read_app_status_feed, read_credit_app_raw
+from loanlens.schema import FACT_COLUMNS, RAW_COLUMNS
+from loanlens.sources.inputs import landed_path, read_app_status_feed, read_credit_app_raw
 from loanlens.sources.lake import Lake
 
 SUMMARY_TABLE = ("quality", "check_summary")
 
 
 class DataQualityError(RuntimeError):
-    """Raised after a refresh when any data check fails; the layers stay published."""
+    """Raised when a data check fails; ``summary`` has a row for each check."""
 
-    def __init__(self, failed: list):
-        self.failed = failed
-        names = ", ".join(f"{r['check']}={r['failures']}" for r in failed)
-        super().__init__(f"data checks failed: {names}")
+    def __init__(self, summary: DataFrame):
+        self.summary = summary
+        self.failed = [r.asDict() for r in summary.where(~F.col("passed")).collect()]
+        super().__init__("data checks failed: " + ", ".join(f"{r['check']}={r['failures']}" for r in self.failed))
 
 
-def refresh_layers(spark: SparkSession, raw: DataFrame, lake: Lake | None = None, fail: bool = True) -> DataFrame:
-    """Rebuild staging, profile and fact from ``raw``, then run and record the checks.
+def require_passed(summary: DataFrame) -> DataFrame:
+    """The summary of data checks if all passed; :class:`DataQualityError` otherwise."""
+    if summary.where(~F.col("passed")).isEmpty():
+        return summary
+    raise DataQualityError(summary)
+
+
+def refresh_layers(lake: Lake, source: str) -> DataFrame:
+    """Rebuild staging, profile and fact from a table or path, then run and record the checks.
 
     The checks read the published staging view after the tables are
     written; their summary is stored in the quality layer.  When any check
-    fails and ``fail`` is set, :class:`DataQualityError` is raised after
-    everything is published and recorded.  Every table is replaced as a
-    whole, so rerunning after a stop leaves the same tables as one clean run.
+    fails, :class:`DataQualityError` is raised after everything is published
+    and recorded.  Every table is replaced as a whole, so rerunning after a
+    stop leaves the same tables as one clean run.
     """
-    lake = lake or Lake(spark)
-    staged = layers.publish_staging(lake, raw)
-    profile = layers.publish_profile(lake, staged)
-    layers.publish_fact(lake, profile)
-    summary = lake.write(quality_summary(staged).coalesce(1), *SUMMARY_TABLE)
-    failed = [r.asDict() for r in summary.where(~F.col("passed")).collect()]
-    if failed and fail:
-        raise DataQualityError(failed)
-    return summary
+    layers.build_layers(lake, source)
+    summary = quality_summary(lake.spark.table(lake.catalog_name(*layers.STAGING_VIEW)))
+    return require_passed(lake.publish(summary.coalesce(1), *SUMMARY_TABLE))
+
+
+def refresh_layers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Full refresh from the landed table; the recorded checks, whether they passed or not."""
+    try:
+        return refresh_layers(Lake(spark), landed_path(base_dir))
+    except DataQualityError as error:
+        return error.summary
 
 
 # ---------------------------------------------------------------- incremental fact
 
 INCREMENTAL_FACT = ("analytics", "fct_credit_risk_incremental")
 INCREMENTAL_PARTITION = ("application_date", "customer_bucket")
-CUSTOMER_BUCKETS = 4
+#: A day of the fact is divided by customer into parts of about so many rows.
+ROWS_A_PART = 4_000_000
 
 
-def customer_bucket(customer: Column, buckets: int = CUSTOMER_BUCKETS) -> Column:
-    """Stable bucket of a customer id (NULL included) for partitioning the fact."""
-    return F.pmod(F.xxhash64(customer), F.lit(buckets)).cast("int")
+def customer_bucket(customer: Column, buckets: int) -> Column:
+    """Stable part of a day that a customer id (NULL included) belongs to, such as ``0of4``."""
+    return F.concat(F.pmod(F.xxhash64(customer), F.lit(buckets)).cast("string"), F.lit(f"of{buckets}"))
 
 
-def _with_bucket(fact: DataFrame, buckets: int) -> DataFrame:
-    return fact.withColumn("customer_bucket", customer_bucket(F.col("customer_id"), buckets))
+def bucket_count(staged: DataFrame) -> int:
+    """How many parts the largest day needs."""
+    days = staged.groupBy(F.to_date("application_created_at")).count()
+    return 1 + (days.agg(F.max("count")).first()[0] or 0) // ROWS_A_PART
 
 
-def build_incremental_fact(lake: Lake, raw: DataFrame, buckets: int = CUSTOMER_BUCKETS) -> DataFrame:
-    """Full build of a fact partitioned by application day and customer bucket."""
-    fact = _with_bucket(build_fact(build_profile(build_staging(raw))), buckets)
-    return lake.write(
-        fact, *INCREMENTAL_FACT, partition_by=INCREMENTAL_PARTITION, sort_by=layers.FACT_SORT
-    )
+def build_incremental_fact(lake: Lake, raw: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Full build of a fact partitioned by application day and, where days are large, customer."""
+    staged = build_staging(raw)
+    bucket = customer_bucket(F.col("customer_id"), buckets or bucket_count(staged))
+    fact = build_fact(build_profile(staged)).withColumn("customer_bucket", bucket)
+    built = lake.replace_parts(fact, *INCREMENTAL_FACT, INCREMENTAL_PARTITION, layers.FACT_SORT, keep=False)
+    return built.select(*FACT_COLUMNS)
 
 
-def refresh_fact_incrementally(
-    lake: Lake, all_raw: DataFrame, new_raw: DataFrame, buckets: int = CUSTOMER_BUCKETS
-) -> DataFrame:
+def refresh_fact_incrementally(lake: Lake, all_raw: DataFrame, new_raw: DataFrame) -> DataFrame:
     """Bring the stored fact up to date with ``new_raw`` without a full rebuild.
 
     ``all_raw`` is every landed record, new ones included.  A new record
     can change the history of every later application of its customer, so
     those histories are recomputed.  Rows before a customer's earliest new
-    record cannot change; only the (day, customer bucket) partitions that
-    hold rows from there on are rewritten, with the other rows in them
-    carried over.  A rerun after a stop first completes what was begun and
-    then arrives at the same rows.
+    record cannot change; only the parts that hold rows from there on are
+    rewritten, with the other rows in them carried over.  The new parts take
+    effect at once, so after a stop the refresh is simply run again.
     """
-    lake.finish_replacement(*INCREMENTAL_FACT, INCREMENTAL_PARTITION, layers.FACT_SORT)
+    stored = read_incremental_fact(lake)
+    label = stored.select("customer_bucket").first()
+    if label is None:
+        return build_incremental_fact(lake, all_raw)
+    bucket = customer_bucket(F.col("customer_id"), int(label[0].split("of")[1]))
     created = F.col("application_created_at")
     since = (
         build_staging(new_raw)
@@ -96,29 +109,17 @@ def refresh_fact_incrementally(
     affected = F.col("__undated") | F.coalesce(created >= F.col("__since"), F.lit(False))  # undated rows come first
     histories = build_staging(all_raw).join(since, same_customer).drop("__customer")
     recomputed = build_fact(build_profile(histories)).where(affected).drop("__since", "__undated")
-    recomputed = lake.write_scratch(_with_bucket(recomputed, buckets), "recomputed_fact_rows")
-    parts = recomputed.select(*INCREMENTAL_PARTITION).distinct().toDF("__day", "__bucket")
+    parts = histories.where(affected).select(F.to_date(created).alias("__day"), bucket.alias("__bucket")).distinct()
     same_part = F.col("application_date").eqNullSafe(F.col("__day")) & (F.col("customer_bucket") == F.col("__bucket"))
-    carried = (
-        lake.read(*INCREMENTAL_FACT, schema=_incremental_schema())
-        .join(parts, same_part, "left_semi")
-        .join(since, same_customer & affected, "left_anti")
-    )
-    lake.replace_partitions(
-        carried.select(*recomputed.columns).unionByName(recomputed),
-        *INCREMENTAL_FACT,
-        partition_by=INCREMENTAL_PARTITION,
-        sort_by=layers.FACT_SORT,
-    )
-    return read_incremental_fact(lake)
-
-
-def _incremental_schema() -> StructType:
-    return StructType(FACT_SCHEMA.fields + [StructField("customer_bucket", IntegerType())])
+    carried = stored.join(parts, same_part, "left_semi").join(since, same_customer & affected, "left_anti")
+    rows = recomputed.withColumn("customer_bucket", bucket)
+    rows = rows.unionByName(carried.select(*rows.columns))
+    return lake.replace_parts(rows, *INCREMENTAL_FACT, INCREMENTAL_PARTITION, layers.FACT_SORT).select(*FACT_COLUMNS)
 
 
 def read_incremental_fact(lake: Lake) -> DataFrame:
-    return lake.read(*INCREMENTAL_FACT, schema=_incremental_schema(), columns=FACT_COLUMNS)
+    """The stored fact with the part that each row lies in."""
+    return lake.spark.table(lake.catalog_name(*INCREMENTAL_FACT))
 
 
 def incremental_fact_refresh(
@@ -142,11 +143,6 @@ def fact_from_merged_applications(spark: SparkSession, base_dir: str) -> DataFra
     """The risk fact over the current application state after the change feed."""
     lake = Lake(spark)
     merged = merge_status_feed(read_credit_app_raw(spark, base_dir), read_app_status_feed(spark, base_dir))
-    current = lake.write(merged, "raw", "credit_applications_current").select(*RAW_COLUMNS)
+    current = lake.publish(merged, "raw", "credit_applications_current").select(*RAW_COLUMNS)
     layers.publish_fact(lake, build_profile(build_staging(current)), MERGED_FACT)
     return layers.read_fact(lake, MERGED_FACT)
-
-
-def refresh_layers_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Full refresh from the landed table; fails when any data check fails."""
-    return refresh_layers(spark, read_credit_app_raw(spark, base_dir))

@@ -14,16 +14,23 @@ def _path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def is_path(source: str) -> bool:
+    """Whether a source is a path of Parquet files rather than a catalog name."""
+    return "/" in source or source.endswith(".parquet")
+
+
+def landed_path(base_dir: str, name: str = "credit_app_raw") -> str:
+    """Where a landed table lies in its folder."""
+    return _path(base_dir, name)
+
+
 def scan_applications(spark: SparkSession, source: str) -> DataFrame:
     """Read a raw application table by catalog name or by path.
 
     The nine landed columns are required by name; their order in the
     source does not matter and extra columns are kept for the caller.
     """
-    if "/" in source or source.endswith(".parquet"):
-        df = spark.read.parquet(source)
-    else:
-        df = spark.table(source)
+    df = spark.read.parquet(source) if is_path(source) else spark.table(source)
     missing = [c for c in RAW_COLUMNS if c not in df.columns]
     if missing:
         raise ValueError(f"application source {source!r} lacks columns {missing}")

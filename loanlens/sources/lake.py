@@ -1,4 +1,4 @@
-"""Layered table storage: staging views, intermediate and analytics tables.
+"""Layered table storage: staging views, intermediate and analytics tables, by folder and by name.
 
 Tables live under one root folder, one sub-folder per layer (``raw``,
 ``intermediate``, ``analytics``, ``quality`` ...).  The root is the session
@@ -10,6 +10,10 @@ and readers take the latest finished build.  So readers see the old table or
 the new one, two builds at once do not disturb each other, rows returned
 earlier stay readable, and a job stopped midway leaves the table as it was.
 Old builds are kept; whoever runs the lake removes them when nobody reads them.
+
+Tables can also be published in Spark's catalog as ``layer.name``, where every
+session of the catalog finds them.  Publishing points the name at a finished
+build in one step.  With a Hive metastore the names outlive the application.
 """
 
 from __future__ import annotations
@@ -24,7 +28,8 @@ from pyspark.sql.types import StructType
 
 LAKE_DIR_SETTING = "spark.loanlens.lake.dir"
 _BUILD = "build-"
-_CHANGES = "_changes"
+#: Partitions that one statement adds to a table.
+_PARTITIONS_AT_ONCE = 1000
 
 
 def _label(source: str) -> str:
@@ -69,7 +74,7 @@ class Lake:
         done = self.builds(layer, name)
         return done[-1] if done else self.path(layer, name)
 
-    def write(
+    def build(
         self,
         df: DataFrame,
         layer: str,
@@ -77,8 +82,8 @@ class Lake:
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
         source: str | None = None,
-    ) -> DataFrame:
-        """Replace a table with ``df`` and return the stored rows.
+    ) -> str:
+        """Store ``df`` as a new build of a table and return its folder.
 
         With ``partition_by`` each task writes few folders, a large partition
         is split over several tasks, and rows are sorted within each file so
@@ -91,52 +96,113 @@ class Lake:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
-        return self.spark.read.schema(df.schema).parquet(target).select(*df.columns)
+        return target
+
+    def read_build(self, folder: str, schema: StructType) -> DataFrame:
+        """The rows of one build, with the columns in their order."""
+        return self.spark.read.schema(schema).parquet(folder).select(*schema.names)
 
-    def replace_partitions(
+    def write(
         self,
         df: DataFrame,
         layer: str,
         name: str,
-        partition_by: Sequence[str],
+        partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        source: str | None = None,
+    ) -> DataFrame:
+        """Replace a table with ``df`` (see :meth:`build`) and return the stored rows."""
+        return self.read_build(self.build(df, layer, name, partition_by, sort_by, source), df.schema)
+
+    def catalog_name(self, layer: str, name: str) -> str:
+        """``layer.name``, with the layer's namespace created if the catalog lacks it."""
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}'")
+        return f"`{layer}`.`{name}`"
+
+    def publish_view(self, layer: str, name: str, query: str) -> DataFrame:
+        """Give a query a name that every session of the catalog can read; nothing is stored."""
+        view = self.catalog_name(layer, name)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+        return self.spark.table(view)
+
+    def point_table(
+        self, layer: str, name: str, folder: str, schema: StructType, partition_by: Sequence[str] = ()
+    ) -> str:
+        """Let the catalog's table ``layer.name`` read a folder of Parquet files from now on; returns the name.
+
+        A table that exists with the same columns only gets its location changed, so readers find the old rows or the
+        new ones.  Partitions are found by their folders.
+        """
+        table = self.catalog_name(layer, name)
+        if self.spark.catalog.tableExists(table):
+            columns = [(f.name, f.dataType) for f in self.spark.table(table).schema]
+            if dict(columns) == {f.name: f.dataType for f in schema}:
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+                return table
+            self.spark.sql(f"DROP TABLE {table}")
+        self._create_table(table, folder, schema, partition_by, listed=False)
+        return table
+
+    def _create_table(
+        self, table: str, folder: str, schema: StructType, partition_by: Sequence[str], listed: bool
     ) -> None:
-        """Replace only the partitions present in ``df``; others stay as they were.
+        """A catalog table over a folder, with partitions listed in the catalog or found by their folders."""
+        setting = "spark.sql.hive.manageFilesourcePartitions"
+        before = self.spark.conf.get(setting)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        self.spark.conf.set(setting, str(listed).lower())
+        try:
+            self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {parts} LOCATION '{folder}'")
+        finally:
+            self.spark.conf.set(setting, before)
+
+    def publish(
+        self,
+        df: DataFrame,
+        layer: str,
+        name: str,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        source: str | None = None,
+    ) -> DataFrame:
+        """:meth:`write`, and point the catalog's ``layer.name`` at the new build."""
+        folder = self.build(df, layer, name, partition_by, sort_by, source)
+        self.point_table(layer, name, folder, df.schema, partition_by)
+        return self.read_build(folder, df.schema)
+
+    def replace_parts(
+        self,
+        df: DataFrame,
+        layer: str,
+        name: str,
+        partition_by: Sequence[str],
+        sort_by: Sequence[str] = (),
+        keep: bool = True,
+    ) -> DataFrame:
+        """Put the partitions present in ``df`` in place of those of a named table; all others stay as they are,
+        or go if ``keep`` is false.
 
-        Swapping partitions is not one step, so a job may stop with some of
-        them removed.  The new rows are therefore stored whole beside the
-        partitions first, and :meth:`finish_replacement` repeats the swap from
-        there.  Call it before reading a table in order to change it.
+        The new partitions are written once, to a folder of their own.  A new table in the catalog then lists them
+        together with the folders of the partitions that stay, and the view ``layer.name`` is moved to that table.  Until
+        then readers see the old rows, also when the job stops midway; running it again is harmless.
         """
-        self.finish_replacement(layer, name, partition_by, sort_by)
-        change = f"{self.current(layer, name)}/{_CHANGES}/{time.time_ns():020d}-{uuid.uuid4().hex}"
-        df.write.parquet(change)
-        self.finish_replacement(layer, name, partition_by, sort_by)
-        fs, path = self._fs(change)
-        fs.delete(path, True)
-
-    def finish_replacement(
-        self, layer: str, name: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()
-    ) -> None:
-        """Complete replacements of partitions that were stored whole but maybe not swapped in."""
-        table = self.current(layer, name)
-        fs, pattern = self._fs(f"{table}/{_CHANGES}/*/_SUCCESS")
-        for change in sorted(status.getPath().getParent().toString() for status in fs.globStatus(pattern) or []):
-            _, applied = self._fs(f"{change}/_APPLIED")
-            if fs.exists(applied):
-                continue
-            (
-                _arranged(self.spark.read.parquet(change), partition_by, sort_by)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(*partition_by)
-                .parquet(table)
-            )
-            fs.create(applied).close()
-
-    def append(self, df: DataFrame, layer: str, name: str) -> None:
-        """Append rows to a table (used by streaming sinks, one call per batch)."""
-        df.write.mode("append").parquet(self.path(layer, name))
+        view, version = self.catalog_name(layer, name), f"{time.time_ns():020d}_{uuid.uuid4().hex}"
+        folder = f"{self.path(layer, name)}/parts-{version}"
+        _arranged(df, partition_by, sort_by).write.partitionBy(*partition_by).parquet(folder)
+        parts = {}
+        if keep and self.spark.catalog.tableExists(view):
+            parts = _part_folders(self.spark.table(view).inputFiles(), len(partition_by))
+        written = self.spark.read.schema(df.schema).parquet(folder)
+        parts |= _part_folders(written.inputFiles(), len(partition_by))
+
+        table = self.catalog_name(layer, f"{name}_{version}")
+        self._create_table(table, folder, df.schema, partition_by, listed=True)
+        specs = [f"PARTITION ({_part_values(part)}) LOCATION '{place}'" for part, place in sorted(parts.items())]
+        for k in range(0, len(specs), _PARTITIONS_AT_ONCE):
+            self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(specs[k : k + _PARTITIONS_AT_ONCE])}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {table}")
+        return self.spark.table(view)
 
     def read(
         self,
@@ -157,11 +223,6 @@ class Lake:
         fs, path = self._fs(self.path(layer, name))
         return bool(fs.exists(path))
 
-    def publish_view(self, df: DataFrame, name: str) -> DataFrame:
-        """Expose ``df`` under a name without storing it (the staging layer)."""
-        df.createOrReplaceTempView(name)
-        return self.spark.table(name)
-
     def checkpoint_dir(self) -> str:
         """The session's checkpoint folder, set under the lake only when unset."""
         return ensure_checkpoint_dir(self.spark, f"{self.root}/_checkpoints")
@@ -179,6 +240,18 @@ class Lake:
         return self.spark.read.schema(df.schema).parquet(path)
 
 
+def _part_folders(files: Sequence[str], levels: int) -> dict[tuple[str, ...], str]:
+    """Folder of each partition, by its ``column=value`` levels, from the files of a table."""
+    folders = {file.rsplit("/", 1)[0] for file in files}
+    return {tuple(folder.split("/")[-levels:]): folder for folder in folders}
+
+
+def _part_values(part: Sequence[str]) -> str:
+    """A partition's levels as SQL writes them."""
+    pairs = (level.split("=", 1) for level in part)
+    return ", ".join(f"{c}={'null' if v == '__HIVE_DEFAULT_PARTITION__' else repr(v)}" for c, v in pairs)
+
+
 def stored_statistics(stats: DataFrame, name: str) -> DataFrame:
     """Store a table of statistics per group, so that Spark knows its size before it joins it to all rows."""
     return Lake(stats.sparkSession).write_scratch(stats, name)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from loanlens.sources.lake import Lake
 
@@ -45,8 +46,13 @@ def write_batch(lake: Lake, df: DataFrame, layer: str, name: str, batch_id: int)
 
 
 def read_batches(lake: Lake, layer: str, name: str, schema: StructType) -> DataFrame:
-    """All stored micro-batches of a table written by :func:`write_batch`."""
-    return lake.spark.read.schema(schema).parquet(lake.path(layer, name))
+    """All stored micro-batches of a table written by :func:`write_batch`, with their ``batch_id``; maybe none."""
+    return read_or_empty(lake, layer, name, StructType([*schema.fields, StructField("batch_id", LongType())]))
+
+
+def last_batch(df: DataFrame) -> int:
+    """The latest micro-batch in a table with ``batch_id``, or -1."""
+    return df.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
 
 
 def read_or_empty(lake: Lake, layer: str, name: str, schema: StructType) -> DataFrame:

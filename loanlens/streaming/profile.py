@@ -7,52 +7,46 @@ from pyspark.sql import functions as F
 
 from loanlens.operators.history import customer_credit_profile
 from loanlens.operators.staging import stage_applications
-from loanlens.plans.refresh import customer_bucket
 from loanlens.schema import PROFILE_COLUMNS, RAW_SCHEMA
 from loanlens.sources.lake import Lake
-from loanlens.streaming.common import read_batches, read_landing, run_available, write_batch
+from loanlens.streaming.common import last_batch, read_batches, read_landing, run_available, write_batch
 
 LANDED_TABLE = ("streams", "profile_landed")
 PROFILE_TABLE = ("streams", "customer_credit_profile")
-BUCKETS = 16
 
 
-def run_customer_profile(spark: SparkSession, landing_dir: str, lake: Lake, buckets: int = BUCKETS) -> DataFrame:
-    """Keep the profile of every landed record current as records stream in.
+def run_customer_profile(spark: SparkSession, landing_dir: str, lake: Lake) -> DataFrame:
+    """Store what has landed, then bring the profile of every landed record up to date.
 
-    Per micro-batch: the batch's records are stored (under the batch id, so
-    a replay replaces rather than repeats them); the customers in the batch
-    get their whole history recomputed from every record landed so far,
-    which revises rows that a late record precedes; and only the customer
-    buckets holding those customers are rewritten in the profile table.
-    The per-customer state is the stored history itself, so a placeholder
-    customer with a huge history is recomputed with the skew-safe scan
-    rather than held in one task's memory.  Rows of other customers in a
-    rewritten bucket are carried over from the stored table unchanged.
+    Micro-batches are only stored, under their batch id, so a replay replaces
+    rather than repeats them.  :func:`revise_profile` then takes all new ones
+    at once.
     """
     stream = read_landing(spark, landing_dir, RAW_SCHEMA)
+    run_available(
+        stream,
+        lake.path("_streams", "customer_credit_profile"),
+        lambda batch, batch_id: write_batch(lake, batch, *LANDED_TABLE, batch_id),
+    )
+    return revise_profile(lake).select(*PROFILE_COLUMNS)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(lake, batch, *LANDED_TABLE, batch_id)
-        landed = read_batches(lake, *LANDED_TABLE, schema=RAW_SCHEMA)
-        touched = batch.select(F.col("cod_cli").alias("__cust")).distinct()
-        rows = landed.join(touched, landed["cod_cli"].eqNullSafe(touched["__cust"]), "left_semi")
-        profile = customer_credit_profile(stage_applications(rows)).withColumn(
-            "customer_bucket", customer_bucket(F.col("customer_id"), buckets)
-        )
-        if lake.builds(*PROFILE_TABLE):
-            lake.finish_replacement(*PROFILE_TABLE, ("customer_bucket",))
-            existing = lake.read(*PROFILE_TABLE)
-            parts = profile.select("customer_bucket").distinct()
-            carried = existing.join(parts, "customer_bucket", "left_semi").join(
-                touched, existing["customer_id"].eqNullSafe(touched["__cust"]), "left_anti"
-            )
-            profile = carried.select(*profile.columns).unionByName(profile)
-            lake.replace_partitions(profile, *PROFILE_TABLE, partition_by=("customer_bucket",))
-        else:
-            lake.write(profile, *PROFILE_TABLE, partition_by=("customer_bucket",))
-
-    run_available(stream, lake.path("_streams", "customer_credit_profile"), sink)
-    if not lake.builds(*PROFILE_TABLE):
-        return customer_credit_profile(stage_applications(lake.spark.createDataFrame([], RAW_SCHEMA)))
-    return lake.read(*PROFILE_TABLE).select(*PROFILE_COLUMNS)
+
+def revise_profile(lake: Lake) -> DataFrame:
+    """Take the batches that the stored profile doesn't have yet into a new build of it.
+
+    Customers in them get their whole history recomputed, which revises rows
+    that a late record precedes; all other rows are carried over.  A build
+    says up to which batch it goes, so a stop at any point loses nothing.
+    """
+    landed = read_batches(lake, *LANDED_TABLE, schema=RAW_SCHEMA)
+    built = lake.read(*PROFILE_TABLE) if lake.builds(*PROFILE_TABLE) else None
+    last, done = last_batch(landed), -1 if built is None else last_batch(built)
+    if built is not None and last == done:
+        return built
+    touched = landed.where(F.col("batch_id") > done).select(F.col("cod_cli").alias("__cust")).distinct()
+    rows = landed.join(touched, landed["cod_cli"].eqNullSafe(touched["__cust"]), "left_semi")
+    profile = customer_credit_profile(stage_applications(rows))
+    if built is not None:
+        carried = built.join(touched, built["customer_id"].eqNullSafe(touched["__cust"]), "left_anti")
+        profile = profile.unionByName(carried.select(*profile.columns))
+    return lake.write(profile.withColumn("batch_id", F.lit(last).cast("long")), *PROFILE_TABLE)

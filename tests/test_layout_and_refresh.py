@@ -2,7 +2,6 @@
 
 import datetime as dt
 import os
-import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from loanlens.operators import extracts
 from loanlens.operators.staging import stage_applications as build_staging
 from loanlens.plans import jobs, layers, refresh
 from loanlens.schema import RAW_SCHEMA
+from loanlens.sources.inputs import landed_path
 from loanlens.sources.lake import Lake
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
@@ -31,9 +31,9 @@ def test_fact_is_partitioned_by_day_and_sorted(spark):
 def test_rebuild_leaves_no_stale_day(spark):
     lake = Lake(spark)
     raw = jobs.read_credit_app_raw(spark, data_dir("sf0.001"))
-    layers.build_layers(spark, raw, lake)
+    layers.build_layers(lake, layers.replace_raw(lake, raw))
     before = layers.read_fact(lake).select("application_date").distinct().count()
-    layers.build_layers(spark, raw.where(F.trim(F.col("dt_created")) < "2025-06"), lake)
+    layers.build_layers(lake, layers.replace_raw(lake, raw.where(F.trim(F.col("dt_created")) < "2025-06")))
     after = layers.read_fact(lake)
     assert after.where(F.col("application_date") >= F.lit("2025-06-01").cast("date")).count() == 0
     assert after.select("application_date").distinct().count() < before
@@ -48,17 +48,20 @@ def test_fact_for_day_prunes_partitions(spark):
 
 def test_refresh_fails_after_publishing_and_recording(spark):
     with pytest.raises(refresh.DataQualityError):
-        refresh.refresh_layers_job(spark, data_dir("sf0.001"))
+        refresh.refresh_layers(Lake(spark), landed_path(data_dir("sf0.001")))
     lake = Lake(spark)
     summary = lake.read(*refresh.SUMMARY_TABLE)
     assert summary.count() == 6
     assert lake.exists(*layers.FACT_TABLE)
+    recorded = refresh.refresh_layers_job(spark, data_dir("sf0.001"))
+    assert sorted(recorded.collect()) == sorted(summary.collect())
 
 
 def test_refresh_passes_on_clean_rows(spark):
     landed = dt.datetime(2024, 3, 1)
     rows = [("A1", "C1", 10.0, 100.0, 0.2, "S", "x", "2024-01-01 00:00:00", "approved", landed)]
-    summary = refresh.refresh_layers(spark, spark.createDataFrame(rows, RAW_SCHEMA))
+    lake = Lake(spark)
+    summary = refresh.refresh_layers(lake, layers.replace_raw(lake, spark.createDataFrame(rows, RAW_SCHEMA)))
     assert all(r["passed"] for r in summary.collect())
 
 
@@ -69,31 +72,20 @@ def test_incremental_refresh_equals_full_build(spark):
     assert_same_rows(inc, full.columns, full.collect())
 
 
-def test_refresh_after_a_stopped_swap_gets_every_row_back(spark, monkeypatch):
+def test_a_stopped_refresh_leaves_the_old_fact_and_can_run_again(spark, monkeypatch):
     lake = Lake(spark, Lake(spark).path("test", "stopped_refresh"))
     raw = jobs.read_credit_app_raw(spark, data_dir("sf0.001"))
     new = raw.where(F.col("ingested_at") >= F.lit("2026-06-01").cast("timestamp_ntz"))
-    refresh.build_incremental_fact(lake, raw.exceptAll(new))
-    table = lake.current(*refresh.INCREMENTAL_FACT)
-
-    finish = Lake.finish_replacement
-    calls = []
+    before = refresh.build_incremental_fact(lake, raw.exceptAll(new)).count()
 
-    def stopped(self, *args, **kwargs):
-        calls.append(args)
-        if len(calls) == 3:  # the new rows are stored; their partitions are about to be swapped
-            raise KeyboardInterrupt
-        finish(self, *args, **kwargs)
+    def stopped(*args, **kwargs):  # the new parts are written, but not published yet
+        raise KeyboardInterrupt
 
-    monkeypatch.setattr(Lake, "finish_replacement", stopped)
+    monkeypatch.setattr(Lake, "_create_table", stopped)
     with pytest.raises(KeyboardInterrupt):
         refresh.refresh_fact_incrementally(lake, raw, new)
     monkeypatch.undo()
-    (change,) = (p for p in os.listdir(f"{table}/_changes".replace("file:", "")) if not p.startswith("."))
-    part = spark.read.parquet(f"{table}/_changes/{change}").where("application_date is not null").first()
-    folder = f"{table}/application_date={part.application_date}/customer_bucket={part.customer_bucket}"
-    shutil.rmtree(folder.replace("file:", ""), ignore_errors=True)
-
+    assert refresh.read_incremental_fact(lake).count() == before
     full = jobs.fact_rows(spark, data_dir("sf0.001"))
     assert full.exceptAll(refresh.refresh_fact_incrementally(lake, raw, new)).count() == 0
     assert refresh.read_incremental_fact(lake).count() == full.count()
@@ -104,18 +96,17 @@ def test_refresh_leaves_other_partitions_and_equals_the_full_build_exactly(spark
     raw = jobs.read_credit_app_raw(spark, data_dir("sf0.001"))
     late = F.col("ingested_at") >= F.lit("2026-06-25").cast("timestamp_ntz")
     new = raw.where(late & (F.col("cod_cli") != "CLI-00000000"))
-    refresh.build_incremental_fact(lake, raw.exceptAll(new))
-    table = lake.current(*refresh.INCREMENTAL_FACT)
-    before = set(spark.read.parquet(table).inputFiles())
+    refresh.build_incremental_fact(lake, raw.exceptAll(new), buckets=3)
+    before = set(refresh.read_incremental_fact(lake).inputFiles())
     refreshed = refresh.refresh_fact_incrementally(lake, raw, new)
-    after = set(spark.read.parquet(table).inputFiles())
+    after = set(refresh.read_incremental_fact(lake).inputFiles())
 
     first = {}
     for row in build_staging(new).collect():
         day = row.application_created_at
         first[row.customer_id] = min(first.get(row.customer_id) or day, day) if day else None
     full = jobs.fact_rows(spark, data_dir("sf0.001"))
-    rows = full.withColumn("bucket", refresh.customer_bucket(F.col("customer_id"))).collect()
+    rows = full.withColumn("bucket", refresh.customer_bucket(F.col("customer_id"), 3)).collect()
     changed = {
         (str(r.application_date), r.bucket)
         for r in rows
@@ -134,7 +125,7 @@ def test_one_day_is_read_from_the_stored_fact_of_the_same_records(spark):
     lake = Lake(spark)
     builds = lake.builds(*layers.FACT_TABLE)
     want = jobs.fact_rows(spark, base).where("application_date = date'2026-03-15'")
-    layers.build_layers(spark, jobs.read_credit_app_raw(spark, base).limit(0), lake)
+    layers.build_layers(lake, layers.replace_raw(lake, jobs.read_credit_app_raw(spark, base).limit(0)))
     got = jobs.fact_for_day(spark, base)
     assert len(lake.builds(*layers.FACT_TABLE)) == len(builds) + 1
     assert_same_rows(got, want.columns, want.collect())

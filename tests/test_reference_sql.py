@@ -62,6 +62,11 @@ CASES = [
     ("customer_status_history", jobs.customer_status_history, ref.CUSTOMER_STATUS_HISTORY_SQL),
     ("feed_orphan_changes", jobs.feed_orphan_changes, ref.FEED_ORPHAN_CHANGES_SQL),
     ("monthly_report_restatement", jobs.monthly_report_restatement, ref.MONTHLY_RESTATEMENT_SQL),
+    ("status_repairs", jobs.status_repairs, ref.STATUS_REPAIRS_SQL),
+    ("double_submissions", jobs.double_submissions, ref.DOUBLE_SUBMISSIONS_SQL),
+    ("store_approval_shifts", jobs.store_approval_shifts, ref.STORE_APPROVAL_SHIFTS_SQL),
+    ("time_to_next_application", jobs.time_to_next_application, ref.TIME_TO_NEXT_APPLICATION_SQL),
+    ("approval_training_set", jobs.approval_training_set, ref.APPROVAL_TRAINING_SET_SQL),
     ("feed_decision_latency", jobs.feed_decision_latency, ref.FEED_DECISION_LATENCY_SQL),
 ]
 
@@ -72,3 +77,14 @@ def test_job_matches_reference(spark, dataset, name, job, sql):
     base = data_dir(dataset)
     names, rows = duck_query(base, sql)
     assert_same_rows(job(spark, base), names, rows)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_cube_matches_reference_and_estimates_customers(spark, dataset):
+    names, rows = duck_query(data_dir(dataset), ref.KPI_CUBE_SQL)
+    cube = jobs.kpi_cube(spark, data_dir(dataset))
+    assert_same_rows(cube.drop("customers"), names[:-1], [row[:-1] for row in rows])
+    exact = {row[:6]: row[-1] for row in rows}
+    for row in cube.collect():
+        true = exact[tuple(row)[:6]]
+        assert abs(row["customers"] - true) <= (0.08 * true if true >= 10 else 0)
