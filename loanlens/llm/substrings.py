@@ -12,7 +12,8 @@ equal strings have equal anchors, and neighbouring strings mostly share one. All
    fetched, the suffixes from the anchors on are sorted by hash comparison, and strings are equal when they agree on
    both sides of the anchor. Found strings are compared byte by byte before anything is removed.
 3. Where very many different runs contest one piece (the edges of a passage that everyone quotes), they are dealt out
-   string by string instead.
+   anew by pieces of LONG_GRAM bytes. Strings that still meet then differ in their last few bytes only, so there are no
+   more of them than ways to go on for a few letters, however many documents quote the passage.
 """
 
 from __future__ import annotations
@@ -34,8 +35,8 @@ LENGTH = 100
 GRAM = 32
 #: Runs that a task settles among themselves at once.
 RUNS_AT_ONCE = 1 << 20
-#: Different runs with one piece from which on they are dealt out string by string.
-CROWD = 256
+#: Different runs with one piece from which on they are dealt out by longer pieces.
+CROWD, LONG_GRAM = 256, 90
 
 RUN_NAMES = ["piece", "run", "doc_id", "place"]
 RUN_SCHEMA = "piece long, run long, doc_id long, place long"
@@ -75,12 +76,17 @@ def text_runs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     return grams[anchor], run, text, packed(starts - bounds[text], ends - starts, anchor - starts)
 
 
-def earliest(run: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """Marks the first occurrence of each run in corpus order."""
-    order = np.lexsort((place, doc, run))
-    first = np.zeros(len(run), dtype=bool)
-    first[order] = np.concatenate(([True], run[order][1:] != run[order][:-1])) if len(run) else True
-    return first
+def earliest(doc: np.ndarray, place: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Marks the first occurrence of each distinct key in corpus order, and rows that only repeat another row."""
+    order = np.lexsort((place, doc, *keys))
+    first, copy = np.zeros(len(doc), dtype=bool), np.zeros(len(doc), dtype=bool)
+    new = np.zeros(len(doc), dtype=bool)
+    new[:1] = True
+    for key in keys:
+        new[1:] |= key[order][1:] != key[order][:-1]
+    first[order] = new
+    copy[order[1:]] = ~new[1:] & (doc[order][1:] == doc[order][:-1]) & (place[order][1:] == place[order][:-1])
+    return first, copy
 
 
 def _batch(piece: np.ndarray, run: np.ndarray, doc: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
@@ -94,9 +100,10 @@ def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def settle() -> pa.RecordBatch:
         piece, run, doc, place = (np.concatenate(x) for x in zip(*held))
-        first = earliest(run, doc, place)
+        first, copy = earliest(doc, place, run, piece)
         spread = mix(doc.astype(np.uint64))  # settled runs need no partner, so they go anywhere
-        return _batch(np.where(first, piece, spread), run, doc, np.where(first, place, ~place))
+        columns = np.where(first, piece, spread), run, doc, np.where(first, place, ~place)
+        return _batch(*(column[~copy] for column in columns))
 
     for batch in batches:
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
@@ -119,8 +126,9 @@ def _contest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known = place < 0
     yield _batch(*(x[known] for x in (piece, run, doc, place)))
     piece, run, doc, place = (x[~known] for x in (piece, run, doc, place))
-    first = earliest(run, doc, place)
-    yield _batch(*(x[~first] for x in (piece, run, doc)), ~place[~first])
+    first, copy = earliest(doc, place, run, piece)
+    again = ~first & ~copy
+    yield _batch(*(x[again] for x in (piece, run, doc)), ~place[again])
     piece, doc, place = (x[first] for x in (piece, doc, place))
     _, which, counts = np.unique(piece, return_inverse=True, return_counts=True)
     rivals = counts[which]
@@ -131,14 +139,20 @@ def _contest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fragments(data: np.ndarray, place: np.ndarray, piece: np.ndarray, crowd: np.ndarray) -> tuple[np.ndarray, ...]:
     """The contested runs of a text for the next shuffle: piece, place, and where their bytes start and end."""
     start, strings, anchor = unpacked(place)
-    if crowd.any():  # each string becomes a run of its own, keyed by all its bytes
-        many = np.flatnonzero(crowd)
-        one = gather(start[many], strings[many])
-        offset = np.repeat(start[many] + anchor[many], strings[many]) - one
-        keys = mix(SliceHashes(data).of(one, one + LENGTH)).view(np.int64)
-        few = np.flatnonzero(crowd == 0)
-        start, strings = np.concatenate((start[few], one)), np.concatenate((strings[few], np.ones_like(one)))
-        anchor, piece = np.concatenate((anchor[few], offset)), np.concatenate((piece[few], keys))
+    if crowd.any():
+        many, few = np.flatnonzero(crowd), np.flatnonzero(crowd == 0)
+        one = gather(start[many], strings[many])  # every string of the crowded runs
+        hashes, steps = SliceHashes(data), np.arange(LENGTH - LONG_GRAM + 1)
+        longer = mix(hashes.of(one[:, None] + steps, one[:, None] + steps + LONG_GRAM))
+        least = longer.argmin(axis=1)
+        owner = np.repeat(many, strings[many])
+        heads = np.flatnonzero(
+            np.concatenate(([True], (np.diff(one + least) != 0) | (np.diff(one) != 1) | (np.diff(owner) != 0)))
+        )
+        start = np.concatenate((start[few], one[heads]))
+        strings = np.concatenate((strings[few], np.diff([*heads, len(one)])))
+        anchor = np.concatenate((anchor[few], least[heads]))
+        piece = np.concatenate((piece[few], longer[heads, least[heads]].view(np.int64)))
     return piece, packed(start, strings, anchor), start, start + strings + LENGTH - 1
 
 
@@ -163,19 +177,16 @@ def _cut_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             columns = [pa.array(np.concatenate(x)) for x in (pieces, ids, places)]
             batch_out = pa.RecordBatch.from_arrays([*columns, pa.array(cuts, pa.binary())], names=names)
             # Equal fragments of one block: the earliest stands for all, the others are settled here.
-            keys = columns[0].to_numpy() ^ np.array(list(map(_digest, cuts)), dtype=np.int64)
-            first = earliest(keys, columns[1].to_numpy(), columns[2].to_numpy())
+            numbers: dict[bytes, int] = {}
+            keys = np.array([numbers.setdefault(cut, len(numbers)) for cut in cuts], dtype=np.int64)
+            first, copy = earliest(columns[1].to_numpy(), columns[2].to_numpy(), keys, columns[0].to_numpy())
             yield batch_out.filter(pa.array(first))
-            if not first.all():
-                rest = batch_out.filter(pa.array(~first))
+            if not (first | copy).all():
+                rest = batch_out.filter(pa.array(~first & ~copy))
                 settled = [rest.column(0), rest.column(1), pa.array(~rest.column(2).to_numpy())]
                 yield pa.RecordBatch.from_arrays([*settled, pa.nulls(len(rest), pa.binary())], names=names)
 
 
-def _digest(raw: bytes) -> int:
-    return int.from_bytes(hashlib.blake2b(raw, digest_size=8).digest(), "little", signed=True)
-
-
 def repeated_strings(
     piece: np.ndarray, doc: np.ndarray, place: np.ndarray, cuts: list[bytes]
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -232,6 +243,9 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = pa.Table.from_batches(waiting) if waiting else None
     if table is None or not len(table):
         return
+    table = table.filter(
+        pa.array(~earliest(*(table.column(name).to_numpy() for name in ("doc_id", "place", "piece")))[1])
+    )
     doc = table.column("doc_id").to_numpy()
     cuts = table.column("bytes").to_pylist()
     run, start = repeated_strings(table.column("piece").to_numpy(), doc, table.column("place").to_numpy(), cuts)
@@ -271,10 +285,13 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256 and the removed byte ranges.
 
-    ``doc_id`` must be an integer that is unique and never null, as it defines which copy is the earliest. Null texts
-    count as empty, and texts below 100 bytes lose nothing. Other columns are not read.
+    ``doc_id`` is a whole number below 2**62 and defines which copy is the earliest; rows without one come last. Rows
+    that repeat a doc_id must repeat its text too; they are one document and all get its result. Null texts count as
+    empty, and texts below 100 bytes lose nothing. Other columns are not read.
     """
-    texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("string").alias("text"))
+    text, given = docs["text"].cast("string"), docs["doc_id"].cast("long")
+    last = F.shiftrightunsigned(F.xxhash64(text), 2) + F.lit(1 << 62)
+    texts = docs.select(F.coalesce(given, last).alias("doc_id"), text.alias("text"))
     runs = texts.mapInArrow(_find_runs, RUN_SCHEMA).repartition("piece").mapInArrow(_contest, RUN_SCHEMA)
     runs = stored(runs, "text-runs")
     contested = runs.where("place >= 0").groupBy("doc_id")
@@ -286,7 +303,8 @@ def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
         "doc_id", F.shiftright(place, 16).alias("start"), F.shiftright(place, 8).bitwiseAND(255).alias("strings")
     )
     stretches = early.union(late).groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("stretches"))
-    return texts.join(stretches, "doc_id", "left").mapInArrow(
+    removed = texts.join(stretches, "doc_id", "left").mapInArrow(
         _remove,
         "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, removed array<array<long>>",
     )
+    return removed.withColumn("doc_id", F.when(F.col("doc_id") < 1 << 62, F.col("doc_id")))

@@ -204,13 +204,13 @@ def test_repeated_substrings_equal_brute_force(docs, rows, empty, monkeypatch):
     assert substrings.remove_repeated_substrings(empty).count() == 0
 
 
-def test_crowded_runs_split_into_single_strings():
+def test_crowded_runs_are_dealt_out_anew_with_every_string_once():
     data = np.frombuffer(prose(5, 60).encode(), dtype=np.uint8)
     _, _, _, place = substrings.text_runs(data, np.array([0, len(data)]))
-    piece, split, start, end = substrings.fragments(data, place, np.zeros(len(place), np.int64), np.ones(len(place), np.int64))
-    assert sorted(start.tolist()) == list(range(len(data) - 99)) and set((end - start).tolist()) == {100}
-    whole, single = (substrings.unpacked(p) for p in (place, split))
-    assert set((whole[0] + whole[2]).tolist()) == set((single[0] + single[2]).tolist())
+    _, split, start, end = substrings.fragments(data, place, np.zeros(len(place), np.int64), np.ones(len(place), np.int64))
+    own, strings, _ = substrings.unpacked(split)
+    assert sorted(k for a, n in zip(own, strings) for k in range(a, a + n)) == list(range(len(data) - 99))
+    assert (end - start == strings + 99).all() and len(split) > len(place)
 
 
 def test_suffix_sort_equals_plain_sort():
