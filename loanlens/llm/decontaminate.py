@@ -2,8 +2,9 @@
 
 The q-gram lemma: one edit destroys at most q of a passage's q-grams, so a passage with few edits still shares many of
 them with its source, all near one diagonal (place in the document minus place in the benchmark). Shared q-grams are
-counted in overlapping bands of diagonals; what reaches the bound is verified by an alignment within a band. Where the
-whole has too many edits, the longest stretch in it that has few enough counts.
+counted in overlapping bands of diagonals, for every window of a passage's least length. What reaches the bound is
+verified by an alignment within a band, which may also reach beyond the shared q-grams. Where the whole has too many
+edits, the longest stretch in it that has few enough counts.
 
 Letter case (A-Z) and the kind and amount of white space make no difference.
 """
@@ -29,6 +30,8 @@ PASSAGE, SHORT_PERCENT = 80, 80
 EDIT_PERCENT = 5
 #: Benchmark bytes indexed at once; a larger benchmark is worked on in several blocks.
 BLOCK_BYTES = 8 << 20
+#: Items are searched for stretches in parts of this many bytes, which overlap by a passage.
+PART = 640
 SLOTS = 1 << 22
 
 
@@ -98,6 +101,18 @@ def longest_stretch(a: np.ndarray, b: np.ndarray, need: int, width: int) -> tupl
     return best
 
 
+def unrepeated(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Which of the places hold a q-gram that none of the GRAM q-grams before it equals.
+
+    A ruler of dashes or the like has as many equal q-grams as characters; only its first ones are kept, in the benchmark
+    and in the documents alike.
+    """
+    fresh = np.ones(len(places), dtype=bool)
+    for back in range(1, GRAM + 1):
+        fresh &= (places < back) | (hashes[places] != hashes[np.maximum(places - back, 0)])
+    return fresh
+
+
 @dataclass
 class GramIndex:
     """The q-grams of a block of benchmark items, all items laid end to end."""
@@ -109,21 +124,35 @@ class GramIndex:
     places: np.ndarray
     threshold: np.ndarray
     slack: int
+    tiny: dict[bytes, list[int]]  # items shorter than a q-gram; they count where they are the whole text
 
     @classmethod
     def of(cls, texts: list[str]) -> GramIndex:
         parts = [squeezed(np.frombuffer(text.strip().encode(), dtype=np.uint8))[0] for text in texts]
         sizes = np.array([len(part) for part in parts], dtype=np.int64)
         data, bounds = np.concatenate(parts), np.concatenate(([0], np.cumsum(sizes)))
-        need = np.minimum(PASSAGE, sizes * SHORT_PERCENT // 100)
-        edits = np.maximum(np.minimum(need * EDIT_PERCENT // 100, (need - GRAM) // GRAM), 0)
+        need = np.where(sizes < 2 * GRAM, sizes, np.minimum(PASSAGE, sizes * SHORT_PERCENT // 100))
+        edits = np.where(sizes < 2 * GRAM, 0, need * EDIT_PERCENT // 100 + 1)
         owner = np.repeat(np.arange(len(parts)), sizes)
         starts = np.arange(max(len(data) - GRAM + 1, 0))
-        starts = starts[owner[starts] == owner[starts + GRAM - 1]]
         hashes = SliceHashes(data).of(starts, starts + GRAM)
-        order = np.argsort(hashes, kind="stable")
-        threshold = np.maximum(need - GRAM + 1 - GRAM * edits, 1)
-        return cls(data, bounds, need, hashes[order], starts[order], threshold, int(edits.max(initial=0)) + 1)
+        starts = starts[(owner[starts] == owner[starts + GRAM - 1]) & unrepeated(hashes, starts)]
+        # The least number of q-grams in any window of `need` bytes, less what the edits and the window's start may cost.
+        kept = np.concatenate((np.zeros(len(data) + 1, dtype=np.int64), [0]))
+        kept[starts + 1] = 1
+        kept = np.cumsum(kept)
+        least = np.zeros(len(parts), dtype=np.int64)
+        for k, (first, last, size) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), need.tolist())):
+            if size >= GRAM:
+                windows = np.arange(first, last - size + 1)
+                least[k] = (kept[windows + size - GRAM + 1] - kept[windows]).min()
+        threshold = np.maximum(least - GRAM * edits - 1, 1)
+        order = np.argsort(hashes[starts], kind="stable")
+        tiny: dict[bytes, list[int]] = {}
+        for k in np.flatnonzero((sizes > 0) & (sizes < GRAM)).tolist():
+            tiny.setdefault(parts[k].tobytes(), []).append(k)
+        slack = int(edits.max(initial=0)) + 1
+        return cls(data, bounds, need, hashes[starts][order], starts[order], threshold, slack, tiny)
 
     def slots(self) -> np.ndarray:
         """Marks the hashes that occur, by their highest bits."""
@@ -137,7 +166,14 @@ class GramIndex:
         edges = np.searchsorted(at, bounds)
         starts = np.arange(max(len(text) - GRAM + 1, 0))
         hashes = SliceHashes(text).of(starts, starts + GRAM)
+        best: dict[tuple[int, int], tuple[int, int, int, int, int]] = {}
+        for short in np.flatnonzero(np.diff(edges) <= GRAM + 1).tolist() if self.tiny else ():
+            whole = text[edges[short] : edges[short + 1]].tobytes()
+            for item in self.tiny.get(whole.strip(), ()):
+                first = int(edges[short]) + len(whole) - len(whole.lstrip())
+                best[short, item] = (short, item, first, first + len(whole.strip()), 0)
         starts = np.flatnonzero(marks[(hashes >> np.uint64(42)).astype(np.int64)])
+        starts = starts[unrepeated(hashes, starts)]
         low = np.searchsorted(self.grams, hashes[starts])
         high = np.searchsorted(self.grams, hashes[starts], side="right")
         i, j = np.repeat(starts, high - low), self.places[gather(low, high - low)]
@@ -153,38 +189,61 @@ class GramIndex:
         i, j, doc, item = (np.tile(x, 2) for x in (i, j, doc, item))
         order = np.lexsort((i, band, item, doc))
         i, j, doc, item, band = (x[order] for x in (i, j, doc, item, band))
-        if not len(i):
-            return []
-        gap = i[1:] - i[:-1] > 3 * GRAM
-        fresh = np.concatenate(([True], (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (band[1:] != band[:-1]) | gap))
-        heads = np.flatnonzero(fresh)
-        tails = np.concatenate((heads[1:], [len(i)])) - 1
-        enough = (tails - heads + 1 >= self.threshold[item[heads]]) & (
-            i[tails] - i[heads] + GRAM >= self.need[item[heads]] - self.slack
+        group = np.cumsum(
+            np.concatenate(([False], (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (band[1:] != band[:-1])))[: len(i)]
         )
-        best: dict[tuple[int, int], tuple[int, int, int, int, int]] = {}
-        for head, tail in zip(heads[enough].tolist(), tails[enough].tolist()):
-            j0, j1 = int(j[head : tail + 1].min()), int(j[head : tail + 1].max()) + GRAM
-            i0, i1 = int(i[head]), int(i[tail]) + GRAM
-            pair = int(doc[head]), int(item[head])
-            if j1 - j0 < self.need[pair[1]] or (pair in best and best[pair][3] - best[pair][2] >= i1 - i0):
-                continue
-            most = (j1 - j0) * EDIT_PERCENT // 100
-            edits = banded_distance(self.data[j0:j1], text[i0:i1], most)
-            if edits > most:
-                part = longest_stretch(self.data[j0:j1], text[i0:i1], int(self.need[pair[1]]), 4 * self.slack)
-                if part is None:
-                    continue
-                i0, i1, edits = i0 + part[0], i0 + part[1], part[2]
-            if pair not in best or best[pair][3] - best[pair][2] < i1 - i0:
-                best[pair] = (*pair, i0, i1, edits)
+        key = group * (2 * len(text) + PASSAGE) + i
+        reach = np.searchsorted(key, key + self.need[item] + self.slack - GRAM, side="right")  # hits of one window
+        full = np.flatnonzero(reach - np.arange(len(i)) >= self.threshold[item])
+        if len(full):  # windows that overlap belong to one region
+            fresh = np.concatenate(([True], full[1:] >= np.maximum.accumulate(reach[full])[:-1]))
+            heads = full[fresh]
+            tails = np.maximum.reduceat(reach[full], np.flatnonzero(fresh)) - 1
+            for head, tail in zip(heads.tolist(), tails.tolist()):
+                pair = int(doc[head]), int(item[head])
+                span = int(j[head : tail + 1].min()), int(j[head : tail + 1].max()) + GRAM
+                limits = int(edges[pair[0]]), int(edges[pair[0] + 1])
+                found = self.verified(text, limits, pair[1], (int(i[head]), int(i[tail]) + GRAM), span)
+                if found and (pair not in best or best[pair][3] - best[pair][2] < found[1] - found[0]):
+                    best[pair] = (*pair, *found)
         return [(d, q, int(at[a]), int(at[b - 1]) + 1, e) for d, q, a, b, e in best.values()]
 
 
+    def verified(
+        self, text: np.ndarray, limits: tuple[int, int], item: int, region: tuple[int, int], span: tuple[int, int]
+    ) -> tuple[int, int, int] | None:
+        """The longest passage around a region of a text that matches a span of an item, as (start, end, edits).
+
+        Both are extended by what a passage may have beyond its first and last shared q-gram.
+        """
+        need, more = int(self.need[item]), PASSAGE
+        before = min(more, span[0] - int(self.bounds[item]))
+        after = min(more, int(self.bounds[item + 1]) - span[1])
+        a = self.data[span[0] - before : span[1] + after]
+        start = max(region[0] - before, limits[0])
+        b = text[start : min(region[1] + after, limits[1])]
+        most = len(a) * EDIT_PERCENT // 100
+        edits = banded_distance(a, b, most) if len(a) >= need else most + 1
+        if edits <= most:
+            return start, start + len(b), edits
+        # The text may begin or end within the extension, so places in it are counted from the region.
+        lead, width, best = region[0] - before - start, 4 * self.slack, None
+        padded = np.concatenate((np.full(-lead, -1), b)) if lead < 0 else b
+        whole = longest_stretch(a, padded, len(a), width) if len(a) >= need else None
+        if whole:
+            return start + min(lead, 0) + whole[0], start + min(lead, 0) + whole[1], whole[2]
+        for first in range(0, max(len(a) - PASSAGE, 1), PART - PASSAGE):
+            low = max(first - width, 0)
+            part = longest_stretch(a[first : first + PART], padded[low : first + PART + width], need, width + first - low)
+            if part and (best is None or part[1] - part[0] > best[1] - best[0]):
+                best = part[0] + low, part[1] + low, part[2]
+        return best and (start + min(lead, 0) + best[0], start + min(lead, 0) + best[1], best[2])
+
+
 def benchmark_blocks(benchmark: DataFrame) -> Iterator[tuple[list, GramIndex]]:
     """The benchmark's item ids and index, in blocks of bounded size."""
     items = benchmark.select("item_id", benchmark["text"].cast("string").alias("text"))
-    items = items.where(F.length(F.trim("text")) >= 2 * GRAM)
+    items = items.where(F.trim("text") != "")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     for block in range(blocks):
@@ -207,8 +266,9 @@ def _shared(docs: DataFrame, index: GramIndex) -> Callable[[pa.Array], Iterator[
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item found in it: doc_id, item_id, start, end, edits.
 
-    The range is the longest such passage, in characters, end exclusive. Items shorter than two q-grams and null items
-    are left out; null and empty texts contain nothing. Repeated documents or items each give rows.
+    The range is the longest such passage found, in characters, end exclusive. Items shorter than two q-grams must occur
+    without an edit, and those shorter than one must be the whole text. Null and empty items are left out; null and empty
+    texts contain nothing. Repeated documents or items each give rows.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     item_type = benchmark.schema["item_id"].dataType
@@ -239,7 +299,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs``, all columns, without the documents that contain a benchmark passage; nothing is shuffled."""
+    """``docs``, all columns, without the documents that contain a benchmark passage; nothing is shuffled.
+
+    Null and empty texts stay. Repeated rows stay or go alike.
+    """
     place = docs.columns.index("text")
     for _, index in benchmark_blocks(benchmark):
         scan = _shared(docs, index)

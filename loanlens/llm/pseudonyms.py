@@ -22,7 +22,8 @@ ROUNDS = 8
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyz"
 
-DIGIT_RUN = re.compile(r"[+(\d][\d ()./:-]{5,}\d")
+#: Runs of characters that numbers are written with; each is matched once and as a whole, however long it is.
+DIGIT_RUN = re.compile(r"[+(\d][\d ()./:-]*+")
 NUMBER = re.compile(
     r"(?P<ip>(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d))"
     r"|(?P<date>(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![./-]?\d))"
@@ -45,7 +46,15 @@ IBAN_SIZES = {
     }.items()
     for country in countries.split()
 }
-EMAIL = re.compile(r"(?P<name>[\w.%+-]+)@(?:[\w-]+\.)+[^\W\d_]{2,}")
+#: A mail address from its @ on; the name is read backwards from there.
+DOMAIN = re.compile(r"@(?:[\w-]++\.)+[^\W\d_]{2,}")
+#: Characters of a name that are permuted together; longer names are worked on in parts.
+NAME_PART = 64
+#: Country calling codes of one and two digits; all others have three.
+SHORT_CODES = set(
+    "1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 "
+    "90 91 92 93 94 95 98".split()
+)
 
 
 def permute(value: int, size: int, key: bytes, use: str, backward: bool = False) -> int:
@@ -104,17 +113,28 @@ def card(text: str, key: bytes) -> str | None:
 
 
 def phone(text: str, key: bytes) -> str | None:
-    """The country code stays when it is written apart from the rest."""
-    country = re.match(r"\+\d{1,3}(?=[ .(-])", text)
-    head = country[0] if country else ""
-    digits = only_digits(text[len(head) :])
-    return head + refill(text[len(head) :], permute_digits(digits, key, "phone")) if 7 <= len(digits) <= 15 else None
+    """The country code stays. Spaces and brackets make no difference, so both notations of a number stay linked."""
+    digits, size = only_digits(text), 0
+    if text[0] == "+":
+        size = next((k for k in (1, 2) if digits[:k] in SHORT_CODES), 3)
+    if not 7 <= len(digits) - size <= 15:
+        return None
+    return refill(text, digits[:size] + permute_digits(digits[size:], key, "phone"))
+
+
+def is_ssn(digits: str) -> bool:
+    return digits[:3] not in ("000", "666") and digits[0] != "9" and digits[3:5] != "00" and digits[5:] != "0000"
 
 
 def ssn(text: str, key: bytes) -> str | None:
-    if text[:3] in ("000", "666") or text[0] == "9" or text[4:6] == "00" or text[7:] == "0000":
+    """Permuted until the result is a number that can be given out."""
+    digits = only_digits(text)
+    if not is_ssn(digits):
         return None
-    return refill(text, permute_digits(only_digits(text), key, "ssn"))
+    digits = permute_digits(digits, key, "ssn")
+    while not is_ssn(digits):
+        digits = permute_digits(digits, key, "ssn")
+    return refill(text, digits)
 
 
 def ip(text: str, key: bytes) -> str | None:
@@ -160,8 +180,17 @@ def iban(text: str, key: bytes) -> str | None:
     return "".join(c if c == " " else next(new) for c in text)
 
 
+def name_start(text: str, end: int, start: int) -> int:
+    """Where the name of a mail address begins that ends at ``end``, not before ``start``."""
+    while end > start and (text[end - 1].isalnum() or text[end - 1] in "_.%+-"):
+        end -= 1
+    return end
+
+
 def mailbox(name: str, key: bytes) -> str:
     """Letters and digits of the name in front of the @; a letter outside a-z becomes one of them, chosen by key."""
+    if len(name) > NAME_PART:
+        return "".join(mailbox(name[k : k + NAME_PART], key) for k in range(0, len(name), NAME_PART))
     noise = blake2b(name.lower().encode(), key=key, digest_size=16).digest()
     folded = []
     for k, c in enumerate(name):
@@ -244,11 +273,16 @@ class Pseudonymizer:
         """The text with pseudonyms, and how many values it replaced."""
         found: list[tuple[int, int, str]] = []
         for run in DIGIT_RUN.finditer(text):
-            found += self.numbers(text, run.start(), run.end())
+            if run.end() - run.start() >= 7:
+                found += self.numbers(text, run.start(), run.end())
         found += self.ibans(text)
         if "@" in text:
-            for match in EMAIL.finditer(text):
-                found.append((match.start(), match.end("name"), self.mailbox(match["name"])))
+            last = 0
+            for match in DOMAIN.finditer(text):
+                start = name_start(text, match.start(), last)
+                if start < match.start():
+                    found.append((start, match.start(), self.mailbox(text[start : match.start()])))
+                last = match.end()
         if not found:
             return text, 0
         parts, end, count = [], 0, 0
@@ -263,7 +297,8 @@ def pseudonymize(docs: DataFrame, key: str, count_column: str | None = None) ->
     """``docs`` with personal data in ``text`` replaced; all other columns and the text's length stay.
 
     Replaced are card numbers (Luhn), IBANs (mod 97), phone and social-security numbers, IPv4 addresses, calendar
-    dates and the names of mail addresses. Numbers that fail their check stay as they are. Null and empty texts stay;
+    dates and the names of mail addresses. Numbers that fail their check stay as they are. Null and empty texts stay, and
+    repeated rows are each rewritten alike;
     ``count_column`` adds the number of replaced values and must be a new name.
     """
     if count_column in docs.columns:

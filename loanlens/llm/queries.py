@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +36,10 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get(PSEUDONYM_KEY_SETTING, "loanlens")
+    """The session's secret key; a random one is drawn where none is set, and holds as long as the session."""
+    if not spark.conf.get(PSEUDONYM_KEY_SETTING, ""):
+        spark.conf.set(PSEUDONYM_KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(PSEUDONYM_KEY_SETTING)
 
 
 def pseudonymized_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -275,10 +275,12 @@ def test_benchmark_passages_are_found_also_when_edited(spark, docs, empty):
 def test_exact_passages_are_found_beside_heavy_edits(spark):
     item = prose(78, 80).replace("\n", " ")[:199] + "z"
     edited = item[:100] + "".join("#" if k % 5 == 0 else c for k, c in enumerate(item[100:]))  # 20 characters replaced
-    corpus = spark.createDataFrame([(1, f"é {edited} {prose(4, 20)}"), (2, edited[40:])], "doc_id long, text string")
+    # From place 40 on, the first 80 characters have four edits, which is just allowed; from place 50 on there are six.
+    texts = [(1, f"é {edited} {prose(4, 20)}"), (2, edited[40:]), (3, edited[50:])]
+    corpus = spark.createDataFrame(texts, "doc_id long, text string")
     benchmark = spark.createDataFrame([("q", item)], "item_id string, text string")
     got = by_id(decontaminate.find_contamination(corpus, benchmark))
-    assert set(got) == {1} and got[1]["start"] == 2 and 102 <= got[1]["end"] < 140
+    assert set(got) == {1, 2} and got[2]["edits"] == 4 and got[1]["start"] == 2 and 102 <= got[1]["end"] < 140
     assert 100 * got[1]["edits"] <= decontaminate.EDIT_PERCENT * (got[1]["end"] - got[1]["start"])
 
 
