@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Turns per rendered part. Long dialogues give several parts, which joined in order are the whole dialogue.
+#: Turns per rendered part. Long dialogues give several parts, as long training examples are cut anyway; each part after
+#: the first begins with the dialogue's first system turn again.
 PART_TURNS = 32
 SYSTEM = "system"
 UNNAMED = "unknown"
@@ -27,14 +28,16 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
     including the closing marker), trained_chars. Participants are the distinct roles but ``system``, whose turns stay
     system turns and are never trained on. Part k holds the turns numbered from k * part_turns on. A null role is
     the participant "unknown" and a null text is empty. Turns with the same number are ordered by role and text;
-    exact repeats of a turn are deliveries of one message and are rendered once. Turns without a number come first, in
-    part -1. A conversation with system turns only has no participant and gives no row.
+    exact repeats of a numbered turn are deliveries of one message and are rendered once. Turns without a number come
+    first, in part -1, and are never taken for repeats. ``n_turns`` doesn't count a repeated system turn. A conversation
+    with system turns only has no participant and gives no row.
     """
     said = turns.select(
         "conv_id",
         turns["turn"].cast("long").alias("turn"),
         F.coalesce(F.nullif(F.trim(turns["role"].cast("string")), F.lit("")), F.lit(UNNAMED)).alias("speaker"),
         _plain(turns["text"]).alias("said"),
+        F.when(turns["turn"].isNull(), F.monotonically_increasing_id()).alias("copy"),
     ).distinct()
     people = (
         turns.select(
@@ -62,6 +65,28 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
         .groupBy("conv_id", "perspective", "part")
         .agg(F.array_sort(F.collect_list("message")).alias("messages"))
     )
+    opening = (
+        said.where(F.col("speaker") == SYSTEM)
+        .groupBy(F.col("conv_id").alias("of"))
+        .agg(F.min(F.struct("turn", "said")).alias("system"))
+    )
+    opened = F.coalesce(F.floor(F.col("system.turn") / part_turns), F.lit(-1)).cast("long")
+    again = F.struct(
+        F.col("system.turn").alias("turn"),
+        F.lit(SYSTEM).alias("speaker"),
+        F.lit("<|im_start|>system\n").alias("head"),
+        F.concat(F.col("system.said"), F.lit("<|im_end|>")).alias("body"),
+        F.lit(False).alias("own"),
+    )
+    parts = parts.join(opening, F.col("conv_id").eqNullSafe(F.col("of")), "left").select(
+        "conv_id",
+        "perspective",
+        "part",
+        F.size("messages").alias("n_turns"),
+        F.when(F.col("system").isNotNull() & (opened < F.col("part")), F.concat(F.array(again), F.col("messages")))
+        .otherwise(F.col("messages"))
+        .alias("messages"),
+    )
     none = F.array().cast("array<struct<start:int,end:int>>")
 
     def add_turn(done: Column, m: Column) -> Column:
@@ -78,7 +103,7 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
         "conv_id",
         "perspective",
         "part",
-        F.size("messages").alias("n_turns"),
+        "n_turns",
         F.concat_ws("", lines).alias("text"),
         trained.alias("trained"),
     ).withColumn(

@@ -1,8 +1,9 @@
 """Sharding into contiguous runs of atomic groups with the smallest possible largest shard.
 
 Equal texts form a group that no cut may split. Groups are ordered by the hash of their text and gathered into a fixed
-number of slices, so the list that the cuts are searched on has the same length for any corpus. Everything else is
-DataFrame work.
+number of slices, so the list that the cuts are searched on has a bounded length for any corpus. The slices around the
+cuts are then divided further and the search is repeated, which places each cut between single groups, or a few of them
+in a very large corpus. Everything else is DataFrame work.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 
 from loanlens.llm.storage import stored
 
-#: Number of hash slices: the cuts' precision is one slice, and the driver holds one sum for each.
-SLICES = 1 << 16
+#: Number of hash slices, and of parts that a slice around a cut is divided into. The driver holds one sum for each.
+SLICES, PARTS = 1 << 16, 1 << 12
 #: Blocks that a shard's rows are numbered in; each is small, whatever the texts are.
 BLOCKS = 1 << 12
 
@@ -86,14 +87,26 @@ def assign_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
             "doc_id",
             (F.octet_length(text) + 1).cast("long").alias("size"),
             F.crc32(text.cast("binary")).alias("text_crc32"),
-            F.pmod(F.xxhash64(text), F.lit(SLICES)).cast("int").alias("slice"),
+            F.shiftrightunsigned(F.xxhash64(text), 64 - 28).alias("spot"),  # its slice, and its part of that
             F.pmod(F.xxhash64(docs["doc_id"], F.lit("block")), F.lit(BLOCKS)).cast("int").alias("block"),
         ),
         "shard-rows",
     )
-    sums = sorted(tuple(r) for r in rows.groupBy("slice").agg(F.sum("size")).collect())  # at most SLICES rows
+    spot = F.col("spot")
+    slice_start = (F.floor(spot / PARTS) * PARTS).cast("long")
+    sums = sorted(tuple(r) for r in rows.groupBy(slice_start).agg(F.sum("size")).collect())  # at most SLICES rows
     shard_of = minimax_partition([size for _, size in sums], shards)
-    placed = rows.withColumn("shard", _runs(F.col("slice"), [s for s, _ in sums], shard_of))
+    near = {
+        sums[j][0]
+        for k in range(1, len(sums))
+        if shard_of[k] != shard_of[k - 1]
+        for j in range(max(k - 2, 0), min(k + 2, len(sums)))
+    }
+    divided = rows.where(slice_start.isin(*near)) if near else rows.limit(0)
+    parts = [tuple(r) for r in divided.groupBy("spot").agg(F.sum("size")).collect()]  # at most PARTS for each of these
+    sums = sorted([entry for entry in sums if entry[0] not in near] + parts)
+    shard_of = minimax_partition([size for _, size in sums], shards)
+    placed = rows.withColumn("shard", _runs(spot, [s for s, _ in sums], shard_of))
 
     before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (

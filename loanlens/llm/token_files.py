@@ -42,15 +42,16 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(0x100 + k) for k, b in enumerate(others)}
 
 
-@lru_cache(1)
-def library_encoder(path: str) -> UnitEncoder:
+@lru_cache(2)
+def library_encoder(path: str, plain_names: bool = False) -> UnitEncoder:
     """An encoder of the tokenizers library; a Python worker keeps it, and its cache, from task to task.
 
-    Environment variables in the path are those of the process that encodes.
+    Environment variables in the path are those of the process that encodes. With ``plain_names``, the name of a special
+    token in a text is ordinary text; otherwise the library turns it into that token.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already has a task on every core
     tokenizer = Tokenizer.from_file(os.path.expandvars(path))
-    tokenizer.encode_special_tokens = True  # in a document, their names are ordinary text
+    tokenizer.encode_special_tokens = plain_names
 
     letters, model = byte_letters(), tokenizer.model
     marks = {mark: tokenizer.encode(mark, add_special_tokens=False).ids for mark in MARKS}

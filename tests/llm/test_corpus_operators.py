@@ -169,7 +169,6 @@ def test_token_files_hold_what_the_library_encodes(docs, rows, empty):
     path = "$TOKENIZER_DIR/byte_bpe_50k.json"
     got = by_id(token_files.read_token_checksums(token_files.write_token_files(docs, path, end_id=2)))
     tokenizer, start = Tokenizer.from_file(token_files.os.path.expandvars(path)), 0
-    tokenizer.encode_special_tokens = True
     for i, t in rows:
         ids = np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 2], dtype="<u4")
         assert (got[i]["start"], got[i]["n_tokens"], got[i]["ids_crc32"]) == (start, len(ids), zlib.crc32(ids.tobytes()))
