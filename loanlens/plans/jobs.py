@@ -89,6 +89,11 @@ def fact_for_day(spark: SparkSession, base_dir: str, day: str = "2026-03-15") ->
     return stored_fact(spark, base_dir).where(F.col("application_date") == F.lit(day).cast("date"))
 
 
+def fact_for_customer(spark: SparkSession, base_dir: str, customer: str = "CLI-10000001") -> DataFrame:
+    """One customer's rows of the stored fact; data that cannot hold the customer is skipped by its filters."""
+    return stored_fact(spark, base_dir).where(F.col("customer_id") == customer)
+
+
 def stored_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored fact of the landed records as they are now, built first if there is none."""
     stored = Lake(spark).builds(*layers.FACT_TABLE, source=fact_version(spark, base_dir))
@@ -364,6 +369,12 @@ def merge_status_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return Lake(spark).publish(merged, "raw", "credit_applications_current")
 
 
+def application_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every application with the period it was valid, stored as a table."""
+    versions = feed.application_versions(read_credit_app_raw(spark, base_dir), read_app_status_feed(spark, base_dir))
+    return Lake(spark).publish(versions, "raw", "credit_application_versions")
+
+
 def feed_decision_latency(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed.feed_decision_latency(read_app_status_feed(spark, base_dir))
 

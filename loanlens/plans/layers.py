@@ -22,6 +22,7 @@ PROFILE_TABLE = ("intermediate", "int_customer_credit_profile")
 FACT_TABLE = ("analytics", "fct_credit_risk_analytics")
 FACT_PARTITION = ("application_date",)
 FACT_SORT = ("store_id", "application_status")
+FACT_LOOKUPS = ("customer_id",)
 #: Raise it with every change of a formula, so that facts stored before are built anew.
 FACT_VERSION = 1
 
@@ -49,9 +50,8 @@ def publish_profile(lake: Lake, staged: DataFrame) -> DataFrame:
 def publish_fact(
     lake: Lake, profile: DataFrame, table: tuple[str, str] = FACT_TABLE, source: str | None = None
 ) -> DataFrame:
-    """Rebuild the fact: one partition per application_date, sorted by store and status."""
-    fact = build_fact(profile)
-    return lake.publish(fact, *table, partition_by=FACT_PARTITION, sort_by=FACT_SORT, source=source)
+    """Rebuild the fact: one partition per application_date, sorted by store and status, with filters by customer."""
+    return lake.publish(build_fact(profile), *table, FACT_PARTITION, FACT_SORT, source, find_by=FACT_LOOKUPS)
 
 
 def read_fact(lake: Lake, table: tuple[str, str] = FACT_TABLE) -> DataFrame:

@@ -713,3 +713,28 @@ JOIN before b ON b.id = f.credit_application_id
 LEFT JOIN by_feed bf ON bf.id = b.id LEFT JOIN by_landing bl ON bl.id = b.id
 WHERE f.application_status IN ('approved', 'rejected')
 """
+
+FACT_FOR_CUSTOMER_SQL = f"SELECT * FROM ({FACT_SQL}) f WHERE customer_id = 'CLI-10000001'"
+
+_RAW_VALUES = "cod_cli, amt_req, val_income, pct_debt_ratio, cod_store, txt_prod_cat, dt_created, status_op"
+_RAW_TIES = ", ".join(f"{column} DESC NULLS LAST" for column in _RAW_VALUES.split(", "))
+
+APPLICATION_VERSIONS_SQL = f"""
+WITH f AS (
+  SELECT DISTINCT ON (id_app, changed_at) id_app, changed_at AS t, op = 'D' AS gone, {_RAW_VALUES}
+  FROM app_status_feed ORDER BY id_app, changed_at, feed_seq DESC
+),
+r AS (
+  SELECT DISTINCT ON (id_app, ingested_at) id_app, ingested_at AS t, false AS gone, {_RAW_VALUES}
+  FROM credit_app_raw a
+  WHERE id_app IS NOT NULL AND NOT EXISTS (SELECT 1 FROM f WHERE f.id_app = a.id_app AND f.t <= a.ingested_at)
+  ORDER BY id_app, ingested_at, {_RAW_TIES}
+),
+e AS (SELECT id_app, t, row(gone, {_RAW_VALUES}) AS state, gone, {_RAW_VALUES} FROM (SELECT * FROM f UNION ALL SELECT * FROM r)),
+c AS (
+  SELECT *, lag(state) OVER w IS DISTINCT FROM state OR row_number() OVER w = 1 AS turn FROM e
+  WINDOW w AS (PARTITION BY id_app ORDER BY t)
+),
+v AS (SELECT *, lead(t) OVER (PARTITION BY id_app ORDER BY t) AS until FROM c WHERE turn)
+SELECT id_app, {_RAW_VALUES}, t AS valid_from, until AS valid_to FROM v WHERE NOT gone
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.operators.comparison import compare_builds
 from loanlens.operators.features import credit_risk_fact as build_fact
 from loanlens.operators.feed import merge_status_feed
 from loanlens.operators.history import customer_credit_profile as build_profile
@@ -139,6 +140,17 @@ def incremental_fact_refresh(
 MERGED_FACT = ("analytics", "fct_credit_risk_current")
 
 
+LANDED_FACT = ("analytics", "fct_credit_risk_landed")
+
+
+def compare_fact_builds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the change feed changes in the fact: the build without it against the build over the merged applications."""
+    raw, changes = read_credit_app_raw(spark, base_dir), read_app_status_feed(spark, base_dir)
+    landed = merge_status_feed(raw, changes.limit(0)).select(*RAW_COLUMNS)
+    old = layers.publish_fact(Lake(spark), build_profile(build_staging(landed)), LANDED_FACT)
+    return compare_builds(old, fact_from_merged_applications(spark, base_dir))
+
+
 def fact_from_merged_applications(spark: SparkSession, base_dir: str) -> DataFrame:
     """The risk fact over the current application state after the change feed."""
     lake = Lake(spark)

@@ -82,6 +82,7 @@ class Lake:
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
         source: str | None = None,
+        find_by: Sequence[str] = (),
     ) -> str:
         """Store ``df`` as a new build of a table and return its folder.
 
@@ -89,12 +90,18 @@ class Lake:
         is split over several tasks, and rows are sorted within each file so
         Parquet min/max statistics can skip row groups.  ``source`` names what
         the rows were built from, so that :meth:`builds` can find them by it.
+        Columns in ``find_by`` get Bloom filters, so that looking up one value
+        skips the row groups that don't hold it, however they are sorted.
         """
         ending = "" if source is None else f"-{_label(source)}"
         target = f"{self.path(layer, name)}/{_BUILD}{time.time_ns():020d}-{uuid.uuid4().hex}{ending}"
         writer = _arranged(df, partition_by, sort_by).write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        for column in find_by:
+            writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
+        if find_by:  # no larger than the values need
+            writer = writer.option("parquet.bloom.filter.adaptive.enabled", "true")
         writer.parquet(target)
         return target
 
@@ -165,9 +172,10 @@ class Lake:
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
         source: str | None = None,
+        find_by: Sequence[str] = (),
     ) -> DataFrame:
-        """:meth:`write`, and point the catalog's ``layer.name`` at the new build."""
-        folder = self.build(df, layer, name, partition_by, sort_by, source)
+        """Store ``df`` as a new :meth:`build`, point the catalog's ``layer.name`` at it and return the stored rows."""
+        folder = self.build(df, layer, name, partition_by, sort_by, source, find_by)
         self.point_table(layer, name, folder, df.schema, partition_by)
         return self.read_build(folder, df.schema)
 

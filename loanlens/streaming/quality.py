@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from loanlens.operators.quality import violation_rows_without_uniqueness
@@ -17,7 +13,8 @@ from loanlens.sources.lake import Lake
 from loanlens.streaming.common import read_landing, read_or_empty, run_available, write_batch
 
 VIOLATIONS_TABLE = ("streams", "quality_violations")
-VIOLATION_SCHEMA = "check string, credit_application_id string, customer_id string, ingested_at timestamp_ntz"
+RECORDS_TABLE = ("streams", "quality_records")
+REPEATED_TABLE = ("streams", "quality_repeated_ids")
 
 UNIQUE_CHECK = "unique_credit_application_id"
 
@@ -38,62 +35,29 @@ def row_violations(staged: DataFrame) -> DataFrame:
     return violation_rows_without_uniqueness(staged)
 
 
-def _duplicate_ids(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Per id: emit every row once the id has been seen on a second row.
+def run_quality_violations(spark: SparkSession, landing_dir: str, lake: Lake) -> DataFrame:
+    """All violations of the records streamed so far, each once.
 
-    State holds how many rows carried the id and the first row's customer
-    and landing time, so the first row is reported when its first repeat
-    arrives, in whatever later batch that happens.
+    Row checks need nothing but the record and are stored per micro-batch.  How often an id has landed is counted in
+    Spark's streaming state; ids that have landed twice or more are noted, and joined back to the stored records.  So the
+    first of two records is reported too, however much later the second one lands.
     """
-    seen, first_customer, first_ingested = (0, None, None)
-    if state.exists:
-        seen, first_customer, first_ingested = state.get
-    rows = pd.concat(list(batches), ignore_index=True)
-    out = []
-    if seen == 0 and len(rows) > 0:
-        first_customer, first_ingested = rows.iloc[0]["customer_id"], rows.iloc[0]["ingested_at"]
-        if len(rows) > 1:
-            out.append(rows)
-    elif seen == 1:
-        out.append(pd.DataFrame({"customer_id": [first_customer], "ingested_at": [first_ingested]}))
-        out.append(rows)
-    else:
-        out.append(rows)
-    state.update((seen + len(rows), first_customer, first_ingested))
-    if out:
-        emitted = pd.concat(out, ignore_index=True)
-        yield pd.DataFrame(
-            {
-                "check": UNIQUE_CHECK,
-                "credit_application_id": key[0],
-                "customer_id": emitted["customer_id"],
-                "ingested_at": emitted["ingested_at"],
-            }
-        )
 
+    def store(table: tuple[str, str]):
+        return lambda batch, batch_id: write_batch(lake, batch, *table, batch_id)
 
-def run_quality_violations(spark: SparkSession, landing_dir: str, lake: Lake) -> DataFrame:
-    """Emit each violation of streamed records once; returns all emitted violations."""
     staged = stage_applications(read_landing(spark, landing_dir, RAW_SCHEMA), keep=["ingested_at"])
-    rows = row_violations(staged)
-    with_id = staged.where(F.col("credit_application_id").isNotNull()).select(
-        "credit_application_id", "customer_id", "ingested_at"
-    )
-    dups = with_id.groupBy("credit_application_id").applyInPandasWithState(
-        _duplicate_ids,
-        outputStructType=VIOLATION_SCHEMA,
-        stateStructType="seen long, first_customer string, first_ingested timestamp_ntz",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    violations = rows.unionByName(dups)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(lake, batch, *VIOLATIONS_TABLE, batch_id)
-
-    run_available(violations, lake.path("_streams", "quality_violations"), sink)
-    return read_or_empty(lake, *VIOLATIONS_TABLE, schema=_violation_struct()).select(
-        "check", "credit_application_id", "customer_id", "ingested_at"
-    )
+    run_available(row_violations(staged), lake.path("_streams", "quality_violations"), store(VIOLATIONS_TABLE))
+    named = staged.where(F.col("credit_application_id").isNotNull())
+    records = named.select("credit_application_id", "customer_id", "ingested_at")
+    run_available(records, lake.path("_streams", "quality_records"), store(RECORDS_TABLE))
+    repeated = named.groupBy("credit_application_id").count().where("count > 1").select("credit_application_id")
+    run_available(repeated, lake.path("_streams", "quality_repeated_ids"), store(REPEATED_TABLE), output_mode="update")
+
+    fields = _violation_struct().fields
+    violations = read_or_empty(lake, *VIOLATIONS_TABLE, schema=_violation_struct())
+    seen = read_or_empty(lake, *RECORDS_TABLE, schema=StructType(fields[1:]))
+    ids = read_or_empty(lake, *REPEATED_TABLE, schema=StructType(fields[1:2]))
+    duplicates = seen.join(ids.select("credit_application_id").distinct(), "credit_application_id")
+    names = [field.name for field in fields]
+    return violations.select(names).union(duplicates.withColumn("check", F.lit(UNIQUE_CHECK)).select(names))
