@@ -31,11 +31,10 @@ def value_bucket(value: Column) -> Column:
     )
 
 
-def kth_smallest(df: DataFrame, group: str, value: str, rank: Column) -> DataFrame:
-    """Per group, the value of 1-based ascending ``rank`` (an expression of ``__n``).
+def ranked_values(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Per group and distinct value: its rows ``__c``, the rows with smaller values ``__before``, the group's rows ``__n``.
 
-    ``df`` holds (group, value) rows with NULLs already removed; ``__n`` is
-    the group's row count when ``rank`` is evaluated.
+    ``df`` holds (group, value) rows with NULLs already removed.
     """
     counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("__c"))
     sizes = counts.groupBy(group).agg(F.sum("__c").alias("__n"))
@@ -46,13 +45,29 @@ def kth_smallest(df: DataFrame, group: str, value: str, rank: Column) -> DataFra
         chunk=value_bucket(F.col(value)),
         sums={"__before": F.col("__c")},
     ).withColumn("__before", F.coalesce(F.col("__before"), F.lit(0).cast("long")))
-    with_size = scanned.join(
-        sizes.withColumnRenamed(group, "__g"), scanned[group].eqNullSafe(F.col("__g"))
-    ).withColumn("__k", rank)
+    return scanned.join(sizes.withColumnRenamed(group, "__g"), scanned[group].eqNullSafe(F.col("__g")))
+
+
+def kth_smallest(df: DataFrame, group: str, value: str, rank: Column) -> DataFrame:
+    """Per group, the value of 1-based ascending ``rank`` (an expression of ``__n``).
+
+    ``df`` holds (group, value) rows with NULLs already removed; ``__n`` is
+    the group's row count when ``rank`` is evaluated.
+    """
+    with_size = ranked_values(df, group, value).withColumn("__k", rank)
     hit = with_size.where((F.col("__before") < F.col("__k")) & (F.col("__k") <= F.col("__before") + F.col("__c")))
     return hit.select(group, F.col(value).alias("__kth"), "__n")
 
 
+def quantile_cuts(df: DataFrame, group: str, value: str, parts: int = 10) -> DataFrame:
+    """Per group, ``cuts``: the values of ascending rank ceil(k * n / parts) for k = 1 to parts - 1, each once, in order.
+
+    ``df`` holds (group, value) rows with NULLs already removed.
+    """
+    passed = F.expr(f"least({parts - 1}, {parts} * (__before + __c) div __n) > least({parts - 1}, {parts} * __before div __n)")
+    return ranked_values(df, group, value).where(passed).groupBy(group).agg(F.sort_array(F.collect_set(value)).alias("cuts"))
+
+
 def lower_median(df: DataFrame, group: str, value: str) -> DataFrame:
     """Per group, the lower middle value: rank ceil(n / 2)."""
     return kth_smallest(df, group, value, F.floor((F.col("__n") + 1) / 2))

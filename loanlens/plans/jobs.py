@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.operators import (
+    backtest,
     customers,
     distribution,
+    drift,
     extracts,
     feed,
     kpis,
@@ -484,3 +486,19 @@ def approval_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled rows for the approval model, stored where models are trained from."""
     rows = training.approval_training_set(read_credit_app_raw(spark, base_dir), read_app_status_feed(spark, base_dir))
     return Lake(spark).publish(rows, "models", "approval_training_set")
+
+
+def approval_model_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A year of monthly retraining, each month scored by a model that knew only what had been decided before."""
+    current = Lake(spark).write_scratch(
+        feed.merge_status_feed(read_credit_app_raw(spark, base_dir), read_app_status_feed(spark, base_dir)).select(
+            "id_app", "last_changed_at"
+        ),
+        "application_changes",
+    )
+    return backtest.backtest_approval_model(approval_training_set(spark, base_dir), current)
+
+
+def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each model input has moved, per month, from the period the approval model was trained on."""
+    return drift.feature_drift(stored_fact(spark, base_dir))

@@ -738,3 +738,47 @@ c AS (
 v AS (SELECT *, lead(t) OVER (PARTITION BY id_app ORDER BY t) AS until FROM c WHERE turn)
 SELECT id_app, {_RAW_VALUES}, t AS valid_from, until AS valid_to FROM v WHERE NOT gone
 """
+
+_DRIFT_TEXTS = ["store_id", "product_category", "previous_application_status"]
+_DRIFT_NUMBERS = [
+    "requested_credit_amount", "declared_monthly_income", "monthly_debt_ratio", "historical_application_count",
+    "total_past_requested_amount", "days_since_last_application", "income_to_gift_ratio", "is_high_debt_risk",
+    "credit_expansion_ratio",
+]
+_DRIFT_VALUES = " UNION ALL ".join(
+    [f"SELECT month, '{c}' AS feature, {c} AS txt, NULL::DOUBLE AS num FROM f" for c in _DRIFT_TEXTS]
+    + [f"SELECT month, '{c}', NULL, CASE WHEN NOT isnan({c}::DOUBLE) THEN {c}::DOUBLE END FROM f" for c in _DRIFT_NUMBERS]
+)
+FEATURE_DRIFT_SQL = f"""
+WITH f AS (
+  SELECT *, CASE WHEN application_date >= DATE '2026-03-01' THEN date_trunc('month', application_date)::DATE END AS month
+  FROM ({FACT_SQL}) f WHERE application_date IS NOT NULL
+),
+v AS ({_DRIFT_VALUES}),
+ranked AS (
+  SELECT feature, num, row_number() OVER (PARTITION BY feature ORDER BY num) AS rn, count(*) OVER (PARTITION BY feature) AS n
+  FROM v WHERE month IS NULL AND num IS NOT NULL
+),
+cuts AS (SELECT feature, list(num) AS cut FROM ranked JOIN range(1, 10) k(k) ON rn = (k * n + 9) // 10 GROUP BY feature),
+b AS (
+  SELECT month, feature, CASE WHEN num IS NULL THEN coalesce('=' || txt, 'missing')
+    ELSE coalesce(len(list_filter(cut, lambda c: c < num)), 0)::VARCHAR END AS bin
+  FROM v LEFT JOIN cuts USING (feature)
+),
+cells AS (SELECT month, feature, bin, count(*) AS n FROM b WHERE month IS NOT NULL GROUP BY month, feature, bin),
+base AS (
+  SELECT *, sum(n) OVER (PARTITION BY feature) AS total
+  FROM (SELECT feature, bin, count(*) AS n FROM b WHERE month IS NULL GROUP BY feature, bin) c
+),
+m AS (SELECT month, feature, sum(n) AS total, coalesce(sum(n) FILTER (WHERE bin = 'missing'), 0) AS missing FROM cells GROUP BY month, feature),
+bins AS (SELECT month, feature, bin FROM cells UNION SELECT month, feature, bin FROM m JOIN base USING (feature)),
+shares AS (
+  SELECT m.month, m.feature, m.total, m.missing, greatest(coalesce(c.n, 0) / m.total, 0.0001::DOUBLE) AS p,
+    CASE WHEN EXISTS (SELECT 1 FROM base) THEN greatest(coalesce(b.n / b.total, 0), 0.0001::DOUBLE) END AS q
+  FROM bins JOIN m USING (month, feature)
+  LEFT JOIN cells c ON c.month = bins.month AND c.feature = bins.feature AND c.bin = bins.bin
+  LEFT JOIN base b ON b.feature = bins.feature AND b.bin = bins.bin
+)
+SELECT month, feature, CAST(total AS BIGINT) AS applications, missing / total AS missing_share, sum((p - q) * ln(p / q)) AS drift
+FROM shares GROUP BY month, feature, total, missing
+"""

@@ -67,6 +67,7 @@ CASES = [
     ("store_approval_shifts", jobs.store_approval_shifts, ref.STORE_APPROVAL_SHIFTS_SQL),
     ("time_to_next_application", jobs.time_to_next_application, ref.TIME_TO_NEXT_APPLICATION_SQL),
     ("approval_training_set", jobs.approval_training_set, ref.APPROVAL_TRAINING_SET_SQL),
+    ("feature_drift", jobs.feature_drift, ref.FEATURE_DRIFT_SQL),
     ("fact_for_customer", jobs.fact_for_customer, ref.FACT_FOR_CUSTOMER_SQL),
     ("application_versions", jobs.application_versions, ref.APPLICATION_VERSIONS_SQL),
     ("feed_decision_latency", jobs.feed_decision_latency, ref.FEED_DECISION_LATENCY_SQL),
