@@ -422,7 +422,7 @@ def extract_quarantine_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def approval_model_train(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit the approval classifier, store it, and return its coefficients."""
     model = models.train_approval_model(stored_fact(spark, base_dir))
-    model.write().overwrite().save(Lake(spark).path("models", "approval_model"))
+    model.save(Lake(spark).new_build("models", "approval_model"))
     return models.model_coefficients(spark, model)
 
 
@@ -430,7 +430,7 @@ def approval_model_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scores of decided applications from the cutoff on, model trained before it."""
     fact = stored_fact(spark, base_dir)
     model = models.train_approval_model(fact)
-    model.write().overwrite().save(Lake(spark).path("models", "approval_model"))
+    model.save(Lake(spark).new_build("models", "approval_model"))
     recent = models.labelled(fact).where(
         F.col("application_created_at") >= F.lit(models.SCORING_CUTOFF).cast("timestamp_ntz")
     )

@@ -74,6 +74,10 @@ class Lake:
         done = self.builds(layer, name)
         return done[-1] if done else self.path(layer, name)
 
+    def new_build(self, layer: str, name: str) -> str:
+        """A folder for a new build of a table or model, later in order than all before it."""
+        return f"{self.path(layer, name)}/{_BUILD}{time.time_ns():020d}-{uuid.uuid4().hex}"
+
     def build(
         self,
         df: DataFrame,
@@ -94,7 +98,7 @@ class Lake:
         skips the row groups that don't hold it, however they are sorted.
         """
         ending = "" if source is None else f"-{_label(source)}"
-        target = f"{self.path(layer, name)}/{_BUILD}{time.time_ns():020d}-{uuid.uuid4().hex}{ending}"
+        target = self.new_build(layer, name) + ending
         writer = _arranged(df, partition_by, sort_by).write
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -41,22 +41,27 @@ def run_available(
 
 
 def write_batch(lake: Lake, df: DataFrame, layer: str, name: str, batch_id: int) -> None:
-    """Store one micro-batch under its own batch folder, replacing a replayed batch."""
-    df.write.mode("overwrite").parquet(f"{lake.path(layer, name)}/batch_id={batch_id}")
+    """Store one micro-batch; one that is already stored whole, and is only replayed after a stop, stays as it is."""
+    place = f"{name}/batch_id={batch_id}"
+    if not lake.builds(layer, place):
+        lake.build(df, layer, place)
+
+
+def last_stored_batch(lake: Lake, layer: str, name: str) -> int:
+    """The latest micro-batch stored by :func:`write_batch`, or -1; reads no rows."""
+    folders = lake.builds(layer, f"{name}/batch_id=*")
+    return max((int(folder.split("/batch_id=")[-1].split("/")[0]) for folder in folders), default=-1)
 
 
 def read_batches(lake: Lake, layer: str, name: str, schema: StructType) -> DataFrame:
     """All stored micro-batches of a table written by :func:`write_batch`, with their ``batch_id``; maybe none."""
-    return read_or_empty(lake, layer, name, StructType([*schema.fields, StructField("batch_id", LongType())]))
+    schema = StructType([*schema.fields, StructField("batch_id", LongType())])
+    folders = lake.builds(layer, f"{name}/batch_id=*")
+    if not folders:
+        return lake.spark.createDataFrame([], schema)
+    return lake.spark.read.schema(schema).option("basePath", lake.path(layer, name)).parquet(*folders)
 
 
 def last_batch(df: DataFrame) -> int:
     """The latest micro-batch in a table with ``batch_id``, or -1."""
     return df.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
-
-
-def read_or_empty(lake: Lake, layer: str, name: str, schema: StructType) -> DataFrame:
-    """The stored table, or no rows when no batch has written it yet."""
-    if not lake.exists(layer, name):
-        return lake.spark.createDataFrame([], schema)
-    return lake.spark.read.schema(schema).parquet(lake.path(layer, name))

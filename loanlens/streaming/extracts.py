@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -10,8 +12,9 @@ from loanlens.schema import RAW_COLUMNS
 
 from loanlens.operators.extracts import EXTRACT_COLUMNS, QUARANTINE_COLUMNS, classify_extract_lines, quarantined_lines, valid_extract_rows
 from loanlens.sources.lake import Lake
-from loanlens.streaming.common import read_landing, read_or_empty, run_available
+from loanlens.streaming.common import last_stored_batch, read_batches, read_landing, run_available, write_batch
 
+LINES_TABLE = ("streams", "crm_extract_lines")
 LOADED_TABLE = ("streams", "credit_app_raw_extracts")
 QUARANTINE_TABLE = ("streams", "crm_extract_quarantine")
 LOADED_SCHEMA = StructType(
@@ -32,37 +35,31 @@ LINE_SCHEMA = StructType(
 
 
 def run_extract_load(spark: SparkSession, landing_dir: str, lake: Lake) -> tuple[DataFrame, DataFrame]:
-    """Load landed extract files, whole files at a time; returns (loaded, quarantined).
+    """Load landed extract files; returns (loaded, quarantined).
 
-    Valid rows and quarantined lines are stored partitioned by source file
-    and each batch overwrites only the partitions of its own files, so a
-    file replayed after a restart, or offered again, replaces its earlier
-    load instead of adding to it.
+    Micro-batches only store their lines. New lines are then bound by the header of their file, whichever batch brought
+    it, so a file may be spread over batches. A line counts where it was first seen: a file replayed after a restart, or
+    offered again, adds nothing.
     """
-    stream = read_landing(spark, landing_dir, LINE_SCHEMA)
-
-    def store(df: DataFrame, table: tuple[str, str]) -> None:
-        (
-            df.withColumn("source_file", F.sha2(F.col("file_name"), 256))
-            .repartition("source_file")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("source_file")
-            .parquet(lake.path(*table))
-        )
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        classified = lake.write_scratch(classify_extract_lines(batch), f"extract_batch_{batch_id}")
-        store(valid_extract_rows(classified), LOADED_TABLE)
-        store(quarantined_lines(classified), QUARANTINE_TABLE)
-
-    run_available(stream, lake.path("_streams", "extract_load"), sink)
-    loaded = read_or_empty(lake, *LOADED_TABLE, schema=_with_source(LOADED_SCHEMA)).select(*EXTRACT_COLUMNS)
-    quarantined = read_or_empty(lake, *QUARANTINE_TABLE, schema=_with_source(QUARANTINE_SCHEMA)).select(
-        *QUARANTINE_COLUMNS
+    run_available(
+        read_landing(spark, landing_dir, LINE_SCHEMA),
+        lake.path("_streams", "extract_load"),
+        lambda batch, batch_id: write_batch(lake, batch, *LINES_TABLE, batch_id),
     )
-    return loaded, quarantined
+    append_new_lines(lake, LOADED_TABLE, valid_extract_rows)
+    append_new_lines(lake, QUARANTINE_TABLE, quarantined_lines)
+    loaded = read_batches(lake, *LOADED_TABLE, schema=LOADED_SCHEMA).select(*EXTRACT_COLUMNS)
+    return loaded, read_batches(lake, *QUARANTINE_TABLE, schema=QUARANTINE_SCHEMA).select(*QUARANTINE_COLUMNS)
 
 
-def _with_source(schema: StructType) -> StructType:
-    return StructType(schema.fields + [StructField("source_file", StringType())])
+def append_new_lines(lake: Lake, table: tuple[str, str], pick: Callable[[DataFrame], DataFrame]) -> None:
+    """Append what ``pick`` takes from the classified lines of the batches that the table doesn't have yet."""
+    last, done = last_stored_batch(lake, *LINES_TABLE), last_stored_batch(lake, *table)
+    if last == done:
+        return
+    lines = read_batches(lake, *LINES_TABLE, schema=LINE_SCHEMA)
+    files = lines.where(F.col("batch_id") > done).select("file_name").distinct()
+    first = lines.join(files, "file_name", "left_semi").groupBy("file_name", "line_no").agg(
+        F.min_by("line", "batch_id").alias("line"), F.min("batch_id").alias("batch_id")
+    )
+    write_batch(lake, pick(classify_extract_lines(first).where(F.col("batch_id") > done)), *table, last)

@@ -9,7 +9,7 @@ from loanlens.operators.history import customer_credit_profile
 from loanlens.operators.staging import stage_applications
 from loanlens.schema import PROFILE_COLUMNS, RAW_SCHEMA
 from loanlens.sources.lake import Lake
-from loanlens.streaming.common import last_batch, read_batches, read_landing, run_available, write_batch
+from loanlens.streaming.common import last_batch, last_stored_batch, read_batches, read_landing, run_available, write_batch
 
 LANDED_TABLE = ("streams", "profile_landed")
 PROFILE_TABLE = ("streams", "customer_credit_profile")
@@ -18,9 +18,8 @@ PROFILE_TABLE = ("streams", "customer_credit_profile")
 def run_customer_profile(spark: SparkSession, landing_dir: str, lake: Lake) -> DataFrame:
     """Store what has landed, then bring the profile of every landed record up to date.
 
-    Micro-batches are only stored, under their batch id, so a replay replaces
-    rather than repeats them.  :func:`revise_profile` then takes all new ones
-    at once.
+    Micro-batches are only stored, under their batch id, so a replay does not
+    repeat them.  :func:`revise_profile` then takes all new ones at once.
     """
     stream = read_landing(spark, landing_dir, RAW_SCHEMA)
     run_available(
@@ -40,7 +39,7 @@ def revise_profile(lake: Lake) -> DataFrame:
     """
     landed = read_batches(lake, *LANDED_TABLE, schema=RAW_SCHEMA)
     built = lake.read(*PROFILE_TABLE) if lake.builds(*PROFILE_TABLE) else None
-    last, done = last_batch(landed), -1 if built is None else last_batch(built)
+    last, done = last_stored_batch(lake, *LANDED_TABLE), -1 if built is None else last_batch(built)
     if built is not None and last == done:
         return built
     touched = landed.where(F.col("batch_id") > done).select(F.col("cod_cli").alias("__cust")).distinct()

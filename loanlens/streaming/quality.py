@@ -10,7 +10,7 @@ from loanlens.operators.quality import violation_rows_without_uniqueness
 from loanlens.operators.staging import stage_applications
 from loanlens.schema import RAW_SCHEMA
 from loanlens.sources.lake import Lake
-from loanlens.streaming.common import read_landing, read_or_empty, run_available, write_batch
+from loanlens.streaming.common import read_batches, read_landing, run_available, write_batch
 
 VIOLATIONS_TABLE = ("streams", "quality_violations")
 RECORDS_TABLE = ("streams", "quality_records")
@@ -55,9 +55,9 @@ def run_quality_violations(spark: SparkSession, landing_dir: str, lake: Lake) ->
     run_available(repeated, lake.path("_streams", "quality_repeated_ids"), store(REPEATED_TABLE), output_mode="update")
 
     fields = _violation_struct().fields
-    violations = read_or_empty(lake, *VIOLATIONS_TABLE, schema=_violation_struct())
-    seen = read_or_empty(lake, *RECORDS_TABLE, schema=StructType(fields[1:]))
-    ids = read_or_empty(lake, *REPEATED_TABLE, schema=StructType(fields[1:2]))
+    violations = read_batches(lake, *VIOLATIONS_TABLE, schema=_violation_struct())
+    seen = read_batches(lake, *RECORDS_TABLE, schema=StructType(fields[1:]))
+    ids = read_batches(lake, *REPEATED_TABLE, schema=StructType(fields[1:2]))
     duplicates = seen.join(ids.select("credit_application_id").distinct(), "credit_application_id")
     names = [field.name for field in fields]
     return violations.select(names).union(duplicates.withColumn("check", F.lit(UNIQUE_CHECK)).select(names))
