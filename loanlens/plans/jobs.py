@@ -32,7 +32,7 @@ from loanlens.operators import (
 from loanlens.operators.features import credit_risk_fact as build_fact
 from loanlens.operators.history import customer_credit_profile as build_profile
 from loanlens.operators.staging import stage_applications as build_staging
-from loanlens.plans import layers
+from loanlens.plans import applications, layers
 from loanlens.schema import FACT_COLUMNS, FACT_SCHEMA, PROFILE_COLUMNS, RAW_SCHEMA
 from loanlens.sources.inputs import (
     landed_path,
@@ -366,9 +366,8 @@ def stress_exposure_by_store(spark: SparkSession, base_dir: str, seed: int = DEF
 
 
 def merge_status_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current application state after the feed, stored as the lake's application table."""
-    merged = feed.merge_status_feed(read_credit_app_raw(spark, base_dir), read_app_status_feed(spark, base_dir))
-    return Lake(spark).publish(merged, "raw", "credit_applications_current")
+    """Current state of every application: changes that are new to the stored table are merged into it."""
+    return applications.current_applications(spark, base_dir)
 
 
 def application_versions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -490,13 +489,7 @@ def approval_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approval_model_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """A year of monthly retraining, each month scored by a model that knew only what had been decided before."""
-    current = Lake(spark).write_scratch(
-        feed.merge_status_feed(read_credit_app_raw(spark, base_dir), read_app_status_feed(spark, base_dir)).select(
-            "id_app", "last_changed_at"
-        ),
-        "application_changes",
-    )
-    return backtest.backtest_approval_model(approval_training_set(spark, base_dir), current)
+    return backtest.backtest_approval_model(approval_training_set(spark, base_dir), merge_status_feed(spark, base_dir))
 
 
 def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from loanlens.operators.history import customer_credit_profile as build_profile
 from loanlens.operators.quality import quality_summary
 from loanlens.operators.staging import stage_applications as build_staging
 from loanlens.plans import layers
+from loanlens.plans.applications import current_applications
 from loanlens.schema import FACT_COLUMNS, RAW_COLUMNS
 from loanlens.sources.inputs import landed_path, read_app_status_feed, read_credit_app_raw
 from loanlens.sources.lake import Lake
@@ -154,7 +155,6 @@ def compare_fact_builds(spark: SparkSession, base_dir: str) -> DataFrame:
 def fact_from_merged_applications(spark: SparkSession, base_dir: str) -> DataFrame:
     """The risk fact over the current application state after the change feed."""
     lake = Lake(spark)
-    merged = merge_status_feed(read_credit_app_raw(spark, base_dir), read_app_status_feed(spark, base_dir))
-    current = lake.publish(merged, "raw", "credit_applications_current").select(*RAW_COLUMNS)
+    current = current_applications(spark, base_dir).select(*RAW_COLUMNS)
     layers.publish_fact(lake, build_profile(build_staging(current)), MERGED_FACT)
     return layers.read_fact(lake, MERGED_FACT)

@@ -32,7 +32,8 @@ _BUILD = "build-"
 _PARTITIONS_AT_ONCE = 1000
 
 
-def _label(source: str) -> str:
+def version_label(source: str) -> str:
+    """A short name for what a table was built from."""
     return hashlib.sha1(source.encode()).hexdigest()[:16]
 
 
@@ -65,7 +66,7 @@ class Lake:
 
     def builds(self, layer: str, name: str, source: str | None = None) -> list[str]:
         """Folders of a table's finished builds, oldest first; of one source only, if given."""
-        ending = "" if source is None else f"-{_label(source)}"
+        ending = "" if source is None else f"-{version_label(source)}"
         fs, pattern = self._fs(f"{self.path(layer, name)}/{_BUILD}*{ending}/_SUCCESS")
         return sorted(status.getPath().getParent().toString() for status in fs.globStatus(pattern) or [])
 
@@ -97,7 +98,7 @@ class Lake:
         Columns in ``find_by`` get Bloom filters, so that looking up one value
         skips the row groups that don't hold it, however they are sorted.
         """
-        ending = "" if source is None else f"-{_label(source)}"
+        ending = "" if source is None else f"-{version_label(source)}"
         target = self.new_build(layer, name) + ending
         writer = _arranged(df, partition_by, sort_by).write
         if partition_by:
