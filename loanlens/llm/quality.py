@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from loanlens.llm.text import BASE, SliceHashes, mix, text_blocks, word_bounds
 
 WINDOW_WORDS = 8
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_bullet_lines", "n_open_lines")
 
 IS_SYMBOL = np.zeros(256, dtype=bool)
 IS_SYMBOL[list(b"#*$%&|<>")] = True
 
+IS_BULLET = np.zeros(256, dtype=bool)
+IS_BULLET[list(b"-*+")] = True
+
 #: Rule k has bit k. A rule holds true where a document fails. New rules go to the end, so stored ledgers stay valid.
 RULES: dict[str, str] = {
     "too_few_words": "n_words < 20",
@@ -29,12 +32,15 @@ RULES: dict[str, str] = {
     "symbol_heavy": "5 * n_symbols > n_words",
     "repeated_lines": "10 * n_dup_lines > 3 * n_lines AND n_dup_lines >= 3",
     "odd_word_length": "n_words > 0 AND (word_chars < 2 * n_words OR word_chars > 20 * n_words)",
+    "mostly_bullets": "10 * n_bullet_lines > 9 * n_lines",
+    "cut_off_lines": "10 * n_open_lines > 3 * n_lines",
 }
 
 #: Policies by name and version; each lists the rules that reject a document.
 POLICIES: dict[str, tuple[str, ...]] = {
     "base-1": ("too_few_words", "repeated_passages"),
-    "prose-1": tuple(RULES),
+    "prose-1": ("too_few_words", "repeated_passages", "symbol_heavy", "repeated_lines", "odd_word_length"),
+    "prose-2": tuple(RULES),
 }
 
 
@@ -66,13 +72,19 @@ def measure_block(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]
     owner = np.repeat(np.arange(texts), per_text_lines)
     tails = np.concatenate((heads[1:], [len(data)])) - 1  # before the newline
     tails[np.cumsum(per_text_lines) - 1] += 1  # a text's last line has none
-    full = np.searchsorted(starts, tails) > np.searchsorted(starts, heads)
-    heads, tails, owner = heads[full], tails[full], owner[full]
+    first, past = np.searchsorted(starts, heads), np.searchsorted(starts, tails)  # words of each line
+    full = past > first
+    heads, tails, owner, first, last = heads[full], tails[full], owner[full], first[full], past[full] - 1
     n_lines = np.bincount(owner, minlength=texts)
     lines = mix(hashes.of(heads, tails) + (tails - heads).astype(np.uint64)) + mix(owner.astype(np.uint64))
     _, kept = np.unique(lines, return_index=True)
     n_dup_lines = n_lines - np.bincount(owner[kept], minlength=texts)
 
+    # Lines that begin with a bullet, and lines that end in three dots (the last bytes of a word of three or more).
+    bullets = IS_BULLET[data[starts[first]]]
+    dots = np.concatenate((np.zeros(3, np.int64), np.cumsum(data == 0x2E)))
+    open_lines = (ends[last] - starts[last] >= 3) & (dots[ends[last] + 2] - dots[ends[last] - 1] == 3)
+
     # Windows of eight words that occur twice or more in a text; every word that one covers counts once.
     word = mix(hashes.of(starts, ends) + (ends - starts).astype(np.uint64))
     text_of = np.repeat(np.arange(texts), words)
@@ -95,6 +107,8 @@ def measure_block(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]
         "n_dup_lines": n_dup_lines,
         "n_repeat_words": np.diff(covered[firsts]),
         "n_lines": n_lines,
+        "n_bullet_lines": np.bincount(owner[bullets], minlength=texts),
+        "n_open_lines": np.bincount(owner[open_lines], minlength=texts),
     }
 
 

@@ -15,9 +15,10 @@ from loanlens.llm.jaccard import similarity_join
 from loanlens.llm.phrases import mine_collocations
 from loanlens.llm.pieces import encode_pieces
 from loanlens.llm.pseudonyms import pseudonymize
-from loanlens.llm.quality import passes, quality_ledger
+from loanlens.llm.quality import ablation_report, passes, quality_ledger
 from loanlens.llm.secrets import scan_secrets
 from loanlens.llm.shards import assign_shards
+from loanlens.llm.storage import stored
 from loanlens.llm.substrings import remove_repeated_substrings
 from loanlens.llm.token_files import read_token_checksums, write_token_files
 
@@ -79,6 +80,12 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def quality_rule_costs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stores the ledger of all documents and returns, per policy and rule, what it fails and what it alone rejects."""
+    ledger = quality_ledger(read_table(spark, base_dir, "documents"), carry=["doc_id"])
+    return ablation_report(stored(ledger, "quality-ledger"))
+
+
 def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document as piece ids with seeded merge-dropout, and whether it decodes to the same text."""
     return encode_pieces(read_table(spark, base_dir, "documents"), PIECE_MODEL)
