@@ -6,22 +6,26 @@ partitioned by the key, but that sends every row of a key to one task:
 a placeholder customer holding a third of all rows would become a single
 task holding a third of the data.
 
-:func:`ordered_scan` instead cuts each history into consecutive chunks
-(for example one per hour of submission time) and runs a two-level scan:
+:func:`ordered_scan` does so for histories of ordinary length, and cuts
+only the long ones into consecutive chunks (for example one per hour of
+submission time).  These take a two-level scan:
 
 1. a window partitioned by (key, chunk) gives each row its running values
-   *within* its chunk;
-2. an aggregate per (key, chunk) gives each chunk's totals and its last
-   row; a window over these small per-chunk rows, partitioned by key,
-   gives each chunk the totals of all earlier chunks and the last row of
-   the chunk before it;
+   *within* its chunk; an ordinary history is a single chunk;
+2. an aggregate per (key, chunk) of the long histories gives each chunk's
+   totals and its last row; a window over these small per-chunk rows,
+   partitioned by key, gives each chunk the totals of all earlier chunks
+   and the last row of the chunk before it;
 3. a join on (key, chunk) adds the chunk offsets to the in-chunk values.
 
 The big rows are shuffled once, by (key, chunk), which also partitions
-the join, so only the narrow per-chunk table moves again.  A hot key is
-spread over as many tasks as it has chunks, and the per-key window in
-step 2 holds one row per chunk, which is bounded by the time span rather
-than by the number of rows.
+the join, so only the per-chunk table of the long histories moves again.
+A hot key is spread over as many tasks as it has chunks, and the per-key
+window in step 2 holds one row per chunk, which is bounded by the time span
+rather than by the number of rows.
+
+Which histories are long is counted by hash of the key, so the counts are
+few however many keys there are.
 """
 
 from __future__ import annotations
@@ -33,6 +37,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 _MIN_CHUNK = -(2**62)
+#: Keys are counted in so many groups; the histories in a group of more rows than this are cut into chunks.
+KEY_GROUPS, ROWS_AT_ONCE = 1 << 16, 250_000
 
 
 def _non_null_key(df: DataFrame, name: str, idx: int) -> dict[str, Column]:
@@ -51,6 +57,14 @@ def _non_null_key(df: DataFrame, name: str, idx: int) -> dict[str, Column]:
     }
 
 
+def _in_long_history(df: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's key may have more than ``ROWS_AT_ONCE`` rows."""
+    group = F.pmod(F.xxhash64(*keys), F.lit(KEY_GROUPS))
+    counts = df.groupBy(group.alias("__group")).agg(F.count(F.lit(1)).alias("__rows"))
+    long = counts.where(F.col("__rows") > ROWS_AT_ONCE).agg(F.collect_list("__group")).scalar()
+    return F.array_contains(long, group)
+
+
 def ordered_scan(
     df: DataFrame,
     keys: Sequence[str],
@@ -66,7 +80,7 @@ def ordered_scan(
               with NULLs first.  Rows that tie on every order column must be
               interchangeable, or results among them are arbitrary.
     ``chunk`` a long that never decreases along ``order`` within a key and is
-              never NULL; it cuts each history into consecutive chunks.
+              never NULL; it cuts each long history into consecutive chunks.
     ``sums``  name -> numeric expression; the output column ``name`` is the
               sum over strictly earlier rows of the history (NULLs skipped),
               NULL when no earlier row has a value.
@@ -82,7 +96,8 @@ def ordered_scan(
     key_names = list(key_cols)
     group = key_names + ["__chunk"]
 
-    prepared = df.withColumns({**key_cols, "__chunk": chunk})
+    prepared = df.withColumns({**key_cols, "__long": _in_long_history(df, keys)})
+    prepared = prepared.withColumn("__chunk", F.when(F.col("__long"), chunk).otherwise(F.lit(_MIN_CHUNK)))
     lag_struct = F.struct(F.lit(True).alias("__present"), *[expr.alias(n) for n, expr in lags.items()])
 
     # Step 1: running values within each (key, chunk).
@@ -90,12 +105,12 @@ def ordered_scan(
     w_before = w_local.rowsBetween(Window.unboundedPreceding, -1)
     local_cols = {f"__local_{n}": F.sum(expr).over(w_before) for n, expr in sums.items()}
     local_cols["__local_prev"] = F.lag(lag_struct).over(w_local)
-    local = prepared.withColumns(local_cols)
+    local = prepared.drop("__long").withColumns(local_cols)
 
-    # Step 2: per-chunk totals and last row, then offsets from earlier chunks.
+    # Step 2: per-chunk totals and last row of the long histories, then offsets from earlier chunks.
     chunk_aggs = [F.sum(expr).alias(f"__chunk_{n}") for n, expr in sums.items()]
     chunk_aggs.append(F.max_by(lag_struct, F.struct(*order)).alias("__chunk_last"))
-    per_chunk = prepared.groupBy(*group).agg(*chunk_aggs)
+    per_chunk = prepared.where("__long").groupBy(*group).agg(*chunk_aggs)
     w_chunks = Window.partitionBy(*key_names).orderBy("__chunk")
     w_chunks_before = w_chunks.rowsBetween(Window.unboundedPreceding, -1)
     offset_cols = {f"__offset_{n}": F.sum(f"__chunk_{n}").over(w_chunks_before) for n in sums}
@@ -104,7 +119,7 @@ def ordered_scan(
 
     # Step 3: combine; the join is on the columns the big side is already
     # partitioned by, so only the per-chunk offsets are shuffled for it.
-    joined = local.join(offsets, on=group, how="inner")
+    joined = local.join(offsets, on=group, how="left")
     out_cols: dict[str, Column] = {}
     for n in sums:
         loc, off = F.col(f"__local_{n}"), F.col(f"__offset_{n}")

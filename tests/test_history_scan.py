@@ -6,9 +6,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from loanlens.operators import history_scan
 from loanlens.operators.history_scan import chunk_none, ordered_scan
 
 
+@pytest.fixture(autouse=True, params=[0, 500, history_scan.ROWS_AT_ONCE], ids=["all-cut", "hot-cut", "none-cut"])
+def rows_at_once(request, monkeypatch):
+    monkeypatch.setattr(history_scan, "ROWS_AT_ONCE", request.param)
+    return request.param
+
+
 @pytest.fixture(scope="module")
 def events(spark):
     rng = random.Random(7)
@@ -57,3 +64,9 @@ def test_scan_matches_plain_window(events, chunk):
 def test_hot_key_spreads_over_chunks(events):
     chunks = events.where("key = 'hot'").select(F.floor(F.col("t") / 7)).distinct().count()
     assert chunks > 20
+
+
+def test_only_long_histories_are_aggregated_by_chunk(events, rows_at_once):
+    keys = {row.key for row in events.select("key").distinct().collect()}
+    found = events.where(history_scan._in_long_history(events, ["key"])).select("key").distinct().collect()
+    assert {row.key for row in found} == {0: keys, 500: {"hot"}}.get(rows_at_once, set())
