@@ -37,6 +37,8 @@ GRAM = 32
 RUNS_AT_ONCE = 1 << 20
 #: Different runs with one piece from which on they are dealt out by longer pieces.
 CROWD, LONG_GRAM = 256, 90
+#: Bytes of runs, and of contested fragments, that a task compares at once; hashing takes some 40 times the fragments.
+RUN_BYTES, FRAGMENT_BYTES = 1 << 25, 1 << 22
 
 RUN_NAMES = ["piece", "run", "doc_id", "place"]
 RUN_SCHEMA = "piece long, run long, doc_id long, place long"
@@ -117,11 +119,34 @@ def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield settle()
 
 
+def whole_pieces(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Table]:
+    """Cut rows in order of piece into tables of little more than ``most`` bytes, none of which ends within a piece."""
+    held: list[pa.RecordBatch] = []
+    size = 0
+    for batch in batches:
+        if size >= most:
+            last = held[-1].column("piece")[-1].as_py()
+            rest = int(np.searchsorted(batch.column("piece").to_numpy(), last, side="right"))
+            if rest:
+                held.append(batch.slice(0, rest))
+            if rest == len(batch):
+                continue
+            yield pa.Table.from_batches(held)
+            held, size, batch = [], 0, batch.slice(rest)
+        if len(batch):
+            held.append(batch)
+            size += batch.nbytes
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _contest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From all runs of some pieces, those that repeat (place inverted) and those contested; ``run`` marks crowds."""
-    if not (rows := list(batches)):
-        return
-    table = pa.Table.from_batches(rows)
+    """From all runs in order of piece, those that repeat (place inverted) and those contested; ``run`` marks crowds."""
+    for table in whole_pieces(batches, RUN_BYTES):
+        yield from _contest_pieces(table)
+
+
+def _contest_pieces(table: pa.Table) -> Iterator[pa.RecordBatch]:
     piece, run, doc, place = (table.column(name).to_numpy() for name in RUN_NAMES)
     known = place < 0
     yield _batch(*(x[known] for x in (piece, run, doc, place)))
@@ -231,17 +256,20 @@ def repeated_strings(
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Settled strings as stretches (doc_id, start, strings)."""
-    names, waiting = ["doc_id", "start", "strings"], []
-    for batch in batches:
-        place = batch.column("place").to_numpy()
-        known = place < 0
-        start, strings, _ = unpacked(~place[known])
-        columns = [batch.column("doc_id").filter(pa.array(known)), pa.array(start), pa.array(strings)]
-        yield pa.RecordBatch.from_arrays(columns, names=names)
-        waiting.append(batch.filter(pa.array(~known)))
-    table = pa.Table.from_batches(waiting) if waiting else None
-    if table is None or not len(table):
+    """Settled strings as stretches (doc_id, start, strings), from fragments in order of piece."""
+    for table in whole_pieces(batches, FRAGMENT_BYTES):
+        yield from _settle_pieces(table)
+
+
+def _settle_pieces(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    names = ["doc_id", "start", "strings"]
+    place = table.column("place").to_numpy()
+    known = place < 0
+    start, strings, _ = unpacked(~place[known])
+    columns = [pa.array(table.column("doc_id").to_numpy()[known]), pa.array(start), pa.array(strings)]
+    yield pa.RecordBatch.from_arrays(columns, names=names)
+    table = table.filter(pa.array(~known))
+    if not len(table):
         return
     table = table.filter(
         pa.array(~earliest(*(table.column(name).to_numpy() for name in ("doc_id", "place", "piece")))[1])
@@ -292,12 +320,14 @@ def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
     text, given = docs["text"].cast("string"), docs["doc_id"].cast("long")
     last = F.shiftrightunsigned(F.xxhash64(text), 2) + F.lit(1 << 62)
     texts = docs.select(F.coalesce(given, last).alias("doc_id"), text.alias("text"))
-    runs = texts.mapInArrow(_find_runs, RUN_SCHEMA).repartition("piece").mapInArrow(_contest, RUN_SCHEMA)
+    runs = texts.mapInArrow(_find_runs, RUN_SCHEMA).repartition("piece").sortWithinPartitions("piece")
+    runs = runs.mapInArrow(_contest, RUN_SCHEMA)
     runs = stored(runs, "text-runs")
     contested = runs.where("place >= 0").groupBy("doc_id")
     contested = contested.agg(F.collect_list(F.struct("piece", "run", "place")).alias("runs"))
     cut = texts.join(contested, "doc_id").mapInArrow(_cut_fragments, "piece long, doc_id long, place long, bytes binary")
-    late = cut.repartition("piece").mapInArrow(_settle, "doc_id long, start long, strings long")
+    late = cut.repartition("piece").sortWithinPartitions("piece")
+    late = late.mapInArrow(_settle, "doc_id long, start long, strings long")
     place = F.bitwise_not("place")
     early = runs.where("place < 0").select(
         "doc_id", F.shiftright(place, 16).alias("start"), F.shiftright(place, 8).bitwiseAND(255).alias("strings")

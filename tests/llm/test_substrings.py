@@ -3,7 +3,9 @@
 import hashlib
 import random
 
-from loanlens.llm.substrings import CROWD, remove_repeated_substrings
+import pyarrow as pa
+
+from loanlens.llm.substrings import CROWD, remove_repeated_substrings, whole_pieces
 
 
 def invented(seed: int, size: int) -> str:
@@ -45,3 +47,12 @@ def test_repeated_rows_are_one_document_and_rows_without_an_id_come_last(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     for parts in (1, 4):
         assert found(remove_repeated_substrings(docs.repartition(parts))) == brute_force(rows)
+
+
+def test_a_task_compares_a_bounded_part_of_its_pieces_at_once():
+    pieces = sorted(random.Random(4).choices(range(-50, 50), k=2000)) + [60] * 300
+    batches = pa.table({"piece": pa.array(pieces, pa.int64())}).to_batches(max_chunksize=70)
+    tables = [table.column("piece").to_pylist() for table in whole_pieces(iter(batches), 800)]
+    assert sum(tables, []) == pieces
+    assert all(one[-1] < other[0] for one, other in zip(tables, tables[1:]))
+    assert max(map(len, tables[:-1])) < 300
