@@ -8,7 +8,9 @@ first (:func:`replace_raw`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loanlens.operators.features import application_date
 from loanlens.operators.features import credit_risk_fact as build_fact
 from loanlens.operators.history import customer_credit_profile as build_profile
 from loanlens.operators.staging import staging_query
@@ -51,7 +53,8 @@ def publish_fact(
     lake: Lake, profile: DataFrame, table: tuple[str, str] = FACT_TABLE, source: str | None = None
 ) -> DataFrame:
     """Rebuild the fact: one partition per application_date, sorted by store and status, with filters by customer."""
-    return lake.publish(build_fact(profile), *table, FACT_PARTITION, FACT_SORT, source, find_by=FACT_LOOKUPS)
+    dated = profile.withColumn("application_date", application_date(F.col("application_created_at")))
+    return lake.publish(dated, *table, FACT_PARTITION, FACT_SORT, source, find_by=FACT_LOOKUPS, derive=build_fact)
 
 
 def read_fact(lake: Lake, table: tuple[str, str] = FACT_TABLE) -> DataFrame:

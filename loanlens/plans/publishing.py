@@ -28,11 +28,14 @@ def layer_totals(lake: Lake, layer: str, name: str) -> DataFrame:
     table = lake.catalog_name(layer, name)
     kind = "view" if lake.spark.catalog.getTable(table).tableType == "VIEW" else "table"
     amount = nan_to_null(F.col("requested_credit_amount")).try_cast("decimal(28,6)")  # exact in any order
-    return lake.spark.table(table).agg(
+    rows = lake.spark.table(table)
+    # Beside other totals, a count of distinct ids would move those totals' values with every id.
+    distinct_ids = rows.agg(F.count_distinct("credit_application_id")).scalar()
+    return rows.agg(
         F.lit(layer).alias("layer"),
         F.lit(kind).alias("kind"),
         F.count(F.lit(1)).alias("records"),
-        F.count_distinct("credit_application_id").alias("distinct_ids"),
+        F.max(distinct_ids).alias("distinct_ids"),
         F.coalesce(F.sum(amount).cast("double"), F.lit(0.0)).alias("requested_total"),
         F.min("application_created_at").alias("first_at"),
         F.max("application_created_at").alias("last_at"),

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from loanlens.operators.comparison import compare_builds
 from loanlens.operators.features import credit_risk_fact as build_fact
-from loanlens.operators.feed import merge_status_feed
 from loanlens.operators.history import customer_credit_profile as build_profile
 from loanlens.operators.quality import quality_summary
 from loanlens.operators.staging import stage_applications as build_staging
 from loanlens.plans import layers
 from loanlens.plans.applications import current_applications
 from loanlens.schema import FACT_COLUMNS, RAW_COLUMNS
-from loanlens.sources.inputs import landed_path, read_app_status_feed, read_credit_app_raw
+from loanlens.sources.inputs import landed_path, read_credit_app_raw
 from loanlens.sources.lake import Lake
+from loanlens.streaming.feed import initial_state
 
 SUMMARY_TABLE = ("quality", "check_summary")
 
@@ -146,8 +146,7 @@ LANDED_FACT = ("analytics", "fct_credit_risk_landed")
 
 def compare_fact_builds(spark: SparkSession, base_dir: str) -> DataFrame:
     """What the change feed changes in the fact: the build without it against the build over the merged applications."""
-    raw, changes = read_credit_app_raw(spark, base_dir), read_app_status_feed(spark, base_dir)
-    landed = merge_status_feed(raw, changes.limit(0)).select(*RAW_COLUMNS)
+    landed = initial_state(read_credit_app_raw(spark, base_dir)).select(*RAW_COLUMNS)
     old = layers.publish_fact(Lake(spark), build_profile(build_staging(landed)), LANDED_FACT)
     return compare_builds(old, fact_from_merged_applications(spark, base_dir))
 
