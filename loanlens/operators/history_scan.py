@@ -57,12 +57,43 @@ def _non_null_key(df: DataFrame, name: str, idx: int) -> dict[str, Column]:
     }
 
 
+def _key_group(*keys: str) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(KEY_GROUPS))
+
+
+def long_histories(df: DataFrame, keys: Sequence[str]) -> Column:
+    """The groups of keys that have more than ``ROWS_AT_ONCE`` rows, as an array."""
+    counts = df.groupBy(_key_group(*keys).alias("__group")).agg(F.count(F.lit(1)).alias("__rows"))
+    return counts.where(F.col("__rows") > ROWS_AT_ONCE).agg(F.collect_list("__group")).scalar()
+
+
 def _in_long_history(df: DataFrame, keys: Sequence[str]) -> Column:
     """Whether a row's key may have more than ``ROWS_AT_ONCE`` rows."""
-    group = F.pmod(F.xxhash64(*keys), F.lit(KEY_GROUPS))
-    counts = df.groupBy(group.alias("__group")).agg(F.count(F.lit(1)).alias("__rows"))
-    long = counts.where(F.col("__rows") > ROWS_AT_ONCE).agg(F.collect_list("__group")).scalar()
-    return F.array_contains(long, group)
+    return F.array_contains(long_histories(df, keys), _key_group(*keys))
+
+
+def join_histories(
+    rows: DataFrame,
+    per_key: DataFrame,
+    on: tuple[str, str],
+    long: Column,
+    how: str = "inner",
+    where: Column | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Join rows to a table with one row per history; rows of long histories and all others come apart.
+
+    ``on`` names the key in both tables (NULL equal to NULL); that of ``per_key`` is dropped.  ``long`` is what
+    :func:`long_histories` finds.  Few histories are long, so their part of ``per_key`` is broadcast and their rows
+    stay where they are.  The others are shuffled by key, which a scan of them then needs no more.
+    """
+    key, other = on
+    matching = F.col(key).eqNullSafe(F.col(other))
+    matching = matching if where is None else matching & where
+    is_long, of_long = (F.array_contains(long, _key_group(name)) for name in on)
+    return (
+        rows.where(is_long).join(F.broadcast(per_key.where(of_long)), matching, how).drop(other),
+        rows.where(~is_long).join(per_key, matching, how).drop(other),
+    )
 
 
 def ordered_scan(

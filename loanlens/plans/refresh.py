@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.operators.comparison import compare_builds
 from loanlens.operators.features import credit_risk_fact as build_fact
 from loanlens.operators.history import customer_credit_profile as build_profile
+from loanlens.operators.history_scan import join_histories, long_histories
 from loanlens.operators.quality import quality_summary
 from loanlens.operators.staging import stage_applications as build_staging
 from loanlens.plans import layers
@@ -107,13 +110,20 @@ def refresh_fact_incrementally(lake: Lake, all_raw: DataFrame, new_raw: DataFram
         .groupBy(F.col("customer_id").alias("__customer"))
         .agg(F.min(created).alias("__since"), F.bool_or(created.isNull()).alias("__undated"))
     )
-    same_customer = F.col("customer_id").eqNullSafe(F.col("__customer"))
     affected = F.col("__undated") | F.coalesce(created >= F.col("__since"), F.lit(False))  # undated rows come first
-    histories = build_staging(all_raw).join(since, same_customer).drop("__customer")
-    recomputed = build_fact(build_profile(histories)).where(affected).drop("__since", "__undated")
-    parts = histories.where(affected).select(F.to_date(created).alias("__day"), bucket.alias("__bucket")).distinct()
+    staged, customer = build_staging(all_raw), ("customer_id", "__customer")
+    long = long_histories(staged, ["customer_id"])
+    histories = [
+        part.withColumn("__affected", affected).drop("__since", "__undated")
+        for part in join_histories(staged, since, customer, long)
+    ]
+    recomputed = reduce(DataFrame.union, [build_fact(build_profile(part)) for part in histories])
+    recomputed = recomputed.where("__affected").drop("__affected")
+    day = F.to_date(created).alias("__day")
+    parts = reduce(DataFrame.union, histories).where("__affected").select(day, bucket.alias("__bucket")).distinct()
     same_part = F.col("application_date").eqNullSafe(F.col("__day")) & (F.col("customer_bucket") == F.col("__bucket"))
-    carried = stored.join(parts, same_part, "left_semi").join(since, same_customer & affected, "left_anti")
+    in_parts = stored.join(F.broadcast(parts), same_part, "left_semi")
+    carried = reduce(DataFrame.union, join_histories(in_parts, since, customer, long, "left_anti", affected))
     rows = recomputed.withColumn("customer_bucket", bucket)
     rows = rows.unionByName(carried.select(*rows.columns))
     return lake.replace_parts(rows, *INCREMENTAL_FACT, INCREMENTAL_PARTITION, layers.FACT_SORT).select(*FACT_COLUMNS)
