@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.operators.history import customer_credit_profile
+from loanlens.operators.history_scan import join_histories, long_histories
 from loanlens.operators.staging import stage_applications
 from loanlens.schema import PROFILE_COLUMNS, RAW_SCHEMA
 from loanlens.sources.lake import Lake
@@ -43,9 +46,10 @@ def revise_profile(lake: Lake) -> DataFrame:
     if built is not None and last == done:
         return built
     touched = landed.where(F.col("batch_id") > done).select(F.col("cod_cli").alias("__cust")).distinct()
-    rows = landed.join(touched, landed["cod_cli"].eqNullSafe(touched["__cust"]), "left_semi")
-    profile = customer_credit_profile(stage_applications(rows))
+    long = long_histories(landed, ["cod_cli"])
+    histories = join_histories(landed, touched, ("cod_cli", "__cust"), long, "left_semi")
+    profile = reduce(DataFrame.union, [customer_credit_profile(stage_applications(rows)) for rows in histories])
     if built is not None:
-        carried = built.join(touched, built["customer_id"].eqNullSafe(touched["__cust"]), "left_anti")
+        carried = reduce(DataFrame.union, join_histories(built, touched, ("customer_id", "__cust"), long, "left_anti"))
         profile = profile.unionByName(carried.select(*profile.columns))
     return lake.write(profile.withColumn("batch_id", F.lit(last).cast("long")), *PROFILE_TABLE)
