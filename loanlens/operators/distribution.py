@@ -9,7 +9,9 @@ group holding a third of all rows is still spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import sys
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions import nan_to_null
@@ -23,7 +25,8 @@ _BUCKET_OFFSET = 2_000_000
 
 def value_bucket(value: Column) -> Column:
     """A long that never decreases as ``value`` grows: sign, then log2 magnitude."""
-    mag = F.floor(F.log2(F.abs(value)) * F.lit(_BUCKETS_PER_OCTAVE)).cast("long") + F.lit(_BUCKET_OFFSET)
+    size = F.least(F.abs(value), F.lit(sys.float_info.max))  # infinite values lie with the largest finite ones
+    mag = F.floor(F.log2(size) * F.lit(_BUCKETS_PER_OCTAVE)).cast("long") + F.lit(_BUCKET_OFFSET)
     return (
         F.when(value > 0, mag)
         .when(value < 0, -mag)
@@ -62,10 +65,29 @@ def kth_smallest(df: DataFrame, group: str, value: str, rank: Column) -> DataFra
 def quantile_cuts(df: DataFrame, group: str, value: str, parts: int = 10) -> DataFrame:
     """Per group, ``cuts``: the values of ascending rank ceil(k * n / parts) for k = 1 to parts - 1, each once, in order.
 
-    ``df`` holds (group, value) rows with NULLs already removed.
+    ``df`` holds (group, value) rows with NULLs already removed.  Rows are counted per bucket of values first; only the
+    values in buckets that hold a wanted rank are told apart, so few rows are moved however many values there are.
     """
     passed = F.expr(f"least({parts - 1}, {parts} * (__before + __c) div __n) > least({parts - 1}, {parts} * __before div __n)")
-    return ranked_values(df, group, value).where(passed).groupBy(group).agg(F.sort_array(F.collect_set(value)).alias("cuts"))
+
+    def earlier(*keys: str, order: str) -> Column:
+        rows = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("__c").over(rows), F.lit(0).cast("long"))
+
+    bucketed = df.select(group, value, value_bucket(F.col(value)).alias("__bucket"))
+    buckets = bucketed.groupBy(group, "__bucket").agg(F.count(F.lit(1)).alias("__c")).withColumns(
+        {"__before": earlier(group, order="__bucket"), "__n": F.sum("__c").over(Window.partitionBy(group))}
+    )
+    hit = buckets.where(passed).select(
+        F.col(group).alias("__g"), F.col("__bucket").alias("__b"), F.col("__before").alias("__below"), "__n"
+    )
+    hit = stored_statistics(hit, "quantile_buckets")
+    same = bucketed[group].eqNullSafe(F.col("__g")) & (F.col("__bucket") == F.col("__b"))
+    counts = bucketed.join(F.broadcast(hit), same).groupBy(group, "__bucket", "__below", "__n", value)
+    ranked = counts.agg(F.count(F.lit(1)).alias("__c")).withColumn(
+        "__before", F.col("__below") + earlier(group, "__bucket", order=value)
+    )
+    return ranked.where(passed).groupBy(group).agg(F.sort_array(F.collect_set(value)).alias("cuts"))
 
 
 def lower_median(df: DataFrame, group: str, value: str) -> DataFrame:
