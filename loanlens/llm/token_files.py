@@ -27,12 +27,12 @@ from tokenizers import Tokenizer
 
 from loanlens.llm.storage import scratch_path, stored
 from loanlens.llm.text import string_blocks
-from loanlens.llm.units import UnitEncoder
+from loanlens.llm.units import UnitEncoder, gather
 
 SEQUENCE = 2048
 BATCH_ROWS = 128
-#: Marks after a word that are always a token of their own there.
-MARKS = ".,;:!?"
+#: Units that the tokenizer gets as one text.
+UNITS_AT_ONCE = 256
 
 
 def byte_letters() -> dict[int, str]:
@@ -53,30 +53,33 @@ def library_encoder(path: str, plain_names: bool = False) -> UnitEncoder:
     tokenizer = Tokenizer.from_file(os.path.expandvars(path))
     tokenizer.encode_special_tokens = plain_names
 
-    letters, model = byte_letters(), tokenizer.model
-    marks = {mark: tokenizer.encode(mark, add_special_tokens=False).ids for mark in MARKS}
+    blank = byte_letters()[ord(" ")]
+    after_blank = np.zeros(1 + max(tokenizer.get_vocab().values(), default=0), dtype=bool)
+    after_blank[[i for name, i in tokenizer.get_vocab().items() if name[:1] == blank]] = True
 
-    def word(text: str) -> list[int]:
-        """A word of letters is one piece for the model, so the splitting rules need not run on it."""
-        return [token.id for token in model.tokenize(text.encode().decode("latin-1").translate(letters))]
-
-    def encode(units: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids: list[list[int]] = [[]] * len(units)
-        rest = []
-        for k, unit in enumerate(units):
-            body = unit[1:] if unit[:1] == " " else unit
-            if body.isalpha():
-                ids[k] = word(unit)
-            elif body[-1:] in marks and body[:-1].isalpha():
-                ids[k] = word(unit[:-1]) + marks[body[-1]]
-            else:
-                rest.append(k)
-        done = tokenizer.encode_batch_fast([units[k] for k in rest], add_special_tokens=False)
-        for k, encoding in zip(rest, done):
-            ids[k] = encoding.ids
+    def encode_each(units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(units, add_special_tokens=False)]
         lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
         return np.fromiter(chain.from_iterable(ids), dtype=np.uint32, count=int(lengths.sum())), lengths
 
+    def encode_joined(units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Units with one blank each, at their start: in the joined text, a token with a blank starts each of them."""
+        ids, _ = encode_each(["".join(units[k : k + UNITS_AT_ONCE]) for k in range(0, len(units), UNITS_AT_ONCE)])
+        starts = np.flatnonzero(after_blank[ids])
+        if len(starts) != len(units):  # a special token took a blank in
+            return encode_each(units)
+        return ids, np.diff(starts, append=len(ids))
+
+    def encode(units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        one_blank = np.array([unit[:1] == " " and unit.count(" ") == 1 for unit in units], dtype=bool)
+        order = np.argsort(~one_blank, kind="stable")
+        joined = int(one_blank.sum())
+        parts = [units[k] for k in order.tolist()]
+        (ids, lengths), (more_ids, more_lengths) = encode_joined(parts[:joined]), encode_each(parts[joined:])
+        ids, lengths = np.concatenate((ids, more_ids)), np.concatenate((lengths, more_lengths))
+        place = np.argsort(order)
+        return ids[gather((np.cumsum(lengths) - lengths)[place], lengths[place])], lengths[place]
+
     encoder = UnitEncoder(encode)
     encoder.vocabulary = tokenizer.get_vocab_size()
     return encoder

@@ -80,9 +80,10 @@ class UnitEncoder:
         if new := [unit for unit in dict.fromkeys(openers) if unit not in self.first]:
             self.learn(self.first, new, "")
         found = list(map(self.later.get, units))
-        if None in found:
-            self.learn(self.later, list(dict.fromkeys(u for u, i in zip(units, found) if i is None)), " ")
-            found = map(self.later.__getitem__, units)
+        if missing := [k for k, i in enumerate(found) if i is None]:
+            self.learn(self.later, list(dict.fromkeys([units[k] for k in missing])), " ")
+            for k in missing:
+                found[k] = self.later[units[k]]
         which = np.fromiter(found, dtype=np.int64, count=len(units))
         which[heads] = [self.first[unit] for unit in openers]
         lengths = self.lengths[which]
